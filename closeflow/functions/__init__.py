@@ -7,7 +7,9 @@ from closeflow.functions.text import (
     is_active,
     is_closed,
     norm,
+    row_key,
+    ts_key,
     ts_text,
 )
 
-__all__ = ["ACTIVE", "CLOSED", "digits_like", "is_active", "is_closed", "norm", "ts_text"]
+__all__ = ["ACTIVE", "CLOSED", "digits_like", "is_active", "is_closed", "norm", "row_key", "ts_key", "ts_text"]

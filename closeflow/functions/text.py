@@ -58,3 +58,14 @@ def digits_like(value: Column, key: Column, seed: int, field: str) -> Column:
         lambda i: F.pmod(F.xxhash64(F.lit(seed), key, F.lit(field), i), F.lit(10)).cast("string"),
     )
     return F.when(n == 0, F.lit("")).otherwise(F.array_join(digits, ""))
+
+
+def row_key(*cols: str | Column) -> Column:
+    """A stable bigint id from a row's own values: the first 60 bits of an MD5 of the values
+    joined by '|' (nulls skipped, timestamps with six fraction digits)."""
+    return F.conv(F.substring(F.md5(F.concat_ws("|", *[_col(c) for c in cols])), 1, 15), 16, 10).cast("bigint")
+
+
+def ts_key(ts: str | Column) -> Column:
+    """Timestamp as 'yyyy-MM-dd HH:mm:ss.SSSSSS' for use inside :func:`row_key`."""
+    return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss.SSSSSS")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeflow.functions import norm
+from closeflow.functions import norm, row_key, ts_key
 from closeflow.operators.family import (
     FAM,
     attach,
@@ -51,8 +51,8 @@ def normalize_accounts(accounts: DataFrame, customer_accounts: DataFrame) -> Dat
     t = norm("account_type")
     legacy = customer_accounts.select(
         F.lit("legacy").alias("layout"),
-        F.xxhash64(
-            "account_number", "account_type", "customer_name", "address", "open_date", "close_date", "status"
+        row_key(
+            "account_number", "account_type", "customer_name", "address", ts_key("open_date"), ts_key("close_date"), "status"
         ).alias("acct_id"),
         norm("account_number").alias("acct_number"),
         F.when(t.isNull(), F.lit(None)).when(t == "MAIN", F.lit(1)).otherwise(F.lit(2)).cast("int").alias("acct_type"),
