@@ -16,48 +16,43 @@ from closeflow.context import RunContext
 from closeflow.functions import is_active
 from closeflow.operators import classify as C
 from closeflow.operators import close as K
-from closeflow.operators.family import FAM, family_stats, prepare_master
+from closeflow.operators.family import FAM, attach, family_stats, prepare_master
 
 
 def _z(c: Column) -> Column:
     return F.coalesce(c, F.lit(0)).cast("bigint")
 
 
-def _actual_by_family(changes: DataFrame) -> DataFrame:
-    """Changed rows per family, in all and by type."""
-    return (
-        changes.groupBy(F.col("family").alias(FAM))
-        .agg(
-            F.count(F.lit(1)).alias("_upd"),
-            F.count_if(F.col("acct_type") == 1).alias("_upd_main"),
-            F.count_if(F.col("acct_type") == 2).alias("_upd_sub"),
-        )
-    )
+def reconcile_from_audit(audit: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
+    """Per family of a set-based run's audit: seven expected counts beside three actual ones.
+
+    Eligible families are those whose action closes (CLOSE_*); actual counts are rows the
+    run changed (`change_flag`). Works on the audit as returned by the job or as read
+    back from its written folder.
+    """
+    elig = F.col("action_type").startswith("CLOSE")
+    act = is_active("prev_status")
+    clo = F.coalesce(F.upper(F.rtrim("prev_status")) == "CLOSED", F.lit(False))
+    flag = F.coalesce(F.col("change_flag"), F.lit(False))
+    return audit.where(F.col("acct_id").isNotNull()).groupBy("acct_number").agg(
+        F.count(F.lit(1)).alias("total_per_acct"),
+        F.count_if(F.col("acct_type") == 1).alias("total_main"),
+        F.count_if(F.col("acct_type") == 2).alias("total_sub"),
+        F.count_if(act).alias("total_active"),
+        F.count_if(act & elig).alias("total_active_eligible"),
+        F.count_if(clo).alias("total_closed"),
+        F.count_if(clo & elig).alias("total_closed_eligible"),
+        F.count_if(flag).alias("actual_total_updated"),
+        F.count_if(flag & (F.col("acct_type") == 1)).alias("actual_main_updated"),
+        F.count_if(flag & (F.col("acct_type") == 2)).alias("actual_sub_updated"),
+    ).withColumn("change_ts", ctx.ts())
 
 
 def reconcile_families(
     accounts: DataFrame, requests: DataFrame | None, ctx: RunContext = RunContext()
 ) -> DataFrame:
     """Per in-scope family of the set-based close: seven expected counts beside three actual ones."""
-    _, facts = C.set_based_rows(accounts, requests)
-    run = K.close_set_based(accounts, requests, ctx)
-    actual = _actual_by_family(run.changes)
-    j = facts.join(actual, FAM, "left")
-    elig = F.col("eligible_close")
-    return j.select(
-        F.col(FAM).alias("acct_number"),
-        F.col("total_rows").alias("total_per_acct"),
-        F.col("main_rows").alias("total_main"),
-        F.col("sub_rows").alias("total_sub"),
-        F.col("active_rows").alias("total_active"),
-        F.when(elig, F.col("active_rows")).otherwise(F.lit(0)).cast("bigint").alias("total_active_eligible"),
-        F.col("closed_rows").alias("total_closed"),
-        F.when(elig, F.col("closed_rows")).otherwise(F.lit(0)).cast("bigint").alias("total_closed_eligible"),
-        _z(F.col("_upd")).alias("actual_total_updated"),
-        _z(F.col("_upd_main")).alias("actual_main_updated"),
-        _z(F.col("_upd_sub")).alias("actual_sub_updated"),
-        ctx.ts().alias("change_ts"),
-    )
+    return reconcile_from_audit(K.close_set_based(accounts, requests, ctx).audit, ctx)
 
 
 def expected_vs_actual(
@@ -148,6 +143,27 @@ def apply_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     return j.select(*out)
 
 
+def apply_reviewed(accounts: DataFrame, reviewed: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
+    """Write reviewed closes onto the master by acct_id, skipping stale families.
+
+    `reviewed` holds `acct_id`, `family` (normal number) and `prev_status` as seen at
+    review time. A family is applied only when every reviewed row still has that status
+    in `accounts` (null-safe); otherwise all its rows stay as they are. Applying the same
+    set twice gives the same master: after the first pass the reviewed rows no longer
+    hold their old status, so the second pass leaves them as the first one wrote them.
+    """
+    current = accounts.select("acct_id", F.col("status").alias("_now"))
+    checked = reviewed.select("acct_id", "family", "prev_status").join(current, "acct_id", "left")
+    stale_rows = ~F.col("prev_status").eqNullSafe(F.col("_now"))
+    fam = checked.groupBy(F.col("family").alias(FAM)).agg(
+        F.count(F.lit(1)).alias("total_rows"), F.count_if(stale_rows).alias("_stale")
+    )
+    fresh = fam.where(F.col("_stale") == 0).select(FAM, "total_rows")
+    ok = attach(reviewed.select("acct_id", F.col("family").alias(FAM)), fresh, salt_on=("acct_id",))
+    changes = ok.select("acct_id", F.lit("CLOSED").alias("status"), ctx.ts().alias("closed_dt"))
+    return apply_changes(accounts, changes)
+
+
 def residual_active(accounts: DataFrame, requests: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
     """Post-condition of the matrix close: eligible main or sub rows still active in the applied master."""
     run = K.close_matrix(accounts, requests, ctx)

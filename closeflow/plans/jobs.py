@@ -369,3 +369,37 @@ def update_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def guarded_link_update_job(spark: SparkSession, root: str) -> DataFrame:
     return U.update_counts(_t(spark, root, "customer_links"), _t(spark, root, "accounts"))
+
+
+# ---------------------------------------------------------------- jobs that write
+
+
+def apply_reviewed_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The master after applying the reviewed quarantine closes (rows whose result is SUCCESS)."""
+    accounts, requests = _acc_req(spark, root)
+    audit = K.close_quarantine(accounts, requests, CTX).audit
+    reviewed = audit.where(F.col("result") == "SUCCESS").select(
+        "acct_id", F.col("acct_number").alias("family"), "prev_status"
+    )
+    return R.apply_reviewed(accounts, reviewed, CTX)
+
+
+def publish_close_run(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the set-based run 'run-1' under the session's shared folder."""
+    from closeflow.plans.publish import publish_close_run as publish
+    from closeflow.plans.store import shared_dir
+
+    accounts, requests = _acc_req(spark, root)
+    base = f"{shared_dir(spark)}/closeflow"
+    return publish(spark, accounts, requests, base, CTX)
+
+
+def export_audit_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the matrix close audit to a new CSV folder under the shared folder and read it back."""
+    from closeflow.plans.export import export_csv, read_exported
+    from closeflow.plans.store import attempt_dir, shared_dir
+
+    audit = close_matrix_job(spark, root)
+    path = f"{attempt_dir(shared_dir(spark) + '/closeflow', 'exports', CTX.run_id)}/audit_csv"
+    export_csv(audit, path)
+    return read_exported(spark, path, audit.columns)
