@@ -14,6 +14,8 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: StructType | str) ->
         .option("escape", '"')
         .option("multiLine", False)
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .schema(schema)
         .csv(path)
@@ -23,8 +25,9 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: StructType | str) ->
 def write_quoted_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write UTF-8 CSV with a header, every field quoted and inner quotes doubled.
 
-    Null values are written as empty fields. Callers turn non-string columns into text
-    first, so the file does not depend on writer defaults for dates and numbers.
+    Null values are written as empty fields and blanks around values are kept (the writer
+    would trim them by default). Callers turn non-string columns into text first, so the
+    file does not depend on writer defaults for dates and numbers.
     """
     (
         df.write.mode(mode)
@@ -33,6 +36,8 @@ def write_quoted_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> N
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", '""')
         .option("encoding", "UTF-8")
         .csv(path)
