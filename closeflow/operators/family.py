@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,6 +110,10 @@ def attach(
     bounded by `skew.max_hot_keys` and is broadcast; nothing else is.
     """
     keys = list(keys)
+    # the facts feed three consumers (total size, hot-key list, join side); keeping them
+    # materialised means the family aggregate runs once. Lost partitions are recomputed
+    # from lineage, so a lost executor only costs time.
+    facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
     total = facts.agg(F.sum(size_col).alias("_n_all"))
     size = F.col(size_col)
     hot = (

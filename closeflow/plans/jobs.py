@@ -403,3 +403,39 @@ def export_audit_csv(spark: SparkSession, root: str) -> DataFrame:
     path = f"{attempt_dir(shared_dir(spark) + '/closeflow', 'exports', CTX.run_id)}/audit_csv"
     export_csv(audit, path)
     return read_exported(spark, path, audit.columns)
+
+
+# ---------------------------------------------------------------- stage and migration views
+
+
+def stage_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Cascade stage table after the run: expected against closed counts with a process status."""
+    results = K.cascade_results(*_acc_req(spark, root), _t(spark, root, "hold_list"))
+    code, result = F.col("action_code"), F.col("result")
+    status = F.when(result == "SUCCESS", "SUCCESS").when(result == "FAIL", "FAIL").otherwise("NO_ACTION")
+    details = (
+        F.when(result == "SUCCESS", F.lit("Closed"))
+        .when(result == "FAIL", F.concat(F.lit("Held at "), F.col("fail_point")))
+        .otherwise(code)
+    )
+    return results.select(
+        "acct_number",
+        "action_code",
+        "expected_main_cnt",
+        "expected_sub_cnt",
+        "expected_total_cnt",
+        "actual_main_cnt",
+        "actual_sub_cnt",
+        "actual_total_cnt",
+        status.alias("process_status"),
+        details.alias("process_details"),
+        CTX.ts().alias("process_dt"),
+    )
+
+
+def migrated_master(spark: SparkSession, root: str) -> DataFrame:
+    """The legacy account table after a committed migration: valid legacy rows closed, new rows appended."""
+    ca, am, nl = _migration_inputs(spark, root)
+    plan = MG.migrate_accounts(ca, am, nl, CTX)
+    valid = plan["classes"].where(F.col("mapping_class") != "LEGACY_NOT_FOUND")
+    return MG.migrated_master(ca, valid, plan["inserts"], CTX)
