@@ -93,3 +93,9 @@ def successful_paths(spark: SparkSession, base: str, dataset: str) -> list[str]:
         if p:
             paths.append(p)
     return paths
+
+
+def restart_run(spark: SparkSession, base: str, ctx: RunContext) -> None:
+    """Mark a stopped run as started again under its own run id. Its partial attempt folder
+    stays where it is; the new attempt writes a fresh folder and supersedes it."""
+    append_event(spark, base, ctx, "STARTED", {"restart": True})

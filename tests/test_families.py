@@ -125,3 +125,14 @@ def test_null_numbers_never_form_a_family(spark):
     prof = PR.family_profile(accounts(spark)).collect()
     assert all(r.acct_number is not None for r in prof)
     assert PR.orphan_subs(accounts(spark)).where(F.col("acct_number").isNull()).count() == 0
+
+
+def test_partitioning_does_not_change_results(spark):
+    acc, req = accounts(spark), requests(spark)
+    ctx = RunContext()
+    one = K.close_cascade(acc.coalesce(1), req.coalesce(1), None, ctx).audit
+    many = K.close_cascade(acc.repartition(7), req.repartition(5), None, ctx).audit
+    assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, many.collect()), key=str)
+    a = C.classify_quarantine(acc.repartition(3), requests(spark, ["G3", "E3"], [2, 1]))
+    b = C.classify_quarantine(acc, requests(spark, ["G3", "E3"], [2, 1]).repartition(4))
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
