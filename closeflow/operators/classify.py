@@ -24,7 +24,6 @@ from closeflow.operators.family import (
 from closeflow.operators.profile import missing_numbers
 
 
-
 def _c(name: str):
     """Lazy column reference, so nothing touches Spark at import time."""
     return lambda: F.col(name)
@@ -44,7 +43,7 @@ def _scoped_rows(accounts: DataFrame, requests: DataFrame | None, family_cols: l
 # ---------------------------------------------------------------- nine-scenario matrix
 
 
-def _matrix_labels() -> list[Column]:
+def matrix_labels() -> list[Column]:
     elig = F.when(_AM() == 1, "ELIGIBLE_CLOSE").when((_AM() == 0) & (_AS() > 0), "DO_NOT_CLOSE").otherwise("SKIP")
     action = (
         F.when((_AM() == 1) & (_AS() > 0), "CLOSE_SUB_AND_MAIN")
@@ -57,7 +56,7 @@ def _matrix_labels() -> list[Column]:
 
 def classify_matrix(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """Nine-scenario matrix per requested family, plus one SKIP row per missing number."""
-    rows = _scoped_rows(accounts, requests, _matrix_labels()).select(
+    rows = _scoped_rows(accounts, requests, matrix_labels()).select(
         F.col(FAM).alias("acct_number"), "acct_id", "acct_type", "status", "eligibility", "action_type"
     )
     missing = missing_numbers(accounts, requests).select(
@@ -214,20 +213,24 @@ def classify_row_actions(accounts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- set-based and duplicate guard
 
-def _set_action():
+def _set_action() -> Column:
     return (
-    F.when((_AM() > 0) & (_AS() > 0), "CLOSE_SUB_AND_MAIN")
-    .when(_AM() > 0, "CLOSE_MAIN")
-    .when(_AS() > 0, "DO_NOT_CLOSE")
-    .otherwise("SKIP")
-)
-def _set_reason():
+        F.when((_AM() > 0) & (_AS() > 0), "CLOSE_SUB_AND_MAIN")
+        .when(_AM() > 0, "CLOSE_MAIN")
+        .when(_AS() > 0, "DO_NOT_CLOSE")
+        .otherwise("SKIP")
+    )
+
+
+def _set_reason() -> Column:
     return (
-    F.when((_AM() > 0) & (_AS() > 0), "Main active, sub active")
-    .when(_AM() > 0, "Main active, no sub")
-    .when(_AS() > 0, "Main closed, sub active")
-    .otherwise("No eligible close")
-)
+        F.when((_AM() > 0) & (_AS() > 0), "Main active, sub active")
+        .when(_AM() > 0, "Main active, no sub")
+        .when(_AS() > 0, "Main closed, sub active")
+        .otherwise("No eligible close")
+    )
+
+
 DUP_OFF = "Duplicate structure detected – override disabled"
 DUP_ON = "Duplicate structure detected – override enabled"
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from closeflow.context import RunContext
 from closeflow.operators import classify as C
-from closeflow.operators.family import FAM, attach, family_stats, prepare_master, requested_numbers
+from closeflow.operators.family import FAM, attach, family_stats, prepare_master, requested_numbers, requested_stats
+from closeflow.operators.profile import missing_numbers
 
 GATE_FAIL = "Validation failed: active rows remain"
 
@@ -60,8 +61,8 @@ def _one_row_gate(flag_rows: DataFrame) -> DataFrame:
 def close_matrix(accounts: DataFrame, requests: DataFrame, ctx: RunContext = RunContext()) -> CloseRun:
     """Close each ELIGIBLE_CLOSE family of the nine-scenario matrix atomically; audit every row."""
     master = prepare_master(accounts)
-    facts = C.requested_stats(family_stats(master), requests)
-    labels = facts.select(FAM, "total_rows", *C._matrix_labels())
+    facts = requested_stats(family_stats(master), requests)
+    labels = facts.select(FAM, "total_rows", *C.matrix_labels())
     rows = attach(master, labels)
     eligible = F.col("eligibility") == "ELIGIBLE_CLOSE"
     due = eligible & (F.col("_main") | F.col("_sub")) & F.col("_act")
@@ -79,7 +80,7 @@ def close_matrix(accounts: DataFrame, requests: DataFrame, ctx: RunContext = Run
         F.when(eligible, "SUCCESS").otherwise("FAIL").alias("status_flag"),
         F.col("action_type").alias("status_details"),
     )
-    missing = C.missing_numbers(accounts, requests).select(
+    missing = missing_numbers(accounts, requests).select(
         F.lit(ctx.run_id).alias("run_id"),
         F.col(FAM).alias("acct_number"),
         F.lit(None).cast("bigint").alias("acct_id"),
@@ -345,7 +346,7 @@ def close_quarantine(
 def close_single_row(accounts: DataFrame, requests: DataFrame, ctx: RunContext = RunContext()) -> CloseRun:
     """Close requested families that consist of exactly one active main or sub row."""
     master = prepare_master(accounts)
-    facts = C.requested_stats(family_stats(master), requests).where(F.col("total_rows") == 1).select(FAM, "total_rows")
+    facts = requested_stats(family_stats(master), requests).where(F.col("total_rows") == 1).select(FAM, "total_rows")
     rows = attach(master, facts).where((F.col("_main") | F.col("_sub")) & F.col("_act"))
     audit = rows.select(
         F.lit(ctx.run_id).alias("run_id"),
@@ -455,7 +456,7 @@ BATCH_OK = ("CAN_CLOSE", "ALREADY_CLOSED")
 def close_strict_batch(accounts: DataFrame, requests: DataFrame, ctx: RunContext = RunContext()) -> CloseRun:
     """Log each requested row's close status; close all CAN_CLOSE rows only if no row blocks the batch."""
     master = prepare_master(accounts)
-    facts = C.requested_stats(family_stats(master), requests)
+    facts = requested_stats(family_stats(master), requests)
     # a family blocks the batch when any of its rows would get a status other than
     # CAN_CLOSE or ALREADY_CLOSED (orphan subs, open subs, unknown statuses)
     blocking = facts.where(

@@ -32,10 +32,15 @@ class SkewPolicy:
     1/`max_hot_keys` share of all rows, so the broadcast list of hot keys can never
     exceed `max_hot_keys` entries, whatever the data size. Each hot key is spread over
     ceil(rows / rows_per_task) salt buckets.
+
+    Inputs whose estimated size is below `split_above_bytes` are joined directly: when the
+    whole input fits one task, no key can overload a task, and the adaptive planner
+    broadcasts the small side anyway.
     """
 
     rows_per_task: int = 2_000_000
     max_hot_keys: int = 1_000
+    split_above_bytes: int = 256 * 1024 * 1024
 
 
 DEFAULT_SKEW = SkewPolicy()
@@ -110,6 +115,8 @@ def attach(
     bounded by `skew.max_hot_keys` and is broadcast; nothing else is.
     """
     keys = list(keys)
+    if _estimated_bytes(rows) < skew.split_above_bytes:
+        return rows.join(facts, keys, how)
     # the facts feed three consumers (total size, hot-key list, join side); keeping them
     # materialised means the family aggregate runs once. Lost partitions are recomputed
     # from lineage, so a lost executor only costs time.
@@ -138,6 +145,14 @@ def attach(
     return left.join(right, keys + ["_salt"], how).drop("_salt")
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan, without running it; unknown counts as large."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no JVM plan available (for example a remote session)
+        return 1 << 62
+
+
 def typed_stats(master: DataFrame) -> DataFrame:
     """Rows per (family, non-null acct_type), as column `typed_rows`."""
     return (

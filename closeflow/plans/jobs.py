@@ -41,38 +41,47 @@ def _migration_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
 
 
 def scope_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Master rows of requested families, each once, all columns raw."""
     return PR.scope_accounts(*_acc_req(spark, root))
 
 
 def normalize_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Master and legacy layouts mapped onto one canonical account schema."""
     return PR.normalize_accounts(_t(spark, root, "accounts"), _t(spark, root, "customer_accounts"))
 
 
 def family_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per family: existence of mains and subs, row counts by type and status."""
     return PR.family_profile(_t(spark, root, "accounts"))
 
 
 def family_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per family and type (main, sub): count, ordered id list, active and closed counts."""
     return PR.family_summary(_t(spark, root, "accounts"))
 
 
 def request_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Requested and master numbers matched both ways, with master row counts."""
     return PR.request_coverage(*_acc_req(spark, root))
 
 
 def missing_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requested numbers missing from the master, as skip-and-fail log rows."""
     return PR.missing_requests(*_acc_req(spark, root))
 
 
 def orphan_subs(spark: SparkSession, root: str) -> DataFrame:
+    """Sub rows whose family has no main row."""
     return PR.orphan_subs(_t(spark, root, "accounts"))
 
 
 def find_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking the typed, family or active-duplicate rule."""
     return PR.find_duplicates(_t(spark, root, "accounts"))
 
 
 def family_shape_census(spark: SparkSession, root: str) -> DataFrame:
+    """Requested families counted by shape, to choose a policy."""
     return PR.family_shape_census(*_acc_req(spark, root))
 
 
@@ -80,36 +89,43 @@ def family_shape_census(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Nine-scenario eligibility per requested family, plus missing numbers."""
     return C.classify_matrix(*_acc_req(spark, root))
 
 
 def classify_active_only(spark: SparkSession, root: str) -> DataFrame:
+    """Eligibility from active rows only: exactly one active main closes the family."""
     return C.classify_active_only(*_acc_req(spark, root)).select(
         "acct_number", "acct_id", "acct_type", "eligibility", "action_type"
     )
 
 
 def classify_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Reason code, eligibility and action for every family and requested number."""
     return C.classify_reasons(*_acc_req(spark, root)).select(
         "acct_number", "acct_id", "acct_type", "prev_status", "eligibility_reason", "eligibility", "action_type"
     )
 
 
 def classify_row_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Family reason and per-row step over the whole master."""
     return C.classify_row_actions(_t(spark, root, "accounts")).select(
         "acct_id", "acct_number", "acct_type", "status", "eligibility_reason", "action_type"
     )
 
 
 def classify_set_based(spark: SparkSession, root: str) -> DataFrame:
+    """Set-based eligibility (any active main) with action and readable reason."""
     return C.classify_set_based(*_acc_req(spark, root))
 
 
 def classify_dup_guard(spark: SparkSession, root: str) -> DataFrame:
+    """Set-based eligibility holding back families with duplicate active rows."""
     return C.classify_dup_guard(*_acc_req(spark, root))
 
 
 def classify_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """One staged action code per requested number with expected counts."""
     return C.classify_cascade(*_acc_req(spark, root)).select(
         "acct_number",
         "action_code",
@@ -122,24 +138,29 @@ def classify_cascade(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate quarantine and typed row actions."""
     return C.classify_quarantine(*_acc_req(spark, root)).select(
         "acct_id", "acct_number", "acct_type", "status", "action_code", "action_desc"
     )
 
 
 def classify_row_status(spark: SparkSession, root: str) -> DataFrame:
+    """Strict close status per requested row."""
     return C.classify_row_status(*_acc_req(spark, root))
 
 
 def validate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested family: main, sub counts and the first group error."""
     return C.validate_groups(*_acc_req(spark, root))
 
 
 def classify_row_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Preprocess flags: duplicates excluded, subs need a main, active mains eligible."""
     return C.classify_row_flags(*_acc_req(spark, root))
 
 
 def isolate_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Hold list applied to the cascade plan: fired holds, fail points, withdrawn rows."""
     return C.isolate_failures(*_acc_req(spark, root), _t(spark, root, "hold_list"))
 
 
@@ -147,54 +168,67 @@ def isolate_failures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def close_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Matrix close, each eligible family atomically, with the per-row audit."""
     return K.close_matrix(*_acc_req(spark, root), CTX).audit
 
 
 def close_active_only_job(spark: SparkSession, root: str) -> DataFrame:
+    """Active-only close with the per-row audit."""
     return K.close_active_only(*_acc_req(spark, root), CTX).audit
 
 
 def close_with_reasons_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reason-code close with the wide audit of expected and actual counts."""
     return K.close_with_reasons(*_acc_req(spark, root), CTX).audit
 
 
 def close_sub_first_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sub-first close of the whole master, one row per account."""
     return K.close_sub_first(_t(spark, root, "accounts"), CTX).audit
 
 
 def close_set_based_job(spark: SparkSession, root: str) -> DataFrame:
+    """Set-based close of the requested families, all-or-nothing for the run."""
     return K.close_set_based(*_acc_req(spark, root), CTX).audit
 
 
 def close_set_based_all(spark: SparkSession, root: str) -> DataFrame:
+    """Set-based close with no request list: every family in scope."""
     return K.close_set_based(_t(spark, root, "accounts"), None, CTX).audit
 
 
 def close_dup_guard_job(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate-guarded set-based close, all-or-nothing for the run."""
     return K.close_dup_guard(*_acc_req(spark, root), CTX).audit
 
 
 def close_cascade_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cascade close with the hold list: result and counts per requested number."""
     return K.close_cascade(*_acc_req(spark, root), _t(spark, root, "hold_list"), CTX).audit
 
 
 def close_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Typed close with duplicate quarantine, one result per staged row."""
     return K.close_quarantine(*_acc_req(spark, root), CTX).audit
 
 
 def close_single_row_job(spark: SparkSession, root: str) -> DataFrame:
+    """Close of requested families made of exactly one active row."""
     return K.close_single_row(*_acc_req(spark, root), CTX).audit
 
 
 def close_row_flags_job(spark: SparkSession, root: str) -> DataFrame:
+    """Preprocess close: flagged subs (step 1), then flagged mains (step 2)."""
     return K.close_row_flags(*_acc_req(spark, root), CTX).audit
 
 
 def close_strict_groups_job(spark: SparkSession, root: str) -> DataFrame:
+    """Strict group close: per-group log of rejected, missing, closed and already-closed rows."""
     return K.close_strict_groups(*_acc_req(spark, root), CTX).audit
 
 
 def close_strict_batch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Strict batch close: status log, and rollback rows when any row blocks the batch."""
     return K.close_strict_batch(*_acc_req(spark, root), CTX).audit
 
 
@@ -222,6 +256,7 @@ def close_one_family(spark: SparkSession, root: str, only: str | None = None, al
 
 
 def change_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Before-and-after audit of the applied matrix close, subs before mains."""
     accounts, requests = _acc_req(spark, root)
     run = K.close_matrix(accounts, requests, CTX)
     after = R.apply_changes(accounts, run.changes)
@@ -232,16 +267,19 @@ def change_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def input_guards(spark: SparkSession, root: str) -> DataFrame:
+    """Sentinel audit rows when the set-based close has nothing to work on."""
     return A.input_guards(*_acc_req(spark, root), CTX)
 
 
 def error_records(spark: SparkSession, root: str) -> DataFrame:
+    """Error records for held families and a failed run gate."""
     accounts, requests = _acc_req(spark, root)
     fails = C.isolate_failures(accounts, requests, _t(spark, root, "hold_list"))
     return A.error_records(fails, K.set_based_gate(accounts, requests), CTX)
 
 
 def run_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of every run from the append-only ledger."""
     return A.run_ledger(_t(spark, root, "run_events")).select(
         "run_id", "status", "started_at", "completed_dt", "comments", "restarted"
     )
@@ -256,14 +294,17 @@ def recent_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restart_close_run(spark: SparkSession, root: str) -> DataFrame:
+    """Runs stopped without finishing, with the partial audit they left."""
     return A.restart_close_run(_t(spark, root, "run_events"), _t(spark, root, "change_log"))
 
 
 def master_after_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Current account status from the master and successful runs' changes."""
     return A.master_after_runs(_t(spark, root, "accounts"), _t(spark, root, "change_log"), _t(spark, root, "run_events"))
 
 
 def outcome_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct audit rows by action, by new status and by both."""
     return A.outcome_counts(_t(spark, root, "change_log"))
 
 
@@ -271,30 +312,37 @@ def outcome_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_families(spark: SparkSession, root: str) -> DataFrame:
+    """Expected against actual counts per family of the set-based close."""
     return R.reconcile_families(*_acc_req(spark, root), CTX)
 
 
 def expected_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    """Expected against actual closes of the duplicate-guarded close, per family and run."""
     return R.expected_vs_actual(*_acc_req(spark, root), CTX)
 
 
 def family_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per family counts after the sub-first close."""
     return R.family_metrics(_t(spark, root, "accounts"), CTX)
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row summary of the strict group close."""
     return R.run_summary(*_acc_req(spark, root), CTX)
 
 
 def residual_active(spark: SparkSession, root: str) -> DataFrame:
+    """Post-condition: eligible rows still active after the matrix close."""
     return R.residual_active(*_acc_req(spark, root), CTX)
 
 
 def rule_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the wide audit with an unknown reason or no status flag."""
     return R.rule_coverage(K.close_with_reasons(*_acc_req(spark, root), CTX).audit)
 
 
 def key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Null and repeated keys of the keyed tables."""
     return R.key_check(
         {
             "accounts": (_t(spark, root, "accounts"), ["acct_id"]),
@@ -306,22 +354,27 @@ def key_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def policy_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each policy would close per requested family."""
     return R.policy_comparison(*_acc_req(spark, root), CTX)
 
 
 def validate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Master rows breaking a rule, one row per problem."""
     return P.validate_accounts(_t(spark, root, "accounts"))
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    """One row per column of the account tables, measured from the data."""
     return P.profile_columns({name: _t(spark, root, name) for name in TABLES})
 
 
 def repeated_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Numbers named by more than one distinct request line."""
     return P.repeated_requests(_t(spark, root, "close_requests"))
 
 
 def ingest_close_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Request stage: one row per normal number and type over distinct good lines."""
     stage, _ = P.ingest_close_requests(_t(spark, root, "close_requests"))
     return stage
 
@@ -330,44 +383,54 @@ def ingest_close_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct legacy-to-new mapping classified."""
     return MG.classify_mappings(*_migration_inputs(spark, root))
 
 
 def migration_to_close(spark: SparkSession, root: str) -> DataFrame:
+    """Active legacy rows that migration closes."""
     ca, am, nl = _migration_inputs(spark, root)
     return MG.migration_to_close(MG.classify_mappings(ca, am, nl), ca)
 
 
 def migration_to_insert(spark: SparkSession, root: str) -> DataFrame:
+    """New account rows migration creates."""
     ca, am, nl = _migration_inputs(spark, root)
     return MG.migration_to_insert(MG.classify_mappings(ca, am, nl), ca, CTX)
 
 
 def migration_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Active legacy rows against rows to insert, per valid mapping."""
     return MG.migrate_accounts(*_migration_inputs(spark, root), CTX)["counts"]
 
 
 def migration_log(spark: SparkSession, root: str) -> DataFrame:
+    """Migration diagnostics: unknown legacy numbers, open subs, nothing active, mismatches."""
     return MG.migrate_accounts(*_migration_inputs(spark, root), CTX)["log"]
 
 
 def migrate_accounts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Migration audit with before and after states as JSON."""
     return MG.migrate_accounts(*_migration_inputs(spark, root), CTX)["audit"]
 
 
 def close_and_open_job(spark: SparkSession, root: str) -> DataFrame:
+    """Close mapped legacy accounts, open missing new numbers, backfill listed ones."""
     return MG.close_and_open(*_migration_inputs(spark, root), CTX)
 
 
 def resolve_map_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Mapping chains followed to each legacy number's final number."""
     return MG.resolve_map_chains(_t(spark, root, "account_map"))
 
 
 def update_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Link rows whose account would really change, with old and new values."""
     return U.update_preview(_t(spark, root, "customer_links"), _t(spark, root, "accounts"))
 
 
 def guarded_link_update_job(spark: SparkSession, root: str) -> DataFrame:
+    """Expected and actual relink counts and whether the update may apply."""
     return U.update_counts(_t(spark, root, "customer_links"), _t(spark, root, "accounts"))
 
 

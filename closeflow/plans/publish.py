@@ -100,11 +100,14 @@ def apply_close_run(
     base: str,
     ctx: RunContext = RunContext(),
     preview: bool = True,
+    stage: DataFrame | None = None,
 ) -> dict[str, str]:
     """Apply any policy's run: write its audit and the new master (changed rows replaced by
     acct_id), with ledger events around the writes. A preview writes nothing and returns {}.
 
-    A run id whose current state is SUCCESS is not applied again.
+    `stage` (for example the cascade plan with every family PENDING) is written first, so
+    the run's plan is on record before any change. A run id whose current state is SUCCESS
+    is not applied again.
     """
     if preview:
         return {}
@@ -115,7 +118,11 @@ def apply_close_run(
     folder = attempt_dir(base, "runs", ctx.run_id)
     paths = {"audit": f"{folder}/audit", "changes": f"{folder}/changes", "accounts": f"{folder}/accounts"}
     try:
-        counts = {"audit": _write(run.audit, paths["audit"])}
+        counts = {}
+        if stage is not None:
+            paths["stage"] = f"{folder}/stage"
+            counts["stage"] = _write(stage, paths["stage"])
+        counts["audit"] = _write(run.audit, paths["audit"])
         counts["changes"] = _write(run.changes, paths["changes"])
         changes = spark.read.parquet(paths["changes"]).drop("family", "acct_type")
         counts["accounts"] = _write(R.apply_changes(accounts, changes), paths["accounts"])

@@ -64,13 +64,30 @@ def test_apply_run_and_rerun(spark, scratch):
 def test_reviewed_changes_skip_stale_families(spark):
     acc = accounts(spark)
     reviewed = spark.createDataFrame(
-        [(101, "G1", "ACTIVE"), (103, "G3", "active"), (104, "G3", "CLOSED")],
+        [(101, "G1", "ACTIVE"), (104, "G3", "active"), (105, "G3", "CLOSED")],
         "acct_id long, family string, prev_status string",
     )
     # G3's second row no longer holds its reviewed status, so G3 stays as it is
     after = {r.acct_id: r.status for r in R.apply_reviewed(acc, reviewed).collect()}
     before = {r.acct_id: r.status for r in acc.collect()}
     assert after[101] == "CLOSED"
-    assert after[103] == before[103] and after[104] == before[104]
+    assert after[104] == before[104] and after[105] == before[105]
     twice = {r.acct_id: r.status for r in R.apply_reviewed(R.apply_reviewed(acc, reviewed), reviewed).collect()}
     assert twice == after
+
+
+def test_cascade_apply_writes_pending_stage_first(spark, scratch):
+    from closeflow.operators import classify as C
+
+    acc, req = accounts(spark), requests(spark)
+    holds = spark.createDataFrame([("G3", "SUB", None, "ops")], "acct_number string, fail_on string, reason string, added_by string")
+    ctx = RunContext(run_id="cascade-1")
+    run = K.close_cascade(acc, req, holds, ctx)
+    stage = C.classify_cascade(acc, req).select("acct_number", "action_code", "process_status")
+    paths = apply_close_run(spark, acc, run, scratch, ctx, preview=False, stage=stage)
+    assert {r.process_status for r in spark.read.parquet(paths["stage"]).collect()} == {"PENDING"}
+    master = {r.acct_id: r.status for r in spark.read.parquet(paths["accounts"]).collect()}
+    before = {r.acct_id: r.status for r in acc.collect()}
+    g3 = [r.acct_id for r in acc.collect() if r.acct_number == "G3"]
+    assert all(master[i] == before[i] for i in g3)  # the held family is left wholly unchanged
+    assert master[102] == "CLOSED"  # G2's active main closes

@@ -14,7 +14,7 @@ def _rows(df):
 def test_salted_join_equals_plain_join(spark):
     master = prepare_master(spark.read.parquet(f"{data_root('sf0.001')}/accounts.parquet"))
     stats = family_stats(master)
-    tiny = SkewPolicy(rows_per_task=2, max_hot_keys=100_000)  # every family of 3+ rows is hot
+    tiny = SkewPolicy(rows_per_task=2, max_hot_keys=100_000, split_above_bytes=0)  # every family of 3+ rows is hot
     cols = ["acct_id", FAM, "total_rows", "main_active"]
     salted = attach(master, stats, skew=tiny).select(*cols)
     plain = master.join(stats, FAM, "inner").select(*cols)
@@ -25,7 +25,7 @@ def test_hot_key_is_spread_over_buckets(spark):
     rows = [(i, "HOT", 2, "ACTIVE", *r[4:]) for i, r in enumerate(accounts(spark).collect() * 20)]
     acc = accounts(spark, rows)
     master = prepare_master(acc)
-    tiny = SkewPolicy(rows_per_task=10, max_hot_keys=10)
+    tiny = SkewPolicy(rows_per_task=10, max_hot_keys=10, split_above_bytes=0)
     joined = attach(master, family_stats(master), skew=tiny)
     assert joined.count() == acc.count()
     # the salt spreads the hot key: the join input carries several distinct buckets
@@ -40,3 +40,9 @@ def test_hot_list_is_bounded(spark):
     policy = SkewPolicy(rows_per_task=1, max_hot_keys=7)
     hot = stats.where((F.col("total_rows") > policy.rows_per_task) & (F.col("total_rows") * policy.max_hot_keys > total))
     assert hot.count() <= policy.max_hot_keys
+
+
+def test_small_inputs_join_directly(spark):
+    master = prepare_master(spark.read.parquet(f"{data_root('sf0.001')}/accounts.parquet"))
+    plan = attach(master, family_stats(master))._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" not in plan
