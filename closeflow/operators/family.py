@@ -45,6 +45,23 @@ class SkewPolicy:
 
 DEFAULT_SKEW = SkewPolicy()
 
+# session settings that override the default policy, e.g. to size buckets for a cluster
+SKEW_CONF = {
+    "rows_per_task": "closeflow.skew.rowsPerTask",
+    "max_hot_keys": "closeflow.skew.maxHotKeys",
+    "split_above_bytes": "closeflow.skew.splitAboveBytes",
+}
+
+
+def session_skew(df: DataFrame) -> SkewPolicy:
+    """The default policy with any values set in the session configuration."""
+    values = {}
+    for field, key in SKEW_CONF.items():
+        v = df.sparkSession.conf.get(key, None)
+        if v is not None:
+            values[field] = int(v)
+    return SkewPolicy(**values) if values else DEFAULT_SKEW
+
 
 def prepare_master(accounts: DataFrame) -> DataFrame:
     """Add the normal family key and the status/type flags used by every rule."""
@@ -104,7 +121,7 @@ def attach(
     how: str = "inner",
     size_col: str = "total_rows",
     salt_on: Sequence[str] = ("acct_id",),
-    skew: SkewPolicy = DEFAULT_SKEW,
+    skew: SkewPolicy | None = None,
 ) -> DataFrame:
     """Join one-row-per-key `facts` onto `rows`, splitting hot keys across tasks.
 
@@ -112,9 +129,11 @@ def attach(
     keys get several salt buckets: each row of a hot key picks a bucket from a hash of
     `salt_on`, and the fact row of that key is repeated once per bucket. Cold keys keep
     bucket 0, so the join stays a plain equi-join on (keys, bucket). The hot-key list is
-    bounded by `skew.max_hot_keys` and is broadcast; nothing else is.
+    bounded by `skew.max_hot_keys` and is broadcast; nothing else is. Without `skew`, the
+    session's policy applies (:func:`session_skew`).
     """
     keys = list(keys)
+    skew = skew or session_skew(rows)
     if _estimated_bytes(rows) < skew.split_above_bytes:
         return rows.join(facts, keys, how)
     # the facts feed three consumers (total size, hot-key list, join side); keeping them

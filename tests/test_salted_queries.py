@@ -1,0 +1,42 @@
+"""With hot-key splitting forced on for every family join, the jobs still return exactly
+the rows of their reference SQL."""
+
+import pytest
+
+from closeflow.operators import reference_sql
+from closeflow.plans import jobs
+from tests.compare import diff
+from tests.conftest import data_root
+
+FORCED = {"closeflow.skew.rowsPerTask": "2", "closeflow.skew.maxHotKeys": "1000000", "closeflow.skew.splitAboveBytes": "0"}
+
+NAMES = [
+    "classify_matrix",
+    "classify_reasons",
+    "classify_quarantine",
+    "classify_row_flags",
+    "close_set_based_job",
+    "close_matrix_job",
+    "close_strict_groups_job",
+    "find_duplicates",
+    "orphan_subs",
+    "apply_reviewed_changes",
+]
+
+
+@pytest.fixture
+def forced(spark):
+    for k, v in FORCED.items():
+        spark.conf.set(k, v)
+    yield spark
+    for k in FORCED:
+        spark.conf.unset(k)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_salted_job_matches_reference_sql(forced, name):
+    root = data_root("odd")
+    df = getattr(jobs, name)(forced, root)
+    assert "_salt" in df._jdf.queryExecution().optimizedPlan().toString()
+    problem = diff(df, root, reference_sql(name))
+    assert problem is None, problem
