@@ -16,8 +16,10 @@ from closeflow.operators.family import FAM, requested_numbers
 def change_audit(before: DataFrame, after: DataFrame, labels: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
     """One row per account whose status or close date differs between two versions of the master.
 
-    `labels` gives the family action and reason per `acct_id` (columns `acct_id`,
-    `action_type`, `reason`). Subs (step 1) sort before mains (step 2).
+    `after` may be the whole new master or only its changed rows (`acct_id`, `status`,
+    `closed_dt`): rows absent from `after` are unchanged. `labels` gives the family action
+    and reason per `acct_id` (columns `acct_id`, `action_type`, `reason`). Subs (step 1)
+    sort before mains (step 2).
     """
     b = before.select(
         "acct_id",

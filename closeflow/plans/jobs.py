@@ -256,14 +256,18 @@ def close_one_family(spark: SparkSession, root: str, only: str | None = None, al
 
 
 def change_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Before-and-after audit of the applied matrix close, subs before mains."""
+    """Before-and-after audit of the applied matrix close, subs before mains.
+
+    The applied master differs from the master only on the run's changed rows, so the
+    comparison joins the master with the change set instead of with a full copy of itself.
+    """
     accounts, requests = _acc_req(spark, root)
     run = K.close_matrix(accounts, requests, CTX)
-    after = R.apply_changes(accounts, run.changes)
+    changed = run.changes.select("acct_id", "status", "closed_dt")
     labels = run.audit.where(F.col("acct_id").isNotNull()).select(
         "acct_id", "action_type", F.col("eligibility").alias("reason")
     )
-    return A.change_audit(accounts, after, labels, CTX)
+    return A.change_audit(accounts, changed, labels, CTX)
 
 
 def input_guards(spark: SparkSession, root: str) -> DataFrame:
