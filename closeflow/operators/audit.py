@@ -229,6 +229,32 @@ def master_after_runs(accounts: DataFrame, change_log: DataFrame, events: DataFr
     )
 
 
+def run_audit_summary(events: DataFrame, change_log: DataFrame) -> DataFrame:
+    """Per run: its ledger state beside the audit it left (distinct rows, changed rows,
+    accounts, rows logged more than a day after the change). Runs that failed or never
+    finished but left changed rows stand out; runs with audit rows and no ledger entry get
+    a null status."""
+    rows = (
+        change_log.distinct()
+        .groupBy("run_id")
+        .agg(
+            F.count(F.lit(1)).alias("audit_rows"),
+            F.count_if(F.col("change_flag")).alias("changed_rows"),
+            F.count_distinct("acct_id").alias("accounts"),
+            F.count_if(F.col("logged_at") > F.timestamp_add("DAY", F.lit(1), F.col("change_ts"))).alias("late_rows"),
+        )
+    )
+    ledger = run_ledger(events).select("run_id", "status", "started_at", "completed_dt")
+    j = ledger.join(rows, "run_id", "full_outer")
+    return j.select(
+        "run_id",
+        "status",
+        "started_at",
+        "completed_dt",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("audit_rows", "changed_rows", "accounts", "late_rows")],
+    )
+
+
 # ---------------------------------------------------------------- log views
 
 LOG_COLUMNS = [

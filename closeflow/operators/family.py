@@ -143,7 +143,7 @@ def attach(
     total = facts.agg(F.sum(size_col).alias("_n_all"))
     size = F.col(size_col)
     hot = (
-        facts.crossJoin(total)
+        facts.crossJoin(F.broadcast(total))
         .where((size > F.lit(skew.rows_per_task)) & (size * F.lit(skew.max_hot_keys) > F.col("_n_all")))
         .select(*keys, F.ceil(size / F.lit(skew.rows_per_task)).cast("int").alias("_buckets"))
     )

@@ -16,7 +16,7 @@ from closeflow.context import RunContext
 from closeflow.functions import is_active
 from closeflow.operators import classify as C
 from closeflow.operators import close as K
-from closeflow.operators.family import FAM, attach, family_stats, prepare_master
+from closeflow.operators.family import FAM, attach, family_stats, prepare_master, requested_stats
 
 
 def _z(c: Column) -> Column:
@@ -234,7 +234,70 @@ def key_check(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
 
 def policy_comparison(accounts: DataFrame, requests: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
     """Rows each policy would close per requested family, every policy run alone on the
-    unchanged tables. Counts come from each policy's own change set."""
+    unchanged tables.
+
+    All nine policies decide from the same per-family counts, so the comparison is one
+    aggregate of the master and the requests: each policy's closed count is an expression
+    over the family's counts, and the three run-wide gates are one-row aggregates of the
+    same facts. A rejected run or failed gate counts 0 for every family.
+    """
+    master = prepare_master(accounts)
+    facts = requested_stats(family_stats(master), requests)
+    typed = (
+        C.typed_requests(requests)
+        .groupBy(FAM)
+        .agg(
+            F.max(F.col("acct_type") == 1).alias("_req_main"),
+            F.max(F.col("acct_type") == 2).alias("_req_sub"),
+        )
+    )
+    f = facts.join(typed, FAM, "left")
+    am, as_ = F.col("main_active"), F.col("sub_active")
+    m, s_ = F.col("main_rows"), F.col("sub_rows")
+    both = am + as_
+    other_active = F.col("active_rows") > both
+    dup = (am > 1) | (as_ > 1)
+    first_main = F.coalesce(F.col("_first_main.st"), F.lit(""))
+    group_error = (
+        (first_main.isin("CLOSED", "ACTIVE") & (as_ > 0))
+        | (F.col("_first_main").isNull() & (s_ > 0))
+    )
+    batch_block = ((s_ > 0) & (m == 0)) | ((m > 0) & (as_ > 0)) | (
+        F.col("total_rows") > F.col("active_rows") + F.col("closed_rows")
+    )
+    gates = f.agg(
+        (F.count_if((am > 0) & other_active) == 0).alias("_set_ok"),
+        (F.count_if((am > 0) & ~dup & other_active) == 0).alias("_dup_ok"),
+        (F.count_if(batch_block) == 0).alias("_batch_ok"),
+    )
+    g = f.crossJoin(F.broadcast(gates))
+    zero = F.lit(0)
+
+    def when(cond, value):
+        return F.when(F.coalesce(cond, F.lit(False)), value).otherwise(zero).cast("bigint")
+
+    return g.select(
+        F.col(FAM).alias("acct_number"),
+        when(am == 1, both).alias("closed_matrix"),
+        when(F.col("_set_ok") & (am > 0), both).alias("closed_set_based"),
+        when(F.col("_dup_ok") & (am > 0) & ~dup, both).alias("closed_dup_guard"),
+        both.cast("bigint").alias("closed_cascade"),
+        (
+            when((m == 1) & F.col("_req_main"), am) + when((s_ == 1) & F.col("_req_sub"), as_)
+        ).alias("closed_quarantine"),
+        when(F.col("total_rows") == 1, both).alias("closed_single_row"),
+        (when(m == 1, am) + when((s_ == 1) & (m > 0), as_)).alias("closed_row_flags"),
+        when(~group_error, both).alias("closed_strict_groups"),
+        when(F.col("_batch_ok"), F.col("active_rows")).alias("closed_strict_batch"),
+    )
+
+
+def policy_comparison_from_runs(
+    accounts: DataFrame, requests: DataFrame, ctx: RunContext = RunContext()
+) -> DataFrame:
+    """Rows each policy would close per requested family, counted from the change sets of
+    the nine policies run one by one. Nine plans over the master: used to check
+    :func:`policy_comparison`, which needs one."""
     runs = {
         "closed_matrix": K.close_matrix(accounts, requests, ctx),
         "closed_set_based": K.close_set_based(accounts, requests, ctx),

@@ -297,6 +297,11 @@ def recent_audit(spark: SparkSession, root: str) -> DataFrame:
     return A.recent_audit(j, as_of=F.col("_as_of"))
 
 
+def run_audit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: ledger state beside the audit rows it left."""
+    return A.run_audit_summary(_t(spark, root, "run_events"), _t(spark, root, "change_log"))
+
+
 def restart_close_run(spark: SparkSession, root: str) -> DataFrame:
     """Runs stopped without finishing, with the partial audit they left."""
     return A.restart_close_run(_t(spark, root, "run_events"), _t(spark, root, "change_log"))

@@ -66,6 +66,7 @@ FAMILIES = {
     "E5": [(1, "ACTIVE")],
     "E6": [(1, "ACTIVE"), (3, "ACTIVE")],
     "E7": [(1, None)],
+    "E8": [(1, None), (2, "ACTIVE")],
 }
 # spelled differently in the master than in the requests
 MASTER_SPELLING = {"G2": "g2", "E1": "E1  "}

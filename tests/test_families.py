@@ -136,3 +136,11 @@ def test_partitioning_does_not_change_results(spark):
     a = C.classify_quarantine(acc.repartition(3), requests(spark, ["G3", "E3"], [2, 1]))
     b = C.classify_quarantine(acc, requests(spark, ["G3", "E3"], [2, 1]).repartition(4))
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_policy_comparison_equals_runs(spark):
+    acc = accounts(spark)
+    for req in (requests(spark), requests(spark, ["G1", "G2", "G3", "G4", "G5", "E2", "E3", "E4", "E8"], [1, 2, 2, None, 2, 1, 1, 2, None])):
+        fast = sorted(map(tuple, R.policy_comparison(acc, req).collect()))
+        runs = sorted(map(tuple, R.policy_comparison_from_runs(acc, req).collect()))
+        assert fast == runs
