@@ -136,10 +136,7 @@ def attach(
     skew = skew or session_skew(rows)
     if _estimated_bytes(rows) < skew.split_above_bytes:
         return rows.join(facts, keys, how)
-    # the facts feed three consumers (total size, hot-key list, join side); keeping them
-    # materialised means the family aggregate runs once. Lost partitions are recomputed
-    # from lineage, so a lost executor only costs time.
-    facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
+    facts = materialise(facts)
     total = facts.agg(F.sum(size_col).alias("_n_all"))
     size = F.col(size_col)
     hot = (
@@ -164,6 +161,21 @@ def attach(
     return left.join(right, keys + ["_salt"], how).drop("_salt")
 
 
+def materialise(facts: DataFrame) -> DataFrame:
+    """Compute `facts` once and write them to the session's checkpoint folder.
+
+    The facts feed three consumers (size total, hot-key list, join side). They are
+    cached while the reliable checkpoint is written, so the aggregate runs once, then
+    the cache is released; readers use the checkpoint files, which survive lost executors
+    and cut the lineage back to the master.
+    """
+    cached = facts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of a plan, without running it; unknown counts as large."""
     try:
