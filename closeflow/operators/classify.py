@@ -16,6 +16,7 @@ from closeflow.operators.family import (
     FAM,
     attach,
     family_stats,
+    materialise_for,
     prepare_master,
     requested_numbers,
     requested_stats,
@@ -283,11 +284,8 @@ def set_based_rows(
             wanted = [v for v in (only, also) if v is not None]
             req = req.where(F.col(FAM).isin([w.rstrip(" ").upper() for w in wanted]))
         facts = stats.join(req, FAM, "left_semi")
-    labelled = set_based_labels(facts, dup_guard, override)
-    rows = attach(
-        master,
-        labelled.select(FAM, "total_rows", "has_duplicates", "eligible_close", "action_type", "eligibility_reason"),
-    )
+    labelled = materialise_for(master, set_based_labels(facts, dup_guard, override))
+    rows = attach(master, labelled)
     return rows, labelled
 
 

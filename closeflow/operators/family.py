@@ -136,7 +136,8 @@ def attach(
     skew = skew or session_skew(rows)
     if _estimated_bytes(rows) < skew.split_above_bytes:
         return rows.join(facts, keys, how)
-    facts = materialise(facts)
+    if not getattr(facts, "_materialised", False):
+        facts = materialise(facts)
     total = facts.agg(F.sum(size_col).alias("_n_all"))
     size = F.col(size_col)
     hot = (
@@ -171,9 +172,21 @@ def materialise(facts: DataFrame) -> DataFrame:
     """
     cached = facts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return cached.checkpoint(eager=True)
+        out = cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+    out._materialised = True
+    return out
+
+
+def materialise_for(rows: DataFrame, facts: DataFrame, skew: SkewPolicy | None = None) -> DataFrame:
+    """`facts` checkpointed once when `rows` is large enough for hot keys to matter (see
+    :class:`SkewPolicy`), so callers that use the facts beside :func:`attach` (gates,
+    missing numbers) read the same materialised copy; small inputs are left as plans."""
+    skew = skew or session_skew(rows)
+    if _estimated_bytes(rows) < skew.split_above_bytes:
+        return facts
+    return materialise(facts)
 
 
 def _estimated_bytes(df: DataFrame) -> int:

@@ -16,7 +16,7 @@ from closeflow.context import RunContext
 from closeflow.functions import is_active
 from closeflow.operators import classify as C
 from closeflow.operators import close as K
-from closeflow.operators.family import FAM, attach, family_stats, prepare_master, requested_stats
+from closeflow.operators.family import FAM, attach, family_stats, materialise_for, prepare_master, requested_stats
 
 
 def _z(c: Column) -> Column:
@@ -251,7 +251,7 @@ def policy_comparison(accounts: DataFrame, requests: DataFrame, ctx: RunContext
             F.max(F.col("acct_type") == 2).alias("_req_sub"),
         )
     )
-    f = facts.join(typed, FAM, "left")
+    f = materialise_for(master, facts.join(typed, FAM, "left"))
     am, as_ = F.col("main_active"), F.col("sub_active")
     m, s_ = F.col("main_rows"), F.col("sub_rows")
     both = am + as_
