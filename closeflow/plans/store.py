@@ -50,18 +50,23 @@ def ledger_path(base: str) -> str:
 def append_event(
     spark: SparkSession, base: str, ctx: RunContext, event: str, comments: dict | str | None = None
 ) -> None:
-    """Append one event row to the ledger (a new file; the ledger is append-only)."""
+    """Append one event row to the ledger.
+
+    Every event is its own small folder, so concurrent runs never share a write job's
+    temporary files; the ledger is append-only and is read as the union of all events.
+    """
     text = json.dumps(comments, sort_keys=True) if isinstance(comments, dict) else comments
     # events are stamped with the wall clock, so a retry of a failed run orders after it
     ts = datetime.now(timezone.utc).replace(tzinfo=None)
     row = [(ctx.run_id, event, ts, ctx.user, text)]
-    spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path(base))
+    path = f"{ledger_path(base)}/event-{uuid.uuid4().hex}"
+    spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def read_ledger(spark: SparkSession, base: str) -> DataFrame:
     """All ledger events; empty when nothing was ever recorded."""
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(base))
+        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{ledger_path(base)}/event-*")
     except Exception as e:  # the folder does not exist before the first event
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
             return spark.createDataFrame([], LEDGER_SCHEMA)
