@@ -281,6 +281,38 @@ def close_and_open(
     return audit.unionByName(insert(new_nums, "INSERT NEW ACCOUNT")).unionByName(insert(backfill, "BACKFILL ACCOUNT"))
 
 
+def close_and_open_master(customer_accounts: DataFrame, audit: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
+    """The legacy table after a close-and-open run: rows the audit closes get the run time as
+    close date and status CLOSED; inserted and backfilled numbers are appended as open rows."""
+    closing = (
+        audit.where(F.col("action_taken") == "CLOSE OLD ACCOUNT")
+        .select(norm("account").alias("_n"))
+        .distinct()
+        .withColumn("_close", F.lit(True))
+    )
+    j = customer_accounts.withColumn("_n", norm("account_number")).join(closing, "_n", "left")
+    hit = F.coalesce(F.col("_close"), F.lit(False)) & F.col("close_date").isNull()
+    kept = j.select(
+        "account_number",
+        "account_type",
+        "customer_name",
+        "address",
+        "open_date",
+        F.when(hit, ctx.ts()).otherwise(F.col("close_date")).alias("close_date"),
+        F.when(hit, F.lit("CLOSED")).otherwise(F.col("status")).alias("status"),
+    )
+    opened = audit.where(F.col("action_taken").isin("INSERT NEW ACCOUNT", "BACKFILL ACCOUNT")).select(
+        F.col("account").alias("account_number"),
+        F.lit(None).cast("string").alias("account_type"),
+        F.lit(None).cast("string").alias("customer_name"),
+        F.lit(None).cast("string").alias("address"),
+        F.col("open_after").alias("open_date"),
+        F.lit(None).cast("timestamp_ntz").alias("close_date"),
+        F.lit("OPEN").alias("status"),
+    )
+    return kept.unionByName(opened)
+
+
 # ---------------------------------------------------------------- mapping chains
 
 

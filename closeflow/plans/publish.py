@@ -146,3 +146,87 @@ def publish_reviewed(
         raise
     append_event(spark, base, ctx, "SUCCESS", {"paths": {"accounts": path}, "counts": {"accounts": n}})
     return path
+
+
+def _write_run(spark: SparkSession, base: str, ctx: RunContext, job: str, frames: dict[str, DataFrame]) -> dict[str, str]:
+    """Write all `frames` into one new attempt folder between STARTED and SUCCESS; on an
+    error record FAILED with the message and re-raise (nothing is marked readable)."""
+    append_event(spark, base, ctx, "STARTED", {"job": job})
+    folder = attempt_dir(base, "runs", ctx.run_id)
+    paths, counts = {}, {}
+    try:
+        for name, df in frames.items():
+            paths[name] = f"{folder}/{name}"
+            counts[name] = _write(df, paths[name])
+    except Exception as e:
+        append_event(spark, base, ctx, "FAILED", {"job": job, "error": str(e)[:1000]})
+        raise
+    append_event(spark, base, ctx, "SUCCESS", {"job": job, "paths": paths, "counts": counts})
+    return paths
+
+
+def publish_migration(
+    spark: SparkSession,
+    customer_accounts: DataFrame,
+    account_map: DataFrame,
+    new_account_list: DataFrame,
+    base: str,
+    ctx: RunContext = RunContext(),
+    commit: bool = False,
+) -> dict[str, DataFrame] | dict[str, str]:
+    """Migration: without `commit`, return the preview DataFrames and write nothing. With it,
+    write the migrated legacy table (closes and inserts together), the audit and the
+    diagnostic log in one run folder, then mark SUCCESS; an error is recorded as FAILED
+    and no new table becomes readable."""
+    from closeflow.operators import migrate as MG
+
+    plan = MG.migrate_accounts(customer_accounts, account_map, new_account_list, ctx)
+    if not commit:
+        return plan
+    valid = plan["classes"].where(F.col("mapping_class") != "LEGACY_NOT_FOUND")
+    frames = {
+        "customer_accounts": MG.migrated_master(customer_accounts, valid, plan["inserts"], ctx),
+        "audit": plan["audit"],
+        "log": plan["log"],
+        "counts": plan["counts"],
+    }
+    return _write_run(spark, base, ctx, "migrate_accounts", frames)
+
+
+def publish_close_and_open(
+    spark: SparkSession,
+    customer_accounts: DataFrame,
+    account_map: DataFrame,
+    new_account_list: DataFrame,
+    base: str,
+    ctx: RunContext = RunContext(),
+) -> dict[str, str]:
+    """Close mapped legacy accounts, open new numbers and backfill listed ones, written
+    together with the audit under the run id."""
+    from closeflow.operators import migrate as MG
+
+    audit = MG.close_and_open(customer_accounts, account_map, new_account_list, ctx)
+    frames = {"customer_accounts": MG.close_and_open_master(customer_accounts, audit, ctx), "audit": audit}
+    return _write_run(spark, base, ctx, "close_and_open", frames)
+
+
+def publish_link_update(
+    spark: SparkSession,
+    links: DataFrame,
+    accounts: DataFrame,
+    base: str,
+    ctx: RunContext = RunContext(),
+    preview: bool = True,
+) -> tuple[bool, DataFrame]:
+    """Guarded relink: the preview lists the changes and writes nothing; otherwise the
+    one-row count gate decides, and the updated link table is written only when the
+    expected count equals the actual one. Returns (applied, preview rows)."""
+    from closeflow.operators import update as U
+
+    changes = U.update_preview(links, accounts)
+    if preview:
+        return False, changes
+    applied = bool(U.update_counts(links, accounts).select("applied").first()[0])
+    if applied:
+        _write_run(spark, base, ctx, "link_update", {"customer_links": U.updated_links(links, accounts), "changes": changes})
+    return applied, changes

@@ -91,3 +91,69 @@ def test_cascade_apply_writes_pending_stage_first(spark, scratch):
     g3 = [r.acct_id for r in acc.collect() if r.acct_number == "G3"]
     assert all(master[i] == before[i] for i in g3)  # the held family is left wholly unchanged
     assert master[102] == "CLOSED"  # G2's active main closes
+
+
+def _legacy(spark):
+    from datetime import datetime
+
+    t = datetime(2020, 1, 1)
+    # made-up legacy accounts, mapping waves and a new-number list
+    ca = spark.createDataFrame(
+        [
+            ("LG1", "MAIN", "Ann", "1 Rd", t, None, "Open"),
+            ("LG1", "SUB", "Ann", "1 Rd", t, None, "Open"),
+            ("lg2 ", "Main", "Bo", "2 Rd", t, t, "Closed"),
+            ("LG3", "MAIN", "Cy", "3 Rd", t, None, "OPEN"),
+        ],
+        "account_number string, account_type string, customer_name string, address string, open_date timestamp_ntz, close_date timestamp_ntz, status string",
+    )
+    am = spark.createDataFrame(
+        [("LG1", "NW1", t, "m.csv"), ("LG2", "NW2", t, "m.csv"), ("LG9", "NW9", t, "m.csv"), ("LG3", None, t, "m.csv")],
+        "legacy_acct string, new_acct string, mapped_at timestamp_ntz, source_file string",
+    )
+    nl = spark.createDataFrame([("NW5", t, "n.csv"), (" ", t, "n.csv")], "new_acct string, loaded_at timestamp_ntz, source_file string")
+    return ca, am, nl
+
+
+def test_migration_preview_and_commit(spark, scratch):
+    from closeflow.plans.publish import publish_migration
+
+    ca, am, nl = _legacy(spark)
+    preview = publish_migration(spark, ca, am, nl, scratch, RunContext(run_id="mig-1"))
+    assert "audit" in preview and os.listdir(scratch) == []
+    paths = publish_migration(spark, ca, am, nl, scratch, RunContext(run_id="mig-1"), commit=True)
+    table = spark.read.parquet(paths["customer_accounts"]).collect()
+    assert len(table) == ca.count() + preview["inserts"].count()
+    lg1 = [r for r in table if r.account_number == "LG1"]
+    assert all(r.status == "CLOSED" for r in lg1)
+    assert sorted(r.account_number for r in table if r.account_number.startswith("NW")) == ["NW1", "NW1"]
+    assert [r.status for r in table if r.account_number == "LG3"] == ["OPEN"]  # no usable mapping: untouched
+
+
+def test_close_and_open_writes_together(spark, scratch):
+    from closeflow.plans.publish import publish_close_and_open
+
+    ca, am, nl = _legacy(spark)
+    paths = publish_close_and_open(spark, ca, am, nl, scratch, RunContext(run_id="co-1"))
+    table = {r.account_number: r for r in spark.read.parquet(paths["customer_accounts"]).collect()}
+    assert table["LG3"].status == "CLOSED"  # a null new number still marks its legacy number
+    assert table["NW1"].status == "OPEN" and table["NW2"].status == "OPEN" and table["NW5"].status == "OPEN"
+    assert "NW9" not in table  # its legacy number is unknown
+    assert spark.read.parquet(paths["audit"]).count() == 7
+
+
+def test_link_update_gate(spark, scratch):
+    from datetime import datetime
+
+    from closeflow.plans.publish import publish_link_update
+
+    t = datetime(2024, 1, 1)
+    acc = accounts(spark)
+    ok_links = spark.createDataFrame([("G1", "OLD", t), ("CU1", "X", t)], "customer_number string, acct string, updated_at timestamp_ntz")
+    applied, changes = publish_link_update(spark, ok_links, acc, scratch, RunContext(run_id="lu-0"))
+    assert applied is False and changes.count() == 1 and os.listdir(scratch) == []
+    applied, _ = publish_link_update(spark, ok_links, acc, scratch, RunContext(run_id="lu-1"), preview=False)
+    assert applied
+    bad_links = spark.createDataFrame([("G1", "OLD", t), ("G1", "G1", t)], "customer_number string, acct string, updated_at timestamp_ntz")
+    applied, _ = publish_link_update(spark, bad_links, acc, scratch, RunContext(run_id="lu-2"), preview=False)
+    assert not applied  # the repeated customer number inflates the expected count
