@@ -244,16 +244,14 @@ def cascade_results(accounts: DataFrame, requests: DataFrame, hold_list: DataFra
     """Per requested number: staged action, hold outcome, and expected against actual counts."""
     plan = C.classify_cascade(accounts, requests)
     if hold_list is None:
-        fired = plan.select("acct_number").limit(0).select(
-            "acct_number", F.lit(None).cast("string").alias("fail_point"), F.lit(None).cast("int").alias("error_num")
-        )
+        j = plan.withColumns({"fail_point": F.lit(None).cast("string"), "error_num": F.lit(None).cast("int")})
     else:
         fired = (
             C.isolate_against_plan(plan, hold_list)
             .where(F.col("fail_point").isNotNull())
             .select("acct_number", "fail_point", "error_num")
         )
-    j = plan.join(fired, "acct_number", "left")
+        j = plan.join(fired, "acct_number", "left")
     code = F.col("action_code")
     closing = code.isin("CLOSE_SUB_THEN_MAIN", "CLOSE_MAIN_ONLY")
     held = F.col("fail_point").isNotNull()

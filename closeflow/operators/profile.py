@@ -147,18 +147,18 @@ def request_coverage(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     r = requested_numbers(requests).withColumn("_requested", F.lit(True))
     j = s.join(r, FAM, "full_outer")
 
-    def z(c: str):
-        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    def z(c: str, name: str | None = None):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(name or c)
 
     return j.select(
         F.col(FAM).alias("acct_number"),
         F.coalesce("_requested", F.lit(False)).alias("exists_in_stage"),
         F.coalesce("_in_master", F.lit(False)).alias("exists_in_tmp"),
-        z("main_rows").alias("main_exists"),
-        z("sub_rows").alias("sub_exists"),
-        z("total_rows").alias("total_per_acct"),
-        z("active_rows").alias("total_active"),
-        z("closed_rows").alias("total_closed"),
+        z("main_rows", "main_exists"),
+        z("sub_rows", "sub_exists"),
+        z("total_rows", "total_per_acct"),
+        z("active_rows", "total_active"),
+        z("closed_rows", "total_closed"),
         z("main_active"),
         z("sub_active"),
     )

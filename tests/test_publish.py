@@ -157,3 +157,25 @@ def test_link_update_gate(spark, scratch):
     bad_links = spark.createDataFrame([("G1", "OLD", t), ("G1", "G1", t)], "customer_number string, acct string, updated_at timestamp_ntz")
     applied, _ = publish_link_update(spark, bad_links, acc, scratch, RunContext(run_id="lu-2"), preview=False)
     assert not applied  # the repeated customer number inflates the expected count
+
+
+def test_restarted_run_equals_uninterrupted_run(spark, scratch):
+    from closeflow.plans.store import append_event, restart_run, run_state
+
+    acc, req = accounts(spark), requests(spark)
+    stopped = os.path.join(scratch, "stopped")
+    clean = os.path.join(scratch, "clean")
+    ctx = RunContext(run_id="r-7")
+    run = K.close_sub_first(acc, ctx)
+    # a first attempt that stopped after STARTED, leaving a partial audit behind
+    append_event(spark, stopped, ctx, "STARTED", {"mode": "apply"})
+    run.audit.limit(3).write.parquet(os.path.join(stopped, "runs", "run_id=r-7", "attempt=partial", "audit"))
+    assert run_state(spark, stopped, "r-7")[0] == "STARTED"
+    restart_run(spark, stopped, ctx)
+    restarted = apply_close_run(spark, acc, run, stopped, ctx, preview=False)
+    once = apply_close_run(spark, acc, run, clean, ctx, preview=False)
+    a = sorted(map(tuple, spark.read.parquet(restarted["accounts"]).collect()), key=str)
+    b = sorted(map(tuple, spark.read.parquet(once["accounts"]).collect()), key=str)
+    assert a == b
+    assert run_state(spark, stopped, "r-7")[0] == "SUCCESS"
+    assert "attempt=partial" not in restarted["audit"]
