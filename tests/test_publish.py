@@ -179,3 +179,17 @@ def test_restarted_run_equals_uninterrupted_run(spark, scratch):
     assert a == b
     assert run_state(spark, stopped, "r-7")[0] == "SUCCESS"
     assert "attempt=partial" not in restarted["audit"]
+
+
+def test_strict_groups_apply_stamps_closed_rows(spark, scratch):
+    acc, req = accounts(spark), requests(spark, ["G1", "G2", "G3"])
+    ctx = RunContext(run_id="sg-1", user="closer")
+    run = K.close_strict_groups(acc, req, ctx)
+    paths = apply_close_run(spark, acc, run, scratch, ctx, preview=False)
+    master = {r.acct_id: r for r in spark.read.parquet(paths["accounts"]).collect()}
+    closed = {r.acct_id for r in run.audit.where(F.col("action_taken") == "Closed").collect()}
+    assert closed == {101, 102}  # G3 has an open sub under an active main: group error
+    for i in closed:
+        assert master[i].status == "CLOSED" and master[i].modify_user == "closer"
+        assert str(master[i].modify_dt) == "2024-01-31 12:00:00"
+    assert master[104].modify_user is None
