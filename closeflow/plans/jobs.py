@@ -2,8 +2,9 @@
 
 These functions read the Parquet tables they need and return the report DataFrame of
 one job with its default parameters. Closing jobs return the rows they report for an
-applied run (preview off) without writing anything; writing is done by
-:mod:`closeflow.plans.publish`.
+applied run (preview off) without writing anything; applying a run is done by
+:mod:`closeflow.plans.publish`. The few jobs whose report is about written data
+(`publish_close_run`, `export_audit_csv`) write under the session's shared folder.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ Readers only follow SUCCESS entries.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from datetime import datetime, timezone
@@ -47,26 +48,33 @@ def ledger_path(base: str) -> str:
     return f"{base.rstrip('/')}/ledger"
 
 
+def _run_folder(base: str, run_id: str) -> str:
+    """Ledger folder of one run; the name is a digest, so any run id is a safe path."""
+    return f"{ledger_path(base)}/run-{hashlib.md5(run_id.encode('utf-8')).hexdigest()}"
+
+
 def append_event(
     spark: SparkSession, base: str, ctx: RunContext, event: str, comments: dict | str | None = None
 ) -> None:
     """Append one event row to the ledger.
 
-    Every event is its own small folder, so concurrent runs never share a write job's
-    temporary files; the ledger is append-only and is read as the union of all events.
+    Every event is its own small folder under its run's folder, so concurrent runs never
+    share a write job's temporary files and the state of one run is read from its own
+    folder only. The ledger is append-only and is read as the union of all events.
     """
     text = json.dumps(comments, sort_keys=True) if isinstance(comments, dict) else comments
     # events are stamped with the wall clock, so a retry of a failed run orders after it
     ts = datetime.now(timezone.utc).replace(tzinfo=None)
     row = [(ctx.run_id, event, ts, ctx.user, text)]
-    path = f"{ledger_path(base)}/event-{uuid.uuid4().hex}"
+    path = f"{_run_folder(base, ctx.run_id)}/event-{uuid.uuid4().hex}"
     spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
 
 
-def read_ledger(spark: SparkSession, base: str) -> DataFrame:
-    """All ledger events; empty when nothing was ever recorded."""
+def read_ledger(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
+    """Ledger events of all runs, or of one run; empty when nothing was recorded."""
+    folder = f"{ledger_path(base)}/run-*" if run_id is None else _run_folder(base, run_id)
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{ledger_path(base)}/event-*")
+        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{folder}/event-*")
     except Exception as e:  # the folder does not exist before the first event
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
             return spark.createDataFrame([], LEDGER_SCHEMA)
@@ -75,7 +83,8 @@ def read_ledger(spark: SparkSession, base: str) -> DataFrame:
 
 def run_state(spark: SparkSession, base: str, run_id: str) -> tuple[str | None, dict]:
     """Current ledger state of one run and the comments of that state (one row to the driver)."""
-    rows = run_ledger(read_ledger(spark, base)).where(F.col("run_id") == run_id).select("status", "comments").collect()
+    events = read_ledger(spark, base, run_id).where(F.col("run_id") == run_id)
+    rows = run_ledger(events).select("status", "comments").collect()
     if not rows:
         return None, {}
     status, comments = rows[0]["status"], rows[0]["comments"]
