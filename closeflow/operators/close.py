@@ -58,8 +58,16 @@ def _one_row_gate(flag_rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- matrix
 
 
-def close_matrix(accounts: DataFrame, requests: DataFrame, ctx: RunContext = RunContext()) -> CloseRun:
-    """Close each ELIGIBLE_CLOSE family of the nine-scenario matrix atomically; audit every row."""
+def close_matrix(
+    accounts: DataFrame, requests: DataFrame, ctx: RunContext = RunContext(), active_only: bool = False
+) -> CloseRun:
+    """Close each ELIGIBLE_CLOSE family of the nine-scenario matrix atomically; audit every row.
+
+    With `active_only`, families are classified on their active rows only
+    (:func:`close_active_only`).
+    """
+    if active_only:
+        return close_active_only(accounts, requests, ctx)
     master = prepare_master(accounts)
     facts = requested_stats(family_stats(master), requests)
     labels = facts.select(FAM, "total_rows", *C.matrix_labels())

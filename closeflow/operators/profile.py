@@ -65,9 +65,18 @@ def normalize_accounts(accounts: DataFrame, customer_accounts: DataFrame) -> Dat
     return master.unionByName(legacy)
 
 
-def scope_accounts(accounts: DataFrame, requests: DataFrame) -> DataFrame:
-    """Master rows whose family was requested, each once, all ten columns raw."""
+def scope_accounts(
+    accounts: DataFrame, requests: DataFrame, only: str | None = None, also: str | None = None
+) -> DataFrame:
+    """Master rows whose family was requested, each once, all ten columns raw.
+
+    `only` (and optionally `also`) narrow the scope to those requested numbers; they never
+    add a number that was not requested.
+    """
     master = prepare_master(accounts)
+    if only is not None:
+        wanted = [v.rstrip(" ").upper() for v in (only, also) if v is not None]
+        requests = requests.where(norm("acct_number").isin(wanted))
     scoped = requested_stats(family_stats(master), requests).select(FAM, "total_rows")
     return attach(master, scoped).select(*MASTER_COLUMNS)
 
@@ -191,9 +200,9 @@ def orphan_subs(accounts: DataFrame) -> DataFrame:
     )
 
 
-def find_duplicates(accounts: DataFrame) -> DataFrame:
+def find_duplicates(accounts: DataFrame, rule: str | None = None) -> DataFrame:
     """Rows breaking a duplicate rule: 'typed' (number and type), 'family' (number) or 'active'
-    (more than one active main or active sub in the family)."""
+    (more than one active main or active sub in the family). `rule` keeps one rule only."""
     master = prepare_master(accounts).where(F.col(FAM).isNotNull())
     stats = family_stats(master).select(FAM, "total_rows", "main_active", "sub_active")
     typed = typed_stats(master)
@@ -208,13 +217,14 @@ def find_duplicates(accounts: DataFrame) -> DataFrame:
     exploded = rows.select(
         "acct_id", F.col(FAM).alias("acct_number"), "acct_type", F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("f")
     )
-    return exploded.select(
+    out = exploded.select(
         F.col("f.rule").alias("rule"),
         "acct_id",
         "acct_number",
         "acct_type",
         F.col("f.group_rows").cast("bigint").alias("group_rows"),
     )
+    return out if rule is None else out.where(F.col("rule") == rule)
 
 
 def family_shape_census(accounts: DataFrame, requests: DataFrame) -> DataFrame:

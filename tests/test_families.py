@@ -144,3 +144,14 @@ def test_policy_comparison_equals_runs(spark):
         fast = sorted(map(tuple, R.policy_comparison(acc, req).collect()))
         runs = sorted(map(tuple, R.policy_comparison_from_runs(acc, req).collect()))
         assert fast == runs
+
+
+def test_scope_narrowing_and_rule_filter(spark):
+    acc, req = accounts(spark), requests(spark)
+    scoped = {r.acct_number for r in PR.scope_accounts(acc, req, only="g3", also="E5").collect()}
+    assert scoped == {"G3"}  # E5 is not requested, so 'also' adds nothing
+    typed = PR.find_duplicates(acc, rule="typed").collect()
+    assert {r.rule for r in typed} == {"typed"}
+    assert {r.acct_number for r in typed} == {"G3", "E1", "E2", "E3"}
+    active_only = K.close_matrix(acc, req, RunContext(), active_only=True).audit
+    assert "status_details" not in active_only.columns
