@@ -82,3 +82,101 @@ def test_set_based_gate_matches_rules(spark, rows, requested):
     flagged = {r.acct_id for r in run.audit.collect() if r.change_flag}
     assert flagged == (set() if blocked else due)
     assert {r.acct_id for r in run.changes.collect()} == flagged
+
+
+LEGACY = ["L1", "l1 ", "L2", "L3", "L4", "N1", "N2"]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(LEGACY), st.sampled_from(LEGACY + [None, ""])), min_size=1, max_size=10))
+def test_chains_match_walk(spark, edges):
+    from closeflow.operators.migrate import resolve_map_chains
+
+    t = datetime(2024, 1, 1)
+    m = spark.createDataFrame(
+        [(a, b, t, "w.csv") for a, b in edges], "legacy_acct string, new_acct string, mapped_at timestamp_ntz, source_file string"
+    )
+    targets = {}
+    for a, b in edges:
+        targets.setdefault(_norm(a), set())
+        if b is not None and _norm(b) != "":
+            targets[_norm(a)].add(_norm(b))
+    expected = {}
+    for start in targets:
+        cur, hops, seen = start, 0, {start}
+        while True:
+            out = targets.get(cur, set())
+            if len(out) == 0:
+                outcome = "RESOLVED"
+                break
+            if len(out) >= 2:
+                outcome = "AMBIGUOUS"
+                break
+            (nxt,) = out
+            if nxt in seen:
+                outcome = "CYCLE"
+                break
+            cur, hops = nxt, hops + 1
+            seen.add(nxt)
+        expected[start] = (cur, hops, outcome)
+    got = {r.legacy_acct: (r.final_acct, r.hops, r.outcome) for r in resolve_map_chains(m).collect()}
+    assert got == expected
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows_strategy, requests_strategy)
+def test_row_status_matches_rules(spark, rows, requested):
+    acc, req = _frames(spark, rows, requested)
+    _, fams = _families(rows, requested)
+    expected = set()
+    for members in fams.values():
+        has_main = any(ty == 1 for _, ty, _ in members)
+        open_sub = any(ty == 2 and s == "ACTIVE" for _, ty, s in members)
+        closed_main = any(ty == 1 and s == "CLOSED" for _, ty, s in members)
+        for i, ty, s in members:
+            if ty == 2 and not has_main:
+                status = "ORPHAN_SUB_NO_MAIN"
+            elif ty == 2 and s == "ACTIVE" and closed_main:
+                status = "SUB_ACTIVE_MAIN_CLOSED"
+            elif ty == 1 and open_sub:
+                status = "MAIN_CANNOT_CLOSE_SUB_OPEN"
+            elif s == "ACTIVE":
+                status = "CAN_CLOSE"
+            elif s == "CLOSED":
+                status = "ALREADY_CLOSED"
+            else:
+                status = "ERROR_UNKNOWN"
+            expected.add((i, has_main, open_sub, status))
+    got = {(r.acct_id, r.has_main, r.has_open_sub, r.close_status) for r in C.classify_row_status(acc, req).collect()}
+    assert got == expected
+
+
+EVENTS = ["STARTED", "SUCCESS", "FAILED"]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["r1", "r2", "r3"]), st.sampled_from(EVENTS), st.integers(0, 3), st.sampled_from(["a", "b", None])), min_size=1, max_size=12))
+def test_ledger_matches_rules(spark, events):
+    from closeflow.operators.audit import run_ledger
+
+    base = datetime(2024, 1, 1)
+    rows = [(r, e, base.replace(second=s), "ops", c) for r, e, s, c in events]
+    df = spark.createDataFrame(rows, "run_id string, event string, event_ts timestamp_ntz, run_by string, comments string")
+    rank = {"STARTED": 0, "FAILED": 1, "SUCCESS": 2}
+    expected = {}
+    for run in {r for r, *_ in rows}:
+        evs = set(x for x in rows if x[0] == run)
+        best_ts, best_rank = max((ts, rank[e]) for _, e, ts, _, _ in evs)
+        chosen = [x for x in evs if x[2] == best_ts and rank[x[1]] == best_rank]
+        status = chosen[0][1]
+        comments = sorted(c for *_, c in chosen if c is not None)
+        starts = {ts for _, e, ts, _, _ in evs if e == "STARTED"}
+        expected[run] = (
+            status,
+            min(starts) if starts else None,
+            best_ts if status in ("SUCCESS", "FAILED") else None,
+            comments[0] if comments else None,
+            len(starts) > 1,
+        )
+    got = {r.run_id: (r.status, r.started_at, r.completed_dt, r.comments, r.restarted) for r in run_ledger(df).collect()}
+    assert got == expected
