@@ -180,3 +180,134 @@ def test_ledger_matches_rules(spark, events):
         )
     got = {r.run_id: (r.status, r.started_at, r.completed_dt, r.comments, r.restarted) for r in run_ledger(df).collect()}
     assert got == expected
+
+
+LINK_NUMBERS = ["AC1", "ac1 ", "AC2", "CU1", "cu1", None]
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows_strategy, st.lists(st.tuples(st.sampled_from(["AC1", "ac1 ", "AC2", "CU1"]), st.sampled_from(LINK_NUMBERS)), min_size=0, max_size=8))
+def test_guarded_update_matches_pairs(spark, rows, links):
+    from closeflow.operators.update import update_counts
+
+    acc, _ = _frames(spark, rows, [])
+    t = datetime(2024, 1, 1)
+    ldf = spark.createDataFrame([(c, a, t) for c, a in links], "customer_number string, acct string, updated_at timestamp_ntz")
+    source = {_norm(n) for n, _, _ in rows if n is not None}
+
+    def differs(a, b):
+        if (a is None) != (b is None):
+            return True
+        return a is not None and _norm(a) != _norm(b)
+
+    staged = [(_norm(c), _norm(c) if _norm(c) in source else a) for c, a in links]
+    expected = sum(1 for c, a in links for k, s in staged if k == _norm(c) and differs(a, s))
+    actual = sum(1 for (c, a), (_, s) in zip(links, staged) if differs(a, s))
+    got = update_counts(ldf, acc).first()
+    assert (got.expected_count, got.actual_count, got.applied) == (expected, actual, expected == actual)
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows_strategy, requests_strategy, st.lists(st.tuples(st.sampled_from(NUMBERS + ["AC9"]), st.sampled_from(["SUB", "MAIN", "main ", "BOTH", None])), max_size=4))
+def test_cascade_with_holds_matches_rules(spark, rows, requested, holds):
+    acc, req = _frames(spark, rows, requested)
+    wanted, fams = _families(rows, requested)
+    t = datetime(2024, 1, 1)
+    hdf = spark.createDataFrame([(n, f, None, t, "ops") for n, f in holds], "acct_number string, fail_on string, reason string, added_at timestamp_ntz, added_by string")
+    held = {}
+    for n, f in holds:
+        if n is not None and _norm(f) in ("SUB", "MAIN"):
+            held.setdefault(_norm(n), set()).add(_norm(f))
+    expected = {}
+    for n in wanted:
+        members = fams.get(n, [])
+        am = sum(1 for _, ty, s in members if ty == 1 and s == "ACTIVE")
+        as_ = sum(1 for _, ty, s in members if ty == 2 and s == "ACTIVE")
+        act = sum(1 for _, _, s in members if s == "ACTIVE")
+        code = (
+            "NOT_FOUND" if not members else "ALREADY_CLOSED" if act == 0 else
+            "CLOSE_SUB_THEN_MAIN" if as_ > 0 else "CLOSE_MAIN_ONLY" if am > 0 else "UNKNOWN"
+        )
+        h = held.get(n, set())
+        sub_fires = "SUB" in h and code == "CLOSE_SUB_THEN_MAIN"
+        main_fires = "MAIN" in h and code in ("CLOSE_SUB_THEN_MAIN", "CLOSE_MAIN_ONLY")
+        closing = code in ("CLOSE_SUB_THEN_MAIN", "CLOSE_MAIN_ONLY")
+        result = "FAIL" if (sub_fires or main_fires) else "SUCCESS" if closing else code
+        closed_after = 0
+        if result == "SUCCESS":
+            closed_after = sum(1 for _, ty, s in members if s == "CLOSED" or (s == "ACTIVE" and ty in (1, 2)))
+        expected[n] = (code, result, "SUB" if sub_fires else "MAIN" if main_fires else None, closed_after)
+    got = {
+        r.acct_number: (r.action_code, r.result, r.fail_point, r.actual_total_cnt)
+        for r in K.close_cascade(acc, req, hdf, RunContext()).audit.collect()
+    }
+    assert got == expected
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows_strategy, st.lists(st.tuples(st.sampled_from(NUMBERS + ["AC9"]), st.sampled_from([1, 2, 9, None])), max_size=6), st.booleans())
+def test_quarantine_matches_rules(spark, rows, typed, block):
+    acc, _ = _frames(spark, rows, [])
+    t = datetime(2020, 1, 1)
+    req = spark.createDataFrame([("f.csv", i + 2, n, ty, None, t, t, None) for i, (n, ty) in enumerate(typed)], REQUESTS_SCHEMA)
+    pairs = {(_norm(n), ty) for n, ty in typed if n is not None and ty is not None}
+    groups = {}
+    for i, (n, ty, s) in enumerate(rows):
+        if n is not None and ty is not None:
+            groups.setdefault((_norm(n), ty), []).append((i + 1, _norm(s)))
+    staged = {}
+    for (fam, ty), members in groups.items():
+        for i, s in members:
+            if len(members) > 1:
+                staged[i] = (fam, ty, s, "DUPLICATE")
+            elif (fam, ty) in pairs:
+                code = "CLOSE_SUB" if ty == 2 and s == "ACTIVE" else "CLOSE_MAIN" if ty == 1 and s == "ACTIVE" else "NO_ACTION"
+                staged[i] = (fam, ty, s, code)
+    blocked = {fam for fam, ty, s, code in staged.values() if block and code == "DUPLICATE" and ty == 2 and s == "ACTIVE"}
+    expected = {}
+    for i, (fam, ty, s, code) in staged.items():
+        if code in ("CLOSE_SUB", "CLOSE_MAIN"):
+            result = "FAIL" if fam in blocked else "SUCCESS"
+        else:
+            result = "DUPLICATE" if code == "DUPLICATE" else "SKIPPED"
+        expected[i] = (code, result)
+    run = K.close_quarantine(acc, req, RunContext(), dup_subs_block_main=block)
+    got = {r.acct_id: (r.action_code, r.result) for r in run.audit.collect()}
+    assert got == expected
+    assert {r.acct_id for r in run.changes.collect()} == {i for i, (_, res) in expected.items() if res == "SUCCESS"}
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows_strategy, requests_strategy, st.booleans())
+def test_strict_groups_match_rules(spark, rows, requested, override):
+    acc, req = _frames(spark, rows, requested)
+    wanted, fams = _families(rows, requested)
+    expected = []
+    for n in wanted:
+        members = fams.get(n, [])
+        if not members:
+            expected.append((n, None, "Skipped - no rows for this account number"))
+            continue
+        mains = sorted((i, s) for i, ty, s in members if ty == 1)
+        main_status = mains[0][1] if mains else None
+        open_subs = sum(1 for _, ty, s in members if ty == 2 and s == "ACTIVE")
+        subs = sum(1 for _, ty, _ in members if ty == 2)
+        error = None
+        if not override:
+            if main_status == "CLOSED" and open_subs > 0:
+                error = "Main closed but sub accounts still open"
+            elif main_status == "ACTIVE" and open_subs > 0:
+                error = "Cannot close main until all sub accounts are closed"
+            elif not mains and open_subs > 0:
+                error = "Open sub accounts exist but no main account found"
+            elif not mains and subs > 0:
+                error = "Sub accounts exist but no main account found"
+        if error:
+            expected += [(n, i, error) for i, _, _ in members]
+            continue
+        closed = [(n, i, "Closed") for i, ty, s in members if ty in (1, 2) and s == "ACTIVE"]
+        expected += closed
+        if not any(ty == 1 and s == "ACTIVE" for _, ty, s in members) and any(ty == 1 and s == "CLOSED" for _, ty, s in members):
+            expected.append((n, None, "No action - already closed"))
+    got = [(r.acct_number, r.acct_id, r.action_taken) for r in K.close_strict_groups(acc, req, RunContext(), override=override).audit.collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
