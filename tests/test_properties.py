@@ -311,3 +311,60 @@ def test_strict_groups_match_rules(spark, rows, requested, override):
             expected.append((n, None, "No action - already closed"))
     got = [(r.acct_number, r.acct_id, r.action_taken) for r in K.close_strict_groups(acc, req, RunContext(), override=override).audit.collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows_strategy, requests_strategy, st.booleans())
+def test_dup_guard_matches_rules(spark, rows, requested, override):
+    acc, req = _frames(spark, rows, requested)
+    _, fams = _families(rows, requested)
+    due, blocked = set(), False
+    for members in fams.values():
+        am = sum(1 for _, ty, s in members if ty == 1 and s == "ACTIVE")
+        as_ = sum(1 for _, ty, s in members if ty == 2 and s == "ACTIVE")
+        eligible = am > 0 and (override or not (am > 1 or as_ > 1))
+        if eligible:
+            for i, ty, s in members:
+                if s == "ACTIVE" and ty in (1, 2):
+                    due.add(i)
+                elif s == "ACTIVE":
+                    blocked = True
+    run = K.close_dup_guard(acc, req, RunContext(), override=override)
+    assert {r.acct_id for r in run.audit.collect() if r.change_flag} == (set() if blocked else due)
+
+
+ACCTS = ["LG1", "lg1 ", "LG2", "NW1", "NW2", "nw3", ""]
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(ACCTS), st.booleans()), max_size=6),
+    st.lists(st.tuples(st.sampled_from(ACCTS), st.sampled_from(ACCTS + [None])), min_size=1, max_size=6),
+    st.lists(st.sampled_from(ACCTS), max_size=3),
+)
+def test_mapping_classes_match_rules(spark, legacy, mapping, listed):
+    from closeflow.operators.migrate import classify_mappings
+
+    t = datetime(2024, 1, 1)
+    ca = spark.createDataFrame(
+        [(n, "MAIN", "X", None, t, None if open_ else t, None) for n, open_ in legacy],
+        "account_number string, account_type string, customer_name string, address string, open_date timestamp_ntz, close_date timestamp_ntz, status string",
+    )
+    am = spark.createDataFrame([(a, b, t, "m") for a, b in mapping], "legacy_acct string, new_acct string, mapped_at timestamp_ntz, source_file string")
+    nl = spark.createDataFrame([(n, t, "n") for n in listed], "new_acct string, loaded_at timestamp_ntz, source_file string")
+    known = {_norm(n) for n, _ in legacy}
+    lst = {_norm(n) for n in listed if _norm(n) != ""}
+    pairs = {(_norm(a), _norm(b)) for a, b in mapping if b is not None and _norm(b) != ""}
+    direct = {}
+    for lg, nw in pairs:
+        direct[(lg, nw)] = (
+            "LEGACY_NOT_FOUND" if lg not in known else "ALREADY_IN_CSV" if nw in lst else "ALREADY_IN_SYSTEM" if nw in known else None
+        )
+    expected = {}
+    for (lg, nw), d in direct.items():
+        if d is None:
+            sibling = {v for (l2, _), v in direct.items() if l2 == lg}
+            d = "ALREADY_IN_CSV" if "ALREADY_IN_CSV" in sibling else "ALREADY_IN_SYSTEM" if "ALREADY_IN_SYSTEM" in sibling else "NEEDS_CREATION"
+        expected[(lg, nw)] = d
+    got = {(r.legacy_acct, r.new_acct): r.mapping_class for r in classify_mappings(ca, am, nl).collect()}
+    assert got == expected
