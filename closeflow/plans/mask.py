@@ -30,7 +30,8 @@ def mask_csv(spark: SparkSession, src: str, dst: str, seed: int, fields: int = 4
         .csv(src)
     )
     masked, rest = df.columns[:fields], df.columns[fields:]
-    key = F.xxhash64(F.input_file_name(), *[F.col(f"`{c}`") for c in rest]) if rest else F.xxhash64(F.input_file_name())
+    source = F.col("_metadata.file_path")
+    key = F.xxhash64(source, *[F.col(f"`{c}`") for c in rest])
     out = df.select(*[digits_like(F.col(f"`{c}`"), key, seed, c).alias(c) for c in masked])
     write_quoted_csv(out, dst)
     return masked
