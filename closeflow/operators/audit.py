@@ -55,11 +55,13 @@ def change_audit(before: DataFrame, after: DataFrame, labels: DataFrame, ctx: Ru
 def input_guards(accounts: DataFrame, requests: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
     """Sentinel audit rows when a set-based close has nothing to work on.
 
-    The four cases are decided by one-row counts that are cross-joined (broadcast) onto
-    the candidate rows, so the decision never leaves the cluster.
+    The cases are decided by one row of counts (requests, master rows, requested families,
+    eligible families), read on the driver before any account row is touched: in the usual
+    case, where some family is eligible, the guard returns an empty result without joining
+    the master at all. Only when no family is eligible are the in-scope rows attached.
     """
     req = requested_numbers(requests)
-    rows, facts = C.set_based_rows(accounts, requests)
+    _, facts = C.set_based_rows(accounts, requests)
     counts = (
         req.agg(F.count(F.lit(1)).alias("_n_req"))
         .crossJoin(accounts.agg(F.count(F.lit(1)).alias("_n_master")))
@@ -87,10 +89,11 @@ def input_guards(accounts: DataFrame, requests: DataFrame, ctx: RunContext = Run
         ts.alias("change_ts"),
         F.lit(False).alias("change_flag"),
     )
-    none_eligible = rows.crossJoin(F.broadcast(counts)).where(
-        (F.col("_n_req") > 0) & (F.col("_n_master") > 0) & (F.col("_n_fam") > 0) & (F.col("_n_elig") == 0)
-    )
-    skipped = none_eligible.select(
+    n = counts.first()  # one row of four counts
+    if n["_n_req"] == 0 or n["_n_master"] == 0 or n["_n_fam"] == 0 or n["_n_elig"] > 0:
+        return sentinel
+    rows, _ = C.set_based_rows(accounts, requests)
+    skipped = rows.select(
         "acct_id",
         F.col(FAM).alias("acct_number"),
         F.lit("SKIP").alias("action_type"),

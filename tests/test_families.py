@@ -155,3 +155,15 @@ def test_scope_narrowing_and_rule_filter(spark):
     assert {r.acct_number for r in typed} == {"G3", "E1", "E2", "E3"}
     active_only = K.close_matrix(acc, req, RunContext(), active_only=True).audit
     assert "status_details" not in active_only.columns
+
+
+def test_input_guards_cases(spark):
+    from closeflow.operators.audit import input_guards
+
+    acc = accounts(spark)
+    assert [r.eligibility_reason for r in input_guards(acc, requests(spark, [None])).collect()] == ["Stage empty"]
+    assert [r.eligibility_reason for r in input_guards(acc.limit(0), requests(spark, ["G1"])).collect()] == ["TABLE_B_EMPTY"]
+    assert [r.eligibility_reason for r in input_guards(acc, requests(spark, ["ZZ"])).collect()] == ["No match"]
+    skipped = input_guards(acc, requests(spark, ["G4", "G6"])).collect()
+    assert {r.acct_number for r in skipped} == {"G4", "G6"} and {r.fail_reason for r in skipped} == {"Not eligible"}
+    assert input_guards(acc, requests(spark, ["G1", "G4"])).count() == 0
