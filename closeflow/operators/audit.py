@@ -232,6 +232,27 @@ def master_after_runs(accounts: DataFrame, change_log: DataFrame, events: DataFr
     )
 
 
+def account_history(change_log: DataFrame, events: DataFrame) -> DataFrame:
+    """Per account, the changes of successful runs in order (by change time, log time, run
+    id), each once, with before and after status and close date. The ordering window is
+    per account, whose history is small whatever the table size."""
+    from pyspark.sql import Window
+
+    counted = (
+        change_log.where(F.col("change_flag"))
+        .join(successful_runs(events), "run_id", "left_semi")
+        .select("acct_id", "run_id", "change_ts", "logged_at", "prev_status", "new_status", "prev_closed_dt", "new_closed_dt")
+        .distinct()
+    )
+    order = Window.partitionBy("acct_id").orderBy(
+        "change_ts", "logged_at", "run_id", F.col("new_status").asc_nulls_first(), F.col("new_closed_dt").asc_nulls_first(),
+        F.col("prev_status").asc_nulls_first(), F.col("prev_closed_dt").asc_nulls_first(),
+    )
+    return counted.withColumn("seq", F.row_number().over(order).cast("int")).select(
+        "acct_id", "seq", "run_id", "change_ts", "prev_status", "new_status", "prev_closed_dt", "new_closed_dt"
+    )
+
+
 def run_audit_summary(events: DataFrame, change_log: DataFrame) -> DataFrame:
     """Per run: its ledger state beside the audit it left (distinct rows, changed rows,
     accounts, rows logged more than a day after the change). Runs that failed or never

@@ -298,6 +298,11 @@ def recent_audit(spark: SparkSession, root: str) -> DataFrame:
     return A.recent_audit(j, as_of=F.col("_as_of"))
 
 
+def account_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, the changes of successful runs in order."""
+    return A.account_history(_t(spark, root, "change_log"), _t(spark, root, "run_events"))
+
+
 def run_audit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per run: ledger state beside the audit rows it left."""
     return A.run_audit_summary(_t(spark, root, "run_events"), _t(spark, root, "change_log"))
