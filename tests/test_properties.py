@@ -368,3 +368,30 @@ def test_mapping_classes_match_rules(spark, legacy, mapping, listed):
         expected[(lg, nw)] = d
     got = {(r.legacy_acct, r.new_acct): r.mapping_class for r in classify_mappings(ca, am, nl).collect()}
     assert got == expected
+
+
+def test_account_history_keeps_successful_runs_in_order(spark):
+    from closeflow.operators.audit import account_history
+
+    t = datetime(2024, 1, 1)
+    # made-up ledger: r1 succeeded, r2 failed, r3 succeeded later
+    events = spark.createDataFrame(
+        [("r1", "STARTED", t, "ops", None), ("r1", "SUCCESS", t.replace(minute=5), "ops", None),
+         ("r2", "STARTED", t, "ops", None), ("r2", "FAILED", t.replace(minute=6), "ops", None),
+         ("r3", "STARTED", t.replace(hour=2), "ops", None), ("r3", "SUCCESS", t.replace(hour=3), "ops", None)],
+        "run_id string, event string, event_ts timestamp_ntz, run_by string, comments string",
+    )
+    log_schema = "run_id string, acct_id long, acct_number string, acct_type int, action_type string, prev_status string, new_status string, prev_closed_dt timestamp_ntz, new_closed_dt timestamp_ntz, change_flag boolean, change_ts timestamp_ntz, logged_at timestamp_ntz"
+    row = ("r1", 7, "AC7", 1, "CLOSE_MAIN", "ACTIVE", "CLOSED", None, t, True, t.replace(minute=1), t.replace(minute=2))
+    log = spark.createDataFrame(
+        [
+            row,
+            row,  # an exact repeat counts once
+            ("r2", 7, "AC7", 1, "CLOSE_MAIN", "CLOSED", "ACTIVE", t, None, True, t.replace(minute=3), t.replace(minute=4)),
+            ("r3", 7, "AC7", 1, "REOPEN", "CLOSED", "ACTIVE", t, None, True, t.replace(hour=2, minute=30), t.replace(hour=2, minute=31)),
+            ("r3", 8, "AC8", 1, "SKIP", "ACTIVE", "ACTIVE", None, None, False, t.replace(hour=2), t.replace(hour=2)),
+        ],
+        log_schema,
+    )
+    got = [(r.acct_id, r.seq, r.run_id, r.new_status) for r in account_history(log, events).orderBy("acct_id", "seq").collect()]
+    assert got == [(7, 1, "r1", "CLOSED"), (7, 2, "r3", "ACTIVE")]
