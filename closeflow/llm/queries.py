@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeflow.llm import mixing, sharding
+from closeflow.llm import counting, fertility, mixing, packing, pii, sharding, toxicity
+from closeflow.llm.words import tokenizer_path
 from closeflow.sources import read_table
 
 SHARDS = 8
@@ -22,3 +23,37 @@ def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     mixed = mixing.mix(read_table(spark, sf_dir, "documents").select("doc_id", "text", "source"))
     size = F.col("_mix.size")
     return mixed.select("doc_id", size, "_mix.source_size", "_mix.target", (size * F.col("_mix.copies")).alias("taken"), "source", "_mix.copies")
+
+
+def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from labelled documents of which a fifth is held out."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, sf_dir, "labels").where(~toxicity.held_out(F.col("doc_id")))
+    scored = toxicity.score(docs, toxicity.learn(docs, labels))
+    held_out = F.coalesce(toxicity.held_out(F.col("doc_id")), F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("_toxic").alias("score"), (F.col("_toxic") >= 0.5).cast("int").alias("predicted"))
+
+
+def judge_fertility(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Word, line and token measures of every document, and whether it is kept."""
+    return fertility.quality_rules(read_table(spark, sf_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def count_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 4096."""
+    return counting.token_counts(read_table(spark, sf_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens, with a checksum for the ids of each piece."""
+    pieces = packing.pack(read_table(spark, sf_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = pii.find_spans(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    base = ("email", "ip", "card", "phone")
+    counts = [pii.count(F.col("_spans"), kind) for kind in base]
+    proven = F.filter("_spans", lambda s: s["kind"].isin(*base))
+    return found.select("doc_id", *counts, F.sha2(pii.listed(proven), 256).alias("base_sha256"), pii.listed(F.col("_spans")).alias("spans"))
