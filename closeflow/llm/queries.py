@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeflow.llm import counting, fertility, mixing, packing, pii, sharding, toxicity
+from closeflow.llm import counting, dedup, fertility, mixing, packing, pii, sharding, toxicity
 from closeflow.llm.words import tokenizer_path
 from closeflow.sources import read_table
 
@@ -57,3 +57,8 @@ def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = [pii.count(F.col("_spans"), kind) for kind in base]
     proven = F.filter("_spans", lambda s: s["kind"].isin(*base))
     return found.select("doc_id", *counts, F.sha2(pii.listed(proven), 256).alias("base_sha256"), pii.listed(F.col("_spans")).alias("spans"))
+
+
+def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and the document of each group that stays."""
+    return dedup.near_duplicates(read_table(spark, sf_dir, "documents")).select("doc_id", "class_id", "kept")
