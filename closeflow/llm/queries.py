@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeflow.llm import counting, dedup, fertility, mixing, packing, pii, sharding, toxicity
+from closeflow.llm import counting, dedup, fertility, mixing, packing, pii, sharding, toxicity, vectors
 from closeflow.llm.words import tokenizer_path
 from closeflow.sources import read_table
 
@@ -62,3 +62,8 @@ def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and the document of each group that stays."""
     return dedup.near_duplicates(read_table(spark, sf_dir, "documents")).select("doc_id", "class_id", "kept")
+
+
+def group_near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of at least 0.98 within a label."""
+    return vectors.near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
