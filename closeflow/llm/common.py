@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: A word is a run of characters other than space and the ASCII line and tab controls.
@@ -51,3 +52,27 @@ def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], v
         .withColumn(name, F.col(name) + F.col("_start"))
         .drop("_slice", "_value", "_start")
     )
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors share.
+
+    It is the one in spark.checkpoint.dir. Where that is not set, it lies in the warehouse folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+    return context.getCheckpointDir()
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared folder, where a lost executor takes nothing with it."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """The same rows, written to a new Parquet table in the shared folder and read again."""
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from closeflow.llm.common import settled
 from closeflow.llm.components import components
 
 #: Words of a shingle; bands and coordinates of each. At similarity 0.8 one pair in 15,000 shares no band.
@@ -151,22 +152,22 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     their shingles reaches `threshold`. Texts without words, null or empty, are only grouped
     with equal ones. Repeated rows share a group. An empty table gives no rows.
     """
-    signed = docs.select("doc_id", text_key(F.col("text")).alias("key"), _bands(F.coalesce("text", F.lit(""))).alias("bands")).checkpoint()
+    signed = settled(docs.select("doc_id", text_key(F.col("text")).alias("key"), _bands(F.coalesce("text", F.lit(""))).alias("bands")))
     texts = signed.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     members = texts.select("key", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = members.join(shared, "band").checkpoint()
+    members = settled(members.join(shared, "band"))
     company = members.groupBy("key").agg(F.struct(F.sum("n").alias("n"), "key").alias("company"))
     members = members.drop("n").join(company, "key")
     centres = members.groupBy("band").agg(F.max("company")["key"].alias("centre"))
-    members = members.join(centres, "band").select("band", "key", "centre").checkpoint()
+    members = settled(members.join(centres, "band").select("band", "key", "centre"))
     keyed = docs.select(text_key(F.col("text")).alias("key"), "text")
-    shingled = keyed.join(members.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]).select("key", _regions("text").alias("regions")).checkpoint()
+    shingled = settled(keyed.join(members.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]).select("key", _regions("text").alias("regions")))
     stars = members.where(F.col("key") != F.col("centre")).select(F.col("centre").alias("a"), F.col("key").alias("b"))
-    links = _similar(stars, shingled, threshold).checkpoint()
+    links = settled(_similar(stars, shingled, threshold))
 
     roots = components(links)
-    placed = members.join(roots, members["key"] == roots["node"], "left").select("band", "key", F.coalesce("root", "key").alias("root")).checkpoint()
+    placed = settled(members.join(roots, members["key"] == roots["node"], "left").select("band", "key", F.coalesce("root", "key").alias("root")))
     mixed = placed.groupBy("band").agg(F.min("root").alias("root"), F.max("root").alias("other")).where("root != other")
     open_texts = placed.join(mixed.select("band"), "band", "left_semi").select("key", "root").distinct()
     rarest = _rarest(shingled.join(open_texts, "key", "left_semi"), threshold).join(open_texts, "key")

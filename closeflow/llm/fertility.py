@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closeflow.llm.common import settled
 from closeflow.llm.words import WordIds, small_batches
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -102,7 +103,7 @@ def quality_rules(docs: DataFrame, vocabulary: str, width: float = 8.0) -> DataF
     each band has the one side that noise lies on. A null language is a language of its own.
     An empty table gives no rows.
     """
-    measured = measure(docs, vocabulary).checkpoint()
+    measured = settled(measure(docs, vocabulary))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
     quartiles = [F.percentile_approx(c, F.array(*map(F.lit, (0.25, 0.5, 0.75))), 1000).alias(c) for c in MEASURES]

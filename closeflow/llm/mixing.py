@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closeflow.llm.common import slices, unit_draw, word_count
+from closeflow.llm.common import settled, slices, unit_draw, word_count
 
 #: A document above this part of its cell counts as large; a cell has fewer than 1/LARGE of them.
 LARGE = 0.01
@@ -65,7 +65,7 @@ def balance(cells: DataFrame, margins: dict[str, str], tolerance: float = 1e-9,
             off = F.greatest(off, F.abs("_step"))
             cells = cells.withColumn("_off", off).withColumn("_tilt", F.col("_tilt") + F.least("_step", F.lit(2.0)))
             off = F.col("_off")
-        cells = cells.checkpoint()
+        cells = settled(cells)
         worst = cells.agg(F.max("_off")).first()[0]
         if worst is None or worst <= tolerance:
             break
@@ -146,7 +146,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), cap: float = 3.0)
     """
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     draw = unit_draw(F.col("doc_id"), F.lit("mix"))
-    sized = docs.select("source", key.alias("key"), word_count(F.col("text")).alias("size"), draw.alias("draw")).checkpoint()
+    sized = settled(docs.select("source", key.alias("key"), word_count(F.col("text")).alias("size"), draw.alias("draw")))
     sizes = sized.groupBy("source", "key").agg(F.sum("size").alias("words"))
     cells = balance(source_targets(sizes, weights, cap), {"key": "target"})
     cell = rounding(sized.drop("source"), cells).select(F.col("key").alias("_key"), F.struct("words", "target", "whole", "large", "cut").alias("_cell"))

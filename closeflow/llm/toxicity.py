@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closeflow.llm.common import unit_draw
+from closeflow.llm.common import settled, unit_draw
 
 #: Word beginnings that count as terms, in characters; a whole word up to the longest counts too.
 BEGINNINGS = (4, 5, 6, 8)
@@ -87,7 +87,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 20_000, most_terms:
         for texts in batches:
             yield texts.map(lambda text: list(terms_of(text)))
 
-    rows = docs.select("doc_id", "text").join(drawn, "doc_id").select("toxic", terms(F.coalesce("text", F.lit(""))).alias("terms")).checkpoint()
+    rows = settled(docs.select("doc_id", "text").join(drawn, "doc_id").select("toxic", terms(F.coalesce("text", F.lit(""))).alias("terms")))
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None

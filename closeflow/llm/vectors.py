@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeflow.llm.common import unit_draw
+from closeflow.llm.common import settled, unit_draw
 from closeflow.llm.components import components
 
 #: Vectors of a block, centres of all labels together, and node pairs this small are compared at once.
@@ -107,7 +107,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x))
     usable = F.col("label").isNotNull() & (norm > 0) & (norm < float("inf"))
     keyed = vectors.select("vec_id", "label", F.when(usable, F.transform(values, lambda x: x / norm)).alias("vector"))
-    distinct = keyed.where("vector is not null").groupBy("label", "vector").agg(F.min("vec_id").alias("key"), F.count("*").alias("copies")).checkpoint()
+    distinct = settled(keyed.where("vector is not null").groupBy("label", "vector").agg(F.min("vec_id").alias("key"), F.count("*").alias("copies")))
 
     total = distinct.count()
     share = min(1 / BLOCK, CENTRES / max(total, 1))
@@ -126,7 +126,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
                     out.loc[at, "far"] = np.sqrt(np.maximum(0, 2 - 2 * cosines.max(1)))
             yield out
 
-    placed = distinct.withColumn("at", nearest("label", "vector")).select("*", "at.cell", "at.far").drop("at").checkpoint()
+    placed = settled(distinct.withColumn("at", nearest("label", "vector")).select("*", "at.cell", "at.far").drop("at"))
     cells = placed.groupBy("label", "cell").agg(F.max("far").alias("radius"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
 
     @F.pandas_udf("double")
@@ -146,7 +146,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     )
     blocks = placed.join(cells.select("label", "cell", "blocks"), ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
     dealt = blocks.join(sides, ["label", "cell", "block"]).select("pair", "side", "key", "copies", "vector")
-    found = dealt.groupBy("pair").applyInPandas(_compare(threshold), "key long, links long, root long").checkpoint()
+    found = settled(dealt.groupBy("pair").applyInPandas(_compare(threshold), "key long, links long, root long"))
 
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("key").alias("a"), F.col("root").alias("b")))
