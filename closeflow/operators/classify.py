@@ -16,7 +16,6 @@ from closeflow.operators.family import (
     FAM,
     attach,
     family_stats,
-    materialise_for,
     prepare_master,
     requested_numbers,
     requested_stats,
@@ -284,7 +283,7 @@ def set_based_rows(
             wanted = [v for v in (only, also) if v is not None]
             req = req.where(F.col(FAM).isin([w.rstrip(" ").upper() for w in wanted]))
         facts = stats.join(req, FAM, "left_semi")
-    labelled = materialise_for(master, set_based_labels(facts, dup_guard, override))
+    labelled = set_based_labels(facts, dup_guard, override)
     rows = attach(master, labelled)
     return rows, labelled
 
@@ -386,7 +385,7 @@ def classify_quarantine(accounts: DataFrame, requests: DataFrame) -> DataFrame:
         typed_requests(requests).withColumn("_req", F.lit(True)), [FAM, "acct_type"], "left"
     )
     typed = typed.where((F.col("typed_rows") > 1) | F.col("_req").isNotNull())
-    rows = attach(master, typed, keys=(FAM, "acct_type"), size_col="typed_rows")
+    rows = attach(master, typed, keys=(FAM, "acct_type"))
     dup = F.col("typed_rows") > 1
     code = (
         F.when(dup, "DUPLICATE")
@@ -499,7 +498,7 @@ def classify_row_flags(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     facts = requested_stats(family_stats(master), requests).select(FAM, "total_rows", "main_rows")
     rows = attach(master, facts)
     typed = typed_stats(master).join(facts.select(FAM), FAM, "left_semi")
-    rows = attach(rows, typed, keys=(FAM, "acct_type"), how="left", size_col="typed_rows")
+    rows = attach(rows, typed, keys=(FAM, "acct_type"), how="left")
     dup = F.coalesce(F.col("typed_rows") > 1, F.lit(False))
     sub_ok = ~dup & F.col("_sub") & F.col("_act") & (F.col("main_rows") > 0)
     main_ok = ~dup & F.col("_main") & F.col("_act")

@@ -27,10 +27,14 @@ GATE_FAIL = "Validation failed: active rows remain"
 
 @dataclass
 class CloseRun:
-    """Audit rows of a run and the changes it applies (empty when the run fails)."""
+    """Audit rows of a run and the changes it applies (empty when the run fails).
+
+    `gate` is one row with column `_pass`, for policies that are all-or-nothing for the run.
+    """
 
     audit: DataFrame
     changes: DataFrame
+    gate: DataFrame | None = None
 
 
 def _changes(
@@ -220,8 +224,7 @@ def close_set_based(
     `requests=None` means no request list: every family with a number is in scope.
     """
     rows, facts = C.set_based_rows(accounts, requests, only=only, also=also)
-    audit, changes, _ = _set_based_run(rows, facts, ctx, preview)
-    return CloseRun(audit, changes)
+    return CloseRun(*_set_based_run(rows, facts, ctx, preview))
 
 
 def set_based_gate(accounts: DataFrame, requests: DataFrame | None) -> DataFrame:
@@ -241,8 +244,7 @@ def close_dup_guard(
 ) -> CloseRun:
     """Set-based close that holds duplicate families unless overridden; all-or-nothing for the run."""
     rows, facts = C.set_based_rows(accounts, requests, dup_guard=True, override=override)
-    audit, changes, _ = _set_based_run(rows, facts, ctx, preview)
-    return CloseRun(audit, changes)
+    return CloseRun(*_set_based_run(rows, facts, ctx, preview))
 
 
 # ---------------------------------------------------------------- cascade with hold list
@@ -486,7 +488,7 @@ def close_strict_batch(accounts: DataFrame, requests: DataFrame, ctx: RunContext
     rollback = base.where(~F.col("_pass")).withColumn("close_status", F.lit("ROLLBACK_ERROR"))
     log = base.unionByName(rollback).drop("_pass")
     changes = _changes(status, F.col("_pass") & (F.col("close_status") == "CAN_CLOSE"), ctx, family="acct_number")
-    return CloseRun(log, changes)
+    return CloseRun(log, changes, gate)
 
 
 def requested_in_master(accounts: DataFrame, requests: DataFrame) -> DataFrame:

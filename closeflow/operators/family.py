@@ -6,16 +6,13 @@ Every policy decides per family, so the central plan shape is
          -> join the one-row-per-family facts back onto the rows
 
 instead of a window over `acct_number`. A window would sort a whole family inside one
-task, and one corporate number can hold a large share of all rows. The join back goes
-through :func:`attach`, which splits such hot families over several tasks by salting.
+task, and one corporate number can hold a large share of all rows. A join can be split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,45 +21,6 @@ from closeflow.functions import is_active, is_closed, norm
 FAM = "fam"
 
 
-@dataclass(frozen=True)
-class SkewPolicy:
-    """How :func:`attach` splits hot keys.
-
-    A key is hot when it holds more than `rows_per_task` rows and more than a
-    1/`max_hot_keys` share of all rows, so the broadcast list of hot keys can never
-    exceed `max_hot_keys` entries, whatever the data size. Each hot key is spread over
-    ceil(rows / rows_per_task) salt buckets.
-
-    Inputs whose estimated size is below `split_above_bytes` are joined directly: when the
-    whole input fits one task, no key can overload a task, and the adaptive planner
-    broadcasts the small side anyway.
-    """
-
-    rows_per_task: int = 2_000_000
-    max_hot_keys: int = 1_000
-    split_above_bytes: int = 256 * 1024 * 1024
-
-
-DEFAULT_SKEW = SkewPolicy()
-
-# session settings that override the default policy, e.g. to size buckets for a cluster
-SKEW_CONF = {
-    "rows_per_task": "closeflow.skew.rowsPerTask",
-    "max_hot_keys": "closeflow.skew.maxHotKeys",
-    "split_above_bytes": "closeflow.skew.splitAboveBytes",
-}
-
-
-def session_skew(df: DataFrame) -> SkewPolicy:
-    """The default policy with any values set in the session configuration."""
-    values = {}
-    for field, key in SKEW_CONF.items():
-        v = df.sparkSession.conf.get(key, None)
-        if v is not None:
-            values[field] = int(v)
-    return SkewPolicy(**values) if values else DEFAULT_SKEW
-
-
 def prepare_master(accounts: DataFrame) -> DataFrame:
     """Add the normal family key and the status/type flags used by every rule."""
     return accounts.withColumns(
@@ -114,87 +72,15 @@ def requested_stats(stats: DataFrame, requests: DataFrame | None) -> DataFrame:
     return stats.join(requested_numbers(requests), FAM, "left_semi")
 
 
-def attach(
-    rows: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str] = (FAM,),
-    how: str = "inner",
-    size_col: str = "total_rows",
-    salt_on: Sequence[str] = ("acct_id",),
-    skew: SkewPolicy | None = None,
-) -> DataFrame:
-    """Join one-row-per-key `facts` onto `rows`, splitting hot keys across tasks.
-
-    `facts[size_col]` is the number of `rows` per key (an upper estimate is enough). Hot
-    keys get several salt buckets: each row of a hot key picks a bucket from a hash of
-    `salt_on`, and the fact row of that key is repeated once per bucket. Cold keys keep
-    bucket 0, so the join stays a plain equi-join on (keys, bucket). The hot-key list is
-    bounded by `skew.max_hot_keys` and is broadcast; nothing else is. Without `skew`, the
-    session's policy applies (:func:`session_skew`).
-    """
-    keys = list(keys)
-    skew = skew or session_skew(rows)
-    if _estimated_bytes(rows) < skew.split_above_bytes:
-        return rows.join(facts, keys, how)
-    if not getattr(facts, "_materialised", False):
-        facts = materialise(facts)
-    total = facts.agg(F.sum(size_col).alias("_n_all"))
-    size = F.col(size_col)
-    hot = (
-        facts.crossJoin(F.broadcast(total))
-        .where((size > F.lit(skew.rows_per_task)) & (size * F.lit(skew.max_hot_keys) > F.col("_n_all")))
-        .select(*keys, F.ceil(size / F.lit(skew.rows_per_task)).cast("int").alias("_buckets"))
-    )
-    bucket_hash = F.xxhash64(*[F.col(c) for c in salt_on])
-    left = (
-        rows.join(F.broadcast(hot), keys, "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(F.pmod(bucket_hash, F.col("_buckets"))).cast("int"),
-        )
-        .drop("_buckets")
-    )
-    right = (
-        facts.join(F.broadcast(hot), keys, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
-        .drop("_buckets")
-    )
-    return left.join(right, keys + ["_salt"], how).drop("_salt")
-
-
-def materialise(facts: DataFrame) -> DataFrame:
-    """Compute `facts` once and write them to the session's checkpoint folder.
+def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str] = (FAM,), how: str = "inner") -> DataFrame:
+    """Join one-row-per-key `facts` onto `rows`.
 
-    The facts feed three consumers (size total, hot-key list, join side). They are
-    cached while the reliable checkpoint is written, so the aggregate runs once, then
-    the cache is released; readers use the checkpoint files, which survive lost executors
-    and cut the lineage back to the master.
+    A plain equi-join at every size, whose hot keys adaptive execution splits over several
+    tasks. It only splits a join whose sides are both shuffled for it. Facts often come from an
+    aggregate on the same key, so their key is computed anew, which gives them a shuffle of
+    their own; they have one row per key.
     """
-    cached = facts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
-    out._materialised = True
-    return out
-
-
-def materialise_for(rows: DataFrame, facts: DataFrame, skew: SkewPolicy | None = None) -> DataFrame:
-    """`facts` checkpointed once when `rows` is large enough for hot keys to matter (see
-    :class:`SkewPolicy`), so callers that use the facts beside :func:`attach` (gates,
-    missing numbers) read the same materialised copy; small inputs are left as plans."""
-    skew = skew or session_skew(rows)
-    if _estimated_bytes(rows) < skew.split_above_bytes:
-        return facts
-    return materialise(facts)
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a plan, without running it; unknown counts as large."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # no JVM plan available (for example a remote session)
-        return 1 << 62
+    return rows.join(facts.withColumn(keys[0], F.concat(keys[0], F.lit(""))), list(keys), how)
 
 
 def typed_stats(master: DataFrame) -> DataFrame:

@@ -207,7 +207,7 @@ def find_duplicates(accounts: DataFrame, rule: str | None = None) -> DataFrame:
     stats = family_stats(master).select(FAM, "total_rows", "main_active", "sub_active")
     typed = typed_stats(master)
     rows = attach(master, stats, how="inner")
-    rows = attach(rows, typed, keys=(FAM, "acct_type"), how="left", size_col="typed_rows")
+    rows = attach(rows, typed, keys=(FAM, "acct_type"), how="left")
     active_dup = (F.col("main_active") > 1) | (F.col("sub_active") > 1)
     flags = F.array(
         F.when(F.coalesce(F.col("typed_rows"), F.lit(0)) > 1, F.struct(F.lit("typed").alias("rule"), F.col("typed_rows").alias("group_rows"))),

@@ -16,7 +16,7 @@ from closeflow.context import RunContext
 from closeflow.functions import is_active
 from closeflow.operators import classify as C
 from closeflow.operators import close as K
-from closeflow.operators.family import FAM, attach, family_stats, materialise_for, prepare_master, requested_stats
+from closeflow.operators.family import FAM, attach, family_stats, prepare_master, requested_stats
 
 
 def _z(c: Column) -> Column:
@@ -159,7 +159,7 @@ def apply_reviewed(accounts: DataFrame, reviewed: DataFrame, ctx: RunContext = R
         F.count(F.lit(1)).alias("total_rows"), F.count_if(stale_rows).alias("_stale")
     )
     fresh = fam.where(F.col("_stale") == 0).select(FAM, "total_rows")
-    ok = attach(reviewed.select("acct_id", F.col("family").alias(FAM)), fresh, salt_on=("acct_id",))
+    ok = attach(reviewed.select("acct_id", F.col("family").alias(FAM)), fresh)
     changes = ok.select("acct_id", F.lit("CLOSED").alias("status"), ctx.ts().alias("closed_dt"))
     return apply_changes(accounts, changes)
 
@@ -251,7 +251,7 @@ def policy_comparison(accounts: DataFrame, requests: DataFrame, ctx: RunContext
             F.max(F.col("acct_type") == 2).alias("_req_sub"),
         )
     )
-    f = materialise_for(master, facts.join(typed, FAM, "left"))
+    f = facts.join(typed, FAM, "left")
     am, as_ = F.col("main_active"), F.col("sub_active")
     m, s_ = F.col("main_rows"), F.col("sub_rows")
     both = am + as_

@@ -21,7 +21,7 @@ def _write_all(spark: SparkSession, base: str, ctx: RunContext, area: str, frame
             df.write.mode("errorifexists").parquet(paths[name])
             counts[name] = spark.read.parquet(paths[name]).count()
     except Exception as e:
-        append_event(spark, base, ctx, "FAILED", {"error": str(e)[:1000]})
+        append_event(spark, base, ctx, "FAILED", {"error": str(e)})
         raise
     append_event(spark, base, ctx, "SUCCESS", {"paths": paths, "counts": counts})
     return paths

@@ -9,6 +9,8 @@ applied run (preview off) without writing anything; applying a run is done by
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -463,12 +465,12 @@ def apply_reviewed_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_close_run(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the set-based run 'run-1' under the session's shared folder."""
+    """Publish the set-based run 'run-1' under the session's shared folder, apart for each folder of tables."""
     from closeflow.plans.publish import publish_close_run as publish
     from closeflow.plans.store import shared_dir
 
     accounts, requests = _acc_req(spark, root)
-    base = f"{shared_dir(spark)}/closeflow"
+    base = f"{shared_dir(spark)}/closeflow/tables-{hashlib.md5(root.encode()).hexdigest()}"
     return publish(spark, accounts, requests, base, CTX)
 
 

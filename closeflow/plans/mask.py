@@ -15,9 +15,9 @@ def mask_csv(spark: SparkSession, src: str, dst: str, seed: int, fields: int = 4
     a new folder `dst`. Further fields are dropped.
 
     Digits come from a hash of the seed, the row key, the column name and the position.
-    The row key is built from the source file and the fields that are not masked, never
-    from a masked value, so equal values in different rows get different digits while a
-    rerun with the same input and seed reproduces the output however the data is split.
+    The row key is built from the fields that are not masked, never from a masked value or
+    the file's place, so a rerun with the same rows and seed reproduces the output however
+    and wherever the extract is stored.
     Returns the masked column names.
     """
     df = (
@@ -30,8 +30,7 @@ def mask_csv(spark: SparkSession, src: str, dst: str, seed: int, fields: int = 4
         .csv(src)
     )
     masked, rest = df.columns[:fields], df.columns[fields:]
-    source = F.col("_metadata.file_path")
-    key = F.xxhash64(source, *[F.col(f"`{c}`") for c in rest])
+    key = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in rest])
     out = df.select(*[digits_like(F.col(f"`{c}`"), key, seed, c).alias(c) for c in masked])
     write_quoted_csv(out, dst)
     return masked

@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from closeflow.context import RunContext
 from closeflow.operators import close as K
 from closeflow.operators import reconcile as R
+from closeflow.operators.audit import input_guards
 from closeflow.plans.store import append_event, attempt_dir, run_state
 
 PUBLISHED_SCHEMA = StructType(
@@ -69,6 +70,11 @@ def publish_close_run(
     try:
         run = K.close_set_based(accounts, requests, ctx)
         audit_path = f"{folder}/audit"
+        guards = input_guards(accounts, requests, ctx) if requests is not None else None
+        if guards is not None and not guards.isEmpty():  # nothing to close: say why, and leave the master as it is
+            datasets["audit"] = (audit_path, _write(guards, audit_path))
+            append_event(spark, base, ctx, "SUCCESS", {"datasets": datasets, "paths": {"audit": audit_path}})
+            return _result(spark, ctx, datasets, "SUCCESS")
         datasets["audit"] = (audit_path, _write(run.audit, audit_path))
         audit = spark.read.parquet(audit_path)
         recon_path = f"{folder}/reconciliation"
@@ -81,7 +87,7 @@ def publish_close_run(
             datasets["accounts"] = (master_path, _write(new_master, master_path))
         status = "SUCCESS" if passed else "FAILED"
     except Exception as e:
-        append_event(spark, base, ctx, "FAILED", {"error": str(e)[:1000]})
+        append_event(spark, base, ctx, "FAILED", {"error": str(e)})
         raise
     append_event(
         spark,
@@ -101,10 +107,16 @@ def apply_close_run(
     ctx: RunContext = RunContext(),
     preview: bool = True,
     stage: DataFrame | None = None,
+    faults: DataFrame | None = None,
 ) -> dict[str, str]:
     """Apply any policy's run: write its audit and the new master (changed rows replaced by
     acct_id), with ledger events around the writes. A preview writes nothing and returns {}.
 
+    The master is only written if the run passes its gate and `faults` has no row (for example
+    rows that `rule_coverage` or `residual_active` report). Otherwise the audit is written and
+    the run is recorded as FAILED. The audit follows the master, so it tells of no close that
+    did not happen.
+
     `stage` (for example the cascade plan with every family PENDING) is written first, so
     the run's plan is on record before any change. A run id whose current state is SUCCESS
     is not applied again.
@@ -122,12 +134,18 @@ def apply_close_run(
         if stage is not None:
             paths["stage"] = f"{folder}/stage"
             counts["stage"] = _write(stage, paths["stage"])
-        counts["audit"] = _write(run.audit, paths["audit"])
+        passed = (run.gate is None or run.gate.first()["_pass"]) and (faults is None or faults.isEmpty())
+        if not passed:
+            paths = {k: v for k, v in paths.items() if k in ("audit", "stage")}
+            counts["audit"] = _write(run.audit, paths["audit"])
+            append_event(spark, base, ctx, "FAILED", {"error": "the run did not pass its checks", "paths": paths, "counts": counts})
+            return paths
         counts["changes"] = _write(run.changes, paths["changes"])
         changes = spark.read.parquet(paths["changes"]).drop("family", "acct_type")
         counts["accounts"] = _write(R.apply_changes(accounts, changes), paths["accounts"])
+        counts["audit"] = _write(run.audit, paths["audit"])
     except Exception as e:
-        append_event(spark, base, ctx, "FAILED", {"error": str(e)[:1000]})
+        append_event(spark, base, ctx, "FAILED", {"error": str(e)})
         raise
     append_event(spark, base, ctx, "SUCCESS", {"paths": paths, "counts": counts})
     return paths
@@ -142,7 +160,7 @@ def publish_reviewed(
     try:
         n = _write(R.apply_reviewed(accounts, reviewed, ctx), path)
     except Exception as e:
-        append_event(spark, base, ctx, "FAILED", {"error": str(e)[:1000]})
+        append_event(spark, base, ctx, "FAILED", {"error": str(e)})
         raise
     append_event(spark, base, ctx, "SUCCESS", {"paths": {"accounts": path}, "counts": {"accounts": n}})
     return path
@@ -159,7 +177,7 @@ def _write_run(spark: SparkSession, base: str, ctx: RunContext, job: str, frames
             paths[name] = f"{folder}/{name}"
             counts[name] = _write(df, paths[name])
     except Exception as e:
-        append_event(spark, base, ctx, "FAILED", {"job": job, "error": str(e)[:1000]})
+        append_event(spark, base, ctx, "FAILED", {"job": job, "error": str(e)})
         raise
     append_event(spark, base, ctx, "SUCCESS", {"job": job, "paths": paths, "counts": counts})
     return paths

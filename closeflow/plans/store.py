@@ -94,19 +94,16 @@ def run_state(spark: SparkSession, base: str, run_id: str) -> tuple[str | None,
         return status, {}
 
 
-def successful_paths(spark: SparkSession, base: str, dataset: str) -> list[str]:
-    """Folders of `dataset` written by runs whose current state is SUCCESS."""
-    ok = run_ledger(read_ledger(spark, base)).where(F.col("status") == "SUCCESS").select("comments").collect()
-    paths = []
-    for r in ok:
-        try:
-            info = json.loads(r["comments"] or "{}")
-        except ValueError:
-            continue
-        p = info.get("paths", {}).get(dataset)
-        if p:
-            paths.append(p)
-    return paths
+def current_table(spark: SparkSession, base: str, dataset: str, otherwise: DataFrame) -> DataFrame:
+    """The version of `dataset` written by the last successful run that wrote one, else `otherwise`.
+
+    Jobs that follow each other read the master through it, so each starts from what the one
+    before it left. One path reaches the driver.
+    """
+    path = F.get_json_object("comments", f"$.paths.{dataset}")
+    ended = read_ledger(spark, base).where((F.col("event") == "SUCCESS") & path.isNotNull())
+    newest = ended.agg(F.max(F.struct("event_ts", path.alias("path"))).alias("last")).first()["last"]
+    return otherwise if newest is None else spark.read.parquet(newest["path"])
 
 
 def restart_run(spark: SparkSession, base: str, ctx: RunContext) -> None:

@@ -61,9 +61,8 @@ def start_audit_counts(
 
     rows = (
         source()
-        .withColumn("_logged", F.col("logged_at").cast("timestamp"))
-        .withWatermark("_logged", "1 day")
-        .dropDuplicates(LOG_SCHEMA.fieldNames() + ["_logged"])
+        # no watermark: rows that arrive late still count, as they do in the other query
+        .dropDuplicates(LOG_SCHEMA.fieldNames())
     )
     counts = rows.groupBy("run_id", "action_type").agg(
         F.count(F.lit(1)).alias("log_rows"),

@@ -59,10 +59,8 @@ def start_request_summary(
     lines = (
         reader.parquet(landing)
         .where(F.col("acct_number").isNotNull())
-        # watermarks need TIMESTAMP; the session-zone view of the load time orders the same
-        .withColumn("_loaded", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("_loaded", "1 day")
-        .dropDuplicates(["batch_file", "line_no", "_loaded"])
+        # no watermark: a file may land at any time after its load day and still counts
+        .dropDuplicates(["batch_file", "line_no", "loaded_at"])
     )
     summary = lines.groupBy(norm("acct_number").alias("acct_number")).agg(
         F.count(F.lit(1)).alias("request_lines"),

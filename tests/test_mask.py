@@ -40,16 +40,13 @@ def test_mask_keeps_lengths_and_rows(spark, scratch):
     assert all(all(c.isdigit() for c in (v or "")) for r in got for v in r)
 
 
-def test_mask_is_stable_across_splits(spark, scratch):
-    a_src, a_dst = os.path.join(scratch, "a"), os.path.join(scratch, "a_out")
-    b_src, b_dst = os.path.join(scratch, "b"), os.path.join(scratch, "b_out")
-    _extract(spark, a_src, 1)
-    _extract(spark, b_src, 1)
-    mask_csv(spark, a_src, a_dst, seed=5)
-    mask_csv(spark, b_src.replace("/b", "/b"), b_dst, seed=5)
-    a = sorted(map(tuple, _read(spark, a_dst).collect()), key=str)
-    c = sorted(map(tuple, _read(spark, a_dst).repartition(3).collect()), key=str)
-    assert a == c
-    other = sorted(map(tuple, _read(spark, b_dst).collect()), key=str)
-    assert len(other) == len(a)
-    assert _read(spark, a_dst).where(F.col("account_number").rlike("[^0-9]")).count() == 0
+def test_mask_depends_on_rows_and_seed_only(spark, scratch):
+    def masked(name, files, seed):
+        src, dst = os.path.join(scratch, name), os.path.join(scratch, f"{name}_out")
+        _extract(spark, src, files)
+        mask_csv(spark, src, dst, seed=seed)
+        return sorted(map(tuple, _read(spark, dst).collect()), key=str)
+
+    one = masked("one", 1, 5)
+    assert one == masked("five", 5, 5)
+    assert one != masked("other_seed", 1, 6)

@@ -10,7 +10,7 @@ from closeflow.operators import close as K
 from closeflow.operators import reconcile as R
 from closeflow.operators.audit import run_ledger
 from closeflow.plans.publish import apply_close_run, publish_close_run
-from closeflow.plans.store import read_ledger, successful_paths
+from closeflow.plans.store import current_table, read_ledger
 from tests.families import accounts, requests
 
 
@@ -26,7 +26,7 @@ def test_publish_pass_writes_master_then_success(spark, scratch):
     assert closed == {r.acct_id for r in K.close_set_based(acc, req, ctx).changes.collect()}
     ledger = run_ledger(read_ledger(spark, scratch)).where(F.col("run_id") == "pass-1").first()
     assert ledger.status == "SUCCESS"
-    assert successful_paths(spark, scratch, "accounts") == [out["accounts"].path]
+    assert out["accounts"].path in current_table(spark, scratch, "accounts", acc).inputFiles()[0]
     # publishing the same run again writes nothing new and returns the same rows
     files_before = sum(len(f) for _, _, f in os.walk(scratch))
     again = {r.dataset: (r.path, r.row_count) for r in publish_close_run(spark, acc, req, scratch, ctx).collect()}
@@ -41,7 +41,7 @@ def test_publish_failed_gate_writes_no_master(spark, scratch):
     assert {r.ledger_status for r in out.values()} == {"FAILED"}
     recon = spark.read.parquet(out["reconciliation"].path)
     assert recon.agg(F.sum("actual_total_updated")).first()[0] == 0
-    assert successful_paths(spark, scratch, "accounts") == []
+    assert current_table(spark, scratch, "accounts", acc) is acc
 
 
 def test_preview_writes_nothing(spark, scratch):
@@ -193,3 +193,35 @@ def test_strict_groups_apply_stamps_closed_rows(spark, scratch):
         assert master[i].status == "CLOSED" and master[i].modify_user == "closer"
         assert str(master[i].modify_dt) == "2024-01-31 12:00:00"
     assert master[104].modify_user is None
+
+
+def test_failed_duplicate_guard_writes_no_master(spark, scratch):
+    acc, req = accounts(spark), requests(spark, ["G1", "E6"])
+    ctx = RunContext(run_id="guard-1")
+    paths = apply_close_run(spark, acc, K.close_dup_guard(acc, req, ctx), scratch, ctx, preview=False)
+    assert set(paths) == {"audit"}
+    assert run_ledger(read_ledger(spark, scratch)).first().status == "FAILED"
+
+
+def test_faults_keep_the_master_as_it_is(spark, scratch):
+    acc, req = accounts(spark), requests(spark)
+    ctx = RunContext(run_id="fault-1")
+    run = K.close_matrix(acc, req, ctx)
+    assert set(apply_close_run(spark, acc, run, scratch, ctx, preview=False, faults=acc.limit(1))) == {"audit"}
+    assert current_table(spark, scratch, "accounts", acc) is acc
+
+
+def test_no_requests_leave_a_sentinel_and_no_master(spark, scratch):
+    acc = accounts(spark)
+    out = publish_close_run(spark, acc, requests(spark, []), scratch, RunContext(run_id="none-1")).collect()
+    assert [r.dataset for r in out] == ["audit"]
+    assert [r.eligibility_reason for r in spark.read.parquet(out[0].path).collect()] == ["Stage empty"]
+
+
+def test_second_run_starts_from_the_first(spark, scratch):
+    acc = accounts(spark)
+    for run, number in (("first", "G1"), ("second", "G3")):
+        ctx = RunContext(run_id=run)
+        publish_close_run(spark, current_table(spark, scratch, "accounts", acc), requests(spark, [number]), scratch, ctx)
+    left = current_table(spark, scratch, "accounts", acc).where(F.col("acct_number").isin("G1", "G3") & F.upper(F.trim("status")).eqNullSafe("ACTIVE"))
+    assert left.count() == 0

@@ -1,48 +1,44 @@
-"""Hot families are split across tasks, and the split never changes a result."""
+"""A hot family is split over tasks by adaptive execution, and the split changes no result."""
 
-from pyspark.sql import functions as F
+import pytest
 
-from closeflow.operators.family import FAM, SkewPolicy, attach, family_stats, prepare_master
+from closeflow.operators import reference_sql
+from closeflow.operators.family import FAM, attach, family_stats, prepare_master
+from closeflow.plans import jobs
+from tests.compare import diff
 from tests.conftest import data_root
-from tests.families import accounts
 
-
-def _rows(df):
-    return sorted(map(tuple, df.collect()), key=str)
-
-
-def test_salted_join_equals_plain_join(spark):
-    master = prepare_master(spark.read.parquet(f"{data_root('sf0.001')}/accounts.parquet"))
-    stats = family_stats(master)
-    tiny = SkewPolicy(rows_per_task=2, max_hot_keys=100_000, split_above_bytes=0)  # every family of 3+ rows is hot
-    cols = ["acct_id", FAM, "total_rows", "main_active"]
-    salted = attach(master, stats, skew=tiny).select(*cols)
-    plain = master.join(stats, FAM, "inner").select(*cols)
-    assert _rows(salted) == _rows(plain)
-
-
-def test_hot_key_is_spread_over_buckets(spark):
-    rows = [(i, "HOT", 2, "ACTIVE", *r[4:]) for i, r in enumerate(accounts(spark).collect() * 20)]
-    acc = accounts(spark, rows)
-    master = prepare_master(acc)
-    tiny = SkewPolicy(rows_per_task=10, max_hot_keys=10, split_above_bytes=0)
-    joined = attach(master, family_stats(master), skew=tiny)
-    assert joined.count() == acc.count()
-    # the salt spreads the hot key: the join input carries several distinct buckets
-    plan = joined._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" in plan
-
-
-def test_hot_list_is_bounded(spark):
-    master = prepare_master(spark.read.parquet(f"{data_root('sf0.001')}/accounts.parquet"))
-    stats = family_stats(master)
-    total = stats.agg(F.sum("total_rows")).first()[0]
-    policy = SkewPolicy(rows_per_task=1, max_hot_keys=7)
-    hot = stats.where((F.col("total_rows") > policy.rows_per_task) & (F.col("total_rows") * policy.max_hot_keys > total))
-    assert hot.count() <= policy.max_hot_keys
-
-
-def test_small_inputs_join_directly(spark):
-    master = prepare_master(spark.read.parquet(f"{data_root('sf0.001')}/accounts.parquet"))
-    plan = attach(master, family_stats(master))._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" not in plan
+LOW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+
+@pytest.fixture
+def low_thresholds(spark):
+    before = {k: spark.conf.get(k, None) for k in LOW}
+    for k, v in LOW.items():
+        spark.conf.set(k, v)
+    yield spark
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_corporate_family_is_split(low_thresholds):
+    accounts = low_thresholds.read.parquet(f"{data_root('sf0.01')}/accounts.parquet")
+    master = prepare_master(accounts.repartition(8))
+    joined = attach(master, family_stats(master)).select("acct_id", FAM, "total_rows")
+    assert joined.toPandas()["acct_id"].is_unique
+    joined.collect()
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["classify_matrix", "classify_quarantine", "close_set_based_job", "close_strict_groups_job", "find_duplicates"])
+def test_split_jobs_match_reference_sql(low_thresholds, name):
+    root = data_root("odd")
+    problem = diff(getattr(jobs, name)(low_thresholds, root), root, reference_sql(name))
+    assert problem is None, problem
