@@ -21,6 +21,8 @@ from closeflow.llm.common import settled, slices, unit_draw, word_count
 
 #: A document above this part of its cell counts as large; a cell has fewer than 1/LARGE of them.
 LARGE = 0.01
+#: So many sources are sent to all tasks, at most 1/LARGE numbers each; more are joined by shuffle.
+FEW = 10_000
 #: A rate this close below a whole number counts as that number.
 ROUNDING = 1e-6
 
@@ -150,6 +152,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), cap: float = 3.0)
     sizes = sized.groupBy("source", "key").agg(F.sum("size").alias("words"))
     cells = balance(source_targets(sizes, weights, cap), {"key": "target"})
     cell = rounding(sized.drop("source"), cells).select(F.col("key").alias("_key"), F.struct("words", "target", "whole", "large", "cut").alias("_cell"))
+    cell = settled(cell)
+    if cell.count() <= FEW:
+        cell = F.broadcast(cell)
     size = word_count(F.col("text"))
     large = F.coalesce(F.array_contains("_cell.large", draw), F.lit(False))
     one_more = F.when(size > F.col("_cell.words") * LARGE, large).otherwise(draw <= F.col("_cell.cut"))
