@@ -11,8 +11,9 @@ Documents that agree in a whole band of coordinates are candidates, and their sh
 compared exactly. Copies stand for one text from the start. Within a band's bucket all texts
 are compared with one of them, the one that shares buckets with most texts. Such a text is
 what near copies were made from, so a large group joins at the cost of its size. Texts of a
-bucket that are still apart afterwards are compared with all texts that share one of their
-rarest shingles, which every similar text does, while a passage common to many is not rare.
+bucket that are still apart afterwards get a sketch, one bit for each coordinate of a longer
+signature. Only pairs whose sketches agree about as much as similar texts' do are compared
+exactly, so a family of loosely similar texts makes few rows.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from closeflow.llm.components import components
 
 #: Words of a shingle; bands and coordinates of each. At similarity 0.8 one pair in 15,000 shares no band.
 SHINGLE, BANDS, ROWS = 5, 32, 6
+#: Bits of a sketch, and by how many standard deviations a pair may agree less than expected; one in 30,000 is further off.
+SKETCH, DEVIATIONS = 2048, 4
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -115,34 +118,32 @@ def _similar(pairs: DataFrame, shingled: DataFrame, threshold: float) -> DataFra
     return pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b")
 
 
-def _apart(rows: DataFrame, by: str) -> DataFrame:
-    """Pairs (a, b) of texts with an equal `by` and different roots.
+@F.pandas_udf(ArrayType(LongType()))
+def _sketch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for rows in batches:
+        yield rows.map(lambda own: np.packbits(signature(own.view(np.uint64), SKETCH) >> np.uint64(63) == 1).view(np.int64))
+
 
-    rows: by, key and root. The texts of the most common root of each `by` are only paired with
-    others, never looked at among themselves.
+def _apart(rows: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of texts that share a band, have different roots and may be similar by their sketches.
+
+    rows: band, key, root, bands and sketch. The texts of the most common root of each band are
+    only paired with others, never looked at among themselves. A pair comes from the first band
+    it shares. Bits of different regions agree by chance half of the time.
     """
-    shares = rows.groupBy(by, "root").agg(F.count("*").alias("n"))
-    mixed = shares.groupBy(by).agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("roots")).where("roots > 1")
-    rows = rows.join(mixed.select(by, "largest"), by)
+    shares = rows.groupBy("band", "root").agg(F.count("*").alias("n"))
+    largest = shares.groupBy("band").agg(F.max(F.struct("n", "root"))["root"].alias("largest"))
+    rows = rows.join(largest, "band")
     left, right = rows.where(F.col("root") != F.col("largest")).alias("l"), rows.alias("r")
     once = (F.col("r.root") == F.col("r.largest")) | (F.col("l.key") < F.col("r.key"))
-    pairs = left.join(right, (F.col(f"l.{by}") == F.col(f"r.{by}")) & (F.col("l.root") != F.col("r.root")) & once)
+    differ = (1 - threshold) / 2
+    most = SKETCH * differ + DEVIATIONS * (SKETCH * differ * (1 - differ)) ** 0.5
+    bits = sum((F.bit_count(F.col("l.sketch")[i].bitwiseXOR(F.col("r.sketch")[i])) for i in range(SKETCH // 64)), F.lit(0))
+    first = F.array_min(F.array_intersect("l.bands", "r.bands")) == F.col("l.band")
+    pairs = left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.root") != F.col("r.root")) & once & (bits <= most) & first)
     return pairs.select(F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b"))
 
 
-def _rarest(shingled: DataFrame, threshold: float) -> DataFrame:
-    """key and region: so many of the rarest regions of each text that similar texts share one.
-
-    A text shares all but 1 - threshold of its regions with a similar one. In one order of all
-    regions, the first regions of both that are one more than this have one in common.
-    """
-    each = shingled.select("key", F.explode("regions").alias("region"))
-    counts = each.groupBy("region").agg(F.count("*").alias("n"))
-    ordered = each.join(counts, "region").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "region"))).alias("all"))
-    enough = F.size("all") - F.ceil(threshold * F.size("all") - 1e-9).cast("int") + 1
-    return ordered.select("key", F.explode(F.slice("all", F.lit(1), enough)).alias("one")).where("one.n > 1").select("key", "one.region")
-
-
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Group documents whose texts are near copies, directly or through others.
 
@@ -169,9 +170,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     roots = components(links)
     placed = settled(members.join(roots, members["key"] == roots["node"], "left").select("band", "key", F.coalesce("root", "key").alias("root")))
     mixed = placed.groupBy("band").agg(F.min("root").alias("root"), F.max("root").alias("other")).where("root != other")
-    open_texts = placed.join(mixed.select("band"), "band", "left_semi").select("key", "root").distinct()
-    rarest = _rarest(shingled.join(open_texts, "key", "left_semi"), threshold).join(open_texts, "key")
-    more = _similar(_apart(rarest, "region"), shingled, threshold)
+    open_texts = settled(placed.join(mixed.select("band"), "band", "left_semi"))
+    sketched = shingled.join(open_texts.select("key").distinct(), "key", "left_semi").select("key", _sketch("regions").alias("sketch"))
+    sketched = settled(sketched.join(texts.select("key", "bands"), "key"))
+    more = _similar(settled(_apart(open_texts.join(sketched, "key"), threshold)), shingled, threshold)
 
     roots = components(links.union(more))
     grouped = signed.join(roots, signed["key"] == roots["node"], "left").select("doc_id", "key", F.coalesce("root", "key").alias("root"))
