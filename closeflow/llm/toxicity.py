@@ -52,12 +52,16 @@ def terms_of(text: str) -> set[int]:
 
 
 def fit(present: np.ndarray, labels: np.ndarray, terms: np.ndarray, factors: int = 4, steps: int = 300, decay: float = 1e-3) -> Machine:
-    """Fit by gradient steps on the logistic loss over all rows, each label weighing half."""
+    """Fit by gradient steps on the logistic loss over all rows, each label weighing half.
+
+    All values have the type of `present`, single precision, so no step has to convert it.
+    """
     draw = np.random.default_rng(7)
     n, k = present.shape
-    values = [np.zeros(k), draw.normal(0, 0.01, (k, factors)), np.zeros(1)]
+    values = [v.astype(present.dtype) for v in (np.zeros(k), draw.normal(0, 0.01, (k, factors)), np.zeros(1))]
     means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    share = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum()))
+    share = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum())).astype(present.dtype)
+    labels = labels.astype(present.dtype)
     for step in range(1, steps + 1):
         weights, vectors, bias = values
         sums = present @ vectors
