@@ -125,6 +125,42 @@ def test_fertility_rejects_noise_only(spark, odd, empty):
     assert fertility.quality_rules(empty, tokenizer_path("piece_bpe_32k.model")).count() == 0
 
 
+def test_each_band_rejects_a_document(spark):
+    prose = (
+        "the of and house water people under great river because morning children between another with from they were about which "
+        "time other many these some would make like into look more write number could than first been call down side made live where "
+        "after back little only round year came show every good give most very"
+    ).split()
+    # Short to long texts, so that the entropy varies as it does in real ones.
+    plain = [(i, " ".join(random.Random(i).choices(prose, k=60 + 40 * i))) for i in range(60)]
+    draw = random.Random(1)
+    # Made-up noise: random capitals and signs, letters that no vocabulary holds, and binary digits.
+    keys = " ".join("".join(draw.choices("QXZJKVW#$%&*!?", k=9)) for _ in range(80))
+    signs = " ".join("".join(chr(0x13000 + draw.randrange(900)) for _ in range(4)) for _ in range(80))
+    bits = " ".join("".join(draw.choices("01", k=30)) for _ in range(80))
+    got = fertility.quality_rules(table(spark, [*plain, (97, keys), (98, signs), (99, bits)]), tokenizer_path("piece_bpe_32k.model")).toPandas().set_index("doc_id")
+    assert not got["base_failed"].any() and got["kept"][:60].all()
+    assert got["short_tokens"][97] and got["byte_tokens"][98] and got["few_kinds"][99]
+
+
+def test_few_documents_of_a_language_are_judged_by_their_script(spark):
+    plain = [(i, words(100, i), "en") for i in range(60)]
+    draw = random.Random(2)
+    sentences = {
+        "ko": "모든 인간은 태어날 때부터 자유로우며 그 존엄과 권리에 있어 동등하다 인간은 천부적으로 이성과 양심을 부여받았으며",
+        "hi": "सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता और समानता प्राप्त है",
+        "am": "የሰው ልጅ ሁሉ ሲወለድ ነጻና በክብርና በመብትም እኩልነት ያለው ነው የተፈጥሮ ማስተዋልና ሕሊና ስላለው",
+        "yo": "Gbogbo ènìyàn ni a bí ní òmìnira iyì àti ẹ̀tọ́ kọ̀ọ̀kan sì dọ́gba wọ́n ní ẹ̀bùn làákàyè àti ti ẹ̀rí-ọkàn",
+    }
+    small = [(100 + 10 * k + i, " ".join(draw.choices(text.split(), k=90)), lang) for k, (lang, text) in enumerate(sentences.items()) for i in range(3)]
+    # Made-up noise among the Yoruba documents: letters that no vocabulary holds.
+    noise = (999, " ".join(chr(0x13000 + draw.randrange(900)) for _ in range(90)), "yo")
+    docs = spark.createDataFrame([*plain, *small, noise], "doc_id long, text string, lang string")
+    got = fertility.quality_rules(docs, tokenizer_path("piece_bpe_32k.model")).toPandas().set_index("doc_id")
+    assert not got["base_failed"].any()
+    assert got.index[~got["kept"]].tolist() == [999] and got["byte_tokens"][999]
+
+
 def test_spliced_counts_equal_whole_counts(spark, odd, empty):
     import sentencepiece
 
