@@ -12,6 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOCAL = "A-Za-z0-9._%+-"
+#: Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+_KNOWN = "|".join(rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items())
+#: Codes that are not listed are followed as far as an IBAN can run.
+_UNKNOWN = rf"(?!{'|'.join(IBAN_COUNTRIES.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}"
 #: Patterns by kind, in the order in which equal starts are listed. Possessive repeats and the
 #: rule that a match starts at the start of its run (or right behind the last match) change no
 #: match; they keep long runs of digits or letters from costing the square of their length.
@@ -20,9 +30,12 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?=((?:{_KNOWN}|{_UNKNOWN})(?![A-Za-z0-9])))[A-Z]",
     "number": r"(?<![A-Za-z0-9.+-])[0-9]{3}[\x20-]?[0-9]{2,3}[\x20-]?[0-9]{3,4}(?![A-Za-z0-9-])",
 }
+#: Kinds whose pattern looks ahead at the match, its first group, and only takes its first character.
+#: So a look-alike that fails its check does not hide a match that starts inside it.
+AHEAD = {"iban"}
 #: A kind is only looked for in texts that hold this.
 HINTS = {"email": "@", "ip": ".", "phone": "+"}
 #: Words near a span that make it likelier, and characters looked at before it.
@@ -86,7 +99,7 @@ def _passes(kind: str, match: Column) -> Column:
 def _spans(text: Column, kind: str) -> Column:
     """Array of (start, rank, end, kind) of the matches of one kind that count."""
     pattern, rank, rule = PATTERNS[kind], list(PATTERNS).index(kind), RULES[kind]
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(int(kind in AHEAD)))
     between = F.split(text, pattern, -1)
     lengths = F.arrays_zip(F.transform(between, F.length).alias("gap"), F.transform(matches, F.length).alias("size"), matches.alias("match"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("found"))
@@ -96,7 +109,8 @@ def _spans(text: Column, kind: str) -> Column:
         end = begin + F.coalesce(x["size"], F.lit(0))
         span = F.struct(begin.alias("start"), end.alias("end"), x["match"].alias("match"))
         keep = x["match"].isNotNull() & F.coalesce(_passes(kind, x["match"]), F.lit(False))
-        return F.struct(end.alias("at"), F.when(keep, F.array_append(done["found"], span)).otherwise(done["found"]).alias("found"))
+        taken = begin + F.when(x["match"].isNotNull(), 1).otherwise(0) if kind in AHEAD else end
+        return F.struct(taken.alias("at"), F.when(keep, F.array_append(done["found"], span)).otherwise(done["found"]).alias("found"))
 
     found = F.aggregate(lengths, start, place)["found"]
     if kind in CONTEXT:

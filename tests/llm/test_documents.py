@@ -110,6 +110,19 @@ def test_checksums_and_context_decide(spark, odd, empty):
     assert pii.mask(empty).count() == 0
 
 
+def test_iban_ends_where_its_country_says(spark):
+    # Well-known sample account numbers, not real ones.
+    texts = {
+        "IBAN DE89370400440532013000 BIC COBADEFFXXX": "IBAN <iban> BIC COBADEFFXXX",
+        "IBAN DE89 3704 0044 0532 0130 00 2024 paid": "IBAN <iban> 2024 paid",
+        "GB82 WEST 1234 5698 7654 32 DE89370400440532013000 é": "<iban> <iban> é",
+        "é DE45 AB34 12 DE89 3704 0044 0532 0130 00 EUR": "é DE45 AB34 12 <iban> EUR",
+        "DE88370400440532013000 BIC": "DE88370400440532013000 BIC",
+    }
+    got = pii.mask(table(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [r.text for r in got] == list(texts.values())
+
+
 def test_repetition_measures():
     text = "a b c d a b c\nx\nx\n\n"
     assert fertility.repeated_words(fertility.words_of(text)) == 6 and fertility.repeated_lines(text) == 1
