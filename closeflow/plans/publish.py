@@ -19,7 +19,7 @@ from closeflow.context import RunContext
 from closeflow.operators import close as K
 from closeflow.operators import reconcile as R
 from closeflow.operators.audit import input_guards
-from closeflow.plans.store import append_event, attempt_dir, run_state
+from closeflow.plans.store import append_event, attempt_dir, current_table, run_state
 
 PUBLISHED_SCHEMA = StructType(
     [
@@ -56,7 +56,8 @@ def publish_close_run(
     ctx: RunContext = RunContext(),
 ) -> DataFrame:
     """Publish a set-based close: audit and reconciliation always, the new master only when
-    the run passes its gate, then SUCCESS or FAILED in the ledger.
+    the run passes its gate, then SUCCESS or FAILED in the ledger. The run starts from the
+    master that the last successful run under `base` left; `accounts` is the first one.
 
     Returns one row per dataset written: run_id, dataset, path, row_count, ledger_status.
     """
@@ -64,6 +65,7 @@ def publish_close_run(
     if state in ("SUCCESS", "FAILED") and "datasets" in info:
         # the run was published to the end (passed or failed its gate): nothing new to write
         return _result(spark, ctx, {k: tuple(v) for k, v in info["datasets"].items()}, state)
+    accounts = current_table(spark, base, "accounts", accounts)
     append_event(spark, base, ctx, "STARTED", {"job": "close_set_based", "mode": "apply"})
     folder = attempt_dir(base, "runs", ctx.run_id)
     datasets: dict[str, tuple[str, int]] = {}
@@ -154,7 +156,9 @@ def apply_close_run(
 def publish_reviewed(
     spark: SparkSession, accounts: DataFrame, reviewed: DataFrame, base: str, ctx: RunContext = RunContext()
 ) -> str:
-    """Write the master with reviewed changes applied into a new run folder, then mark SUCCESS."""
+    """Write the master with reviewed changes applied into a new run folder, then mark SUCCESS.
+    It starts from the master that the last successful run left, else from `accounts`."""
+    accounts = current_table(spark, base, "accounts", accounts)
     append_event(spark, base, ctx, "STARTED", {"mode": "apply_reviewed"})
     path = f"{attempt_dir(base, 'runs', ctx.run_id)}/accounts"
     try:

@@ -97,8 +97,9 @@ def run_state(spark: SparkSession, base: str, run_id: str) -> tuple[str | None,
 def current_table(spark: SparkSession, base: str, dataset: str, otherwise: DataFrame) -> DataFrame:
     """The version of `dataset` written by the last successful run that wrote one, else `otherwise`.
 
-    Jobs that follow each other read the master through it, so each starts from what the one
-    before it left. One path reaches the driver.
+    `publish_close_run` and `publish_reviewed` read the master through it, so each starts from
+    what the one before it left. Who builds a run for `apply_close_run` has to do so too. One
+    path reaches the driver.
     """
     path = F.get_json_object("comments", f"$.paths.{dataset}")
     ended = read_ledger(spark, base).where((F.col("event") == "SUCCESS") & path.isNotNull())

@@ -218,6 +218,14 @@ def test_no_requests_leave_a_sentinel_and_no_master(spark, scratch):
     assert [r.eligibility_reason for r in spark.read.parquet(out[0].path).collect()] == ["Stage empty"]
 
 
+def test_second_run_keeps_the_closes_of_the_first_when_given_the_base_table(spark, scratch):
+    acc = accounts(spark)
+    for run, number in (("first", "G1"), ("second", "G3")):
+        publish_close_run(spark, acc, requests(spark, [number]), scratch, RunContext(run_id=run))
+    left = current_table(spark, scratch, "accounts", acc).where(F.col("acct_number").isin("G1", "G3") & F.upper(F.trim("status")).eqNullSafe("ACTIVE"))
+    assert left.count() == 0
+
+
 def test_second_run_starts_from_the_first(spark, scratch):
     acc = accounts(spark)
     for run, number in (("first", "G1"), ("second", "G3")):
