@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeflow.llm import counting, dedup, fertility, mixing, packing, pii, sharding, toxicity, vectors
+from closeflow.llm import codes, counting, dedup, fertility, mixing, packing, pii, sharding, toxicity, vectors, whitening
+from closeflow.llm.matrices import finite
 from closeflow.llm.words import tokenizer_path
 from closeflow.sources import read_table
 
@@ -67,3 +70,29 @@ def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def group_near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of at least 0.98 within a label."""
     return vectors.near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def compress_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings as 16 codebook indexes each, with the error by row and by label."""
+    rows = read_table(spark, sf_dir, "embeddings").where(finite(F.col("embedding")))
+    rows = rows.select("vec_id", "label", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("steps"))
+    books = codes.learn(rows, "steps", codes.first_codebooks(rows, "steps", "vec_id", parts=16))
+    coded = rows.select("vec_id", "label", codes.encode(F.col("steps"), books).alias("coded")).select("vec_id", "label", "coded.*")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    joined = coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def whiten_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 32 whitened components of all embeddings, a row each, with their share of the variance."""
+    rows = read_table(spark, sf_dir, "embeddings").where(finite(F.col("embedding")))
+    rows = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000).alias("steps"))
+    learnt = whitening.fit(rows, "steps", most=32)
+    n, sums = F.lit(learnt.rows).cast("long"), F.lit([int(s) for s in learnt.sums]).cast("array<long>")
+    squares = F.zip_with("steps", sums, lambda x, s: (n * x - s) * (n * x - s))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda total, x: total + x)
+    white = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(whitening.whiten(F.col("steps"), learnt)).alias("at", "whitened"))
+    explained = F.lit(learnt.explained.tolist()).cast("array<double>")[F.col("at")]
+    error = F.lit(whitening.identity_error(rows, "steps", learnt))
+    return white.select("vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened", explained.alias("explained"), error.alias("identity_error"))
