@@ -7,7 +7,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeflow.llm import codes, counting, dedup, fertility, mixing, packing, pii, sharding, toxicity, vectors, whitening
+from closeflow.llm import codes, counting, dedup, fertility, mixing, packing, pii, sharding, suffixes, toxicity, vectors, whitening
 from closeflow.llm.matrices import finite
 from closeflow.llm.words import tokenizer_path
 from closeflow.sources import read_table
@@ -92,7 +92,16 @@ def whiten_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     n, sums = F.lit(learnt.rows).cast("long"), F.lit([int(s) for s in learnt.sums]).cast("array<long>")
     squares = F.zip_with("steps", sums, lambda x, s: (n * x - s) * (n * x - s))
     deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda total, x: total + x)
-    white = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(whitening.whiten(F.col("steps"), learnt)).alias("at", "whitened"))
+    white = rows.select("vec_id", deviation.alias("deviation"), whitening.whiten(F.col("steps"), learnt).alias("white"))
+    white = white.select("vec_id", "deviation", F.posexplode("white").alias("at", "whitened"))
     explained = F.lit(learnt.explained.tolist()).cast("array<double>")[F.col("at")]
     error = F.lit(whitening.identity_error(rows, "steps", learnt))
     return white.select("vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened", explained.alias("explained"), error.alias("identity_error"))
+
+
+def score_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document by a suffix tree, learnt without a seventh of the documents."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = suffixes.score(docs, ~held_out)
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
