@@ -9,19 +9,22 @@ from the cheapest earlier cut within reach, which a monotone queue gives in cons
 
 from __future__ import annotations
 
+import os
+import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from closeflow.llm.words import WordIds, small_batches
 
 #: Cost of a cut in padding tokens.
 SENTENCE_CUT, ANY_CUT = 8, 128
-#: A cut is allowed at least this often, and the stream is packed in blocks of so many tokens.
+#: A cut is allowed at least this often (or `length`, if less), and the stream is packed in blocks of so many tokens.
 STRIDE, BLOCK = 256, 1_000_000
 
 
@@ -69,7 +72,7 @@ class _Stream:
     def cut(self, last: bool) -> pa.RecordBatch:
         ids, ends = np.concatenate(self.ids), np.cumsum([len(x) for x in self.ids])
         cost = np.full(len(ids) + 1, -1, np.int32)
-        cost[::STRIDE] = ANY_CUT
+        cost[:: min(STRIDE, self.length)] = ANY_CUT
         cost[1:][self.sentence_end[ids]] = SENTENCE_CUT
         cost[ends] = cost[0] = 0
         places = np.flatnonzero(cost >= 0)
@@ -103,6 +106,32 @@ class _Stream:
         return pa.RecordBatch.from_arrays(columns, schema=self.schema)
 
 
+def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[Sequence[int]]]:
+    """A function that gives the ids of words as `tokenizer` does.
+
+    Most words are letters, maybe with a comma or full stop behind them. Where the tokenizer
+    splits off that sign and encodes letters by its merges alone, its merges are called
+    directly, which takes a third of the time. All others go through the whole tokenizer.
+    """
+    whole = lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    letters = "".join(map(chr, [*range(97, 123), *range(0xDF, 0xF7), *range(0xF8, 0x100)]))
+    pieces = [tokenizer.pre_tokenizer.pre_tokenize_str(x) if tokenizer.pre_tokenizer else [] for x in letters]
+    if not all(len(p) == 1 for p in pieces):
+        return whole
+    table = {ord(x): p[0][0] for x, p in zip(letters, pieces, strict=True)}
+    merged = lambda word: [token.id for token in tokenizer.model.tokenize(word.translate(table))]
+    if [merged("caf\u00e9s") + whole(["."])[0], merged("words") + whole([","])[0]] != whole(["Caf\u00c9s.", "WORDS,"]):
+        return whole
+    match, signs = re.compile("([a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)").fullmatch, dict(zip(("", ".", ","), ([], *whole([".", ","])), strict=True))
+
+    def encode(words: list[str]) -> list[Sequence[int]]:
+        found = [match(word) for word in words]
+        rest = iter(whole([word for word, m in zip(words, found, strict=True) if not m]))
+        return [merged(m[1].lower()) + signs[m[2]] if m else next(rest) for m in found]
+
+    return encode
+
+
 def pack(docs: DataFrame, vocabulary: str, length: int = 4096, end_id: int = 2) -> DataFrame:
     """Cut all documents into sequences of at most `length` tokens, a power of two.
 
@@ -122,10 +151,9 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 4096, end_id: int = 2)
     out = pa.schema([("doc_id", arrow), *[(n, pa.int64()) for n in ("start", "length")], ("ids", pa.binary()), *[(n, pa.int64()) for n in ("doc_tokens", "sequence_id", "offset")]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on each core
         tokenizer = Tokenizer.from_file(vocabulary)
-        encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encode = word_encoder(tokenizer)
         by_word = encode(["one two.\nthree"])[0] == sum(encode(["one", "two.", "three"]), [])
         words, end = WordIds(encode), np.array([end_id], "<u4")
         sentence_end = np.zeros(max(tokenizer.get_vocab_size(), end_id + 1), bool)

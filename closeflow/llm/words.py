@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-#: Words a worker remembers before it starts afresh, and characters it splits at once.
-REMEMBERED = 400_000
-AT_ONCE = 2_000_000
+#: Words a worker remembers at least, words it encodes at once, and characters it splits at once.
+REMEMBERED, ENCODED, AT_ONCE = 150_000, 2_000, 2_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -23,20 +23,31 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordIds(dict):
-    """Ids of words as little-endian unsigned 32-bit integers, by word."""
+class WordIds:
+    """Ids of words as little-endian unsigned 32-bit integers.
+
+    Words are kept in two generations. When the young one is full, it becomes the old one, and
+    words that come again move back, so common words stay while rare ones go.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]]):
-        super().__init__()
-        self.encode = encode
+        self.encode, self.young, self.old = encode, {}, {}
 
     def of(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of each list of words."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = list(set().union(*texts).difference(self))
-        self.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.encode(new)), strict=True))
-        return [b"".join(map(self.__getitem__, words)) for words in texts]
+        if len(self.young) > REMEMBERED:
+            self.old, self.young = self.young, {}
+        missing = set().union(*texts).difference(self.young)
+        again = missing.intersection(self.old)
+        self.young.update((word, self.old[word]) for word in again)
+        new = list(missing - again)
+        for i in range(0, len(new), ENCODED):
+            some = new[i : i + ENCODED]
+            ids = self.encode(some)
+            ends = np.cumsum([4 * len(x) for x in ids]).tolist()
+            data = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1] // 4).tobytes()
+            self.young.update(zip(some, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        return [b"".join(map(self.young.__getitem__, words)) for words in texts]
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from closeflow.llm import counting, dedup, fertility, mixing, packing, pii, sharding, toxicity
 from closeflow.llm.words import tokenizer_path
@@ -232,3 +233,21 @@ def test_toxicity_learns_terms_and_pairs(spark, odd, empty):
     both = np.array([[a, b] for a in (0, 1) for b in (0, 1)] * 50, np.float32)
     pair = toxicity.fit(both, both.prod(1), np.arange(2), steps=600)
     assert (pair.score(both[:4]) >= 0.5).tolist() == [False, False, False, True]
+
+
+def test_words_are_encoded_as_the_tokenizer_does():
+    tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    draw = random.Random(8)
+    signs = "abcxyzABZéÉßÿÀ×÷µªº.,'!?-0123ıİſŁçñ中あ́‍"
+    made = ["".join(draw.choices(signs, k=draw.randint(1, 7))) for _ in range(4000)]
+    made += ["", ".", "don't", "we'll.", "word,", "WORD.", "word.,", "a..", "straße,", "İx", *words(300, 2).split()]
+    plain = [e.ids for e in tokenizer.encode_batch(made, add_special_tokens=False)]
+    assert [list(x) for x in packing.word_encoder(tokenizer)(made)] == plain
+
+
+@pytest.mark.parametrize("length", [1, 64, 512])
+def test_short_sequences_hold_all_tokens(spark, length):
+    docs = table(spark, [(i, words(30 + 9 * i, i)) for i in range(12)])
+    pieces = packing.pack(docs, tokenizer_path("word_bpe_49k.json"), length).toPandas()
+    assert pieces.groupby("sequence_id")["length"].sum().max() <= length
+    assert (pieces.groupby("doc_id")["length"].sum() == pieces.groupby("doc_id")["doc_tokens"].first()).all()
