@@ -108,13 +108,13 @@ def measure(docs: DataFrame, vocabulary: str) -> DataFrame:
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
-        known = WordIds(lambda words: model.encode(words, num_threads=1))
+        known = WordIds(model.encode)
         is_byte = np.array([model.is_byte(i) for i in range(model.get_piece_size())])
         for batch in small_batches(batches):
             texts = [t or "" for t in batch["text"].to_pylist()]
             words = [words_of(t) for t in texts]
             rows = []
-            for text, own, ids in zip(texts, words, known.of(words), strict=True):
+            for text, own, ids in zip(texts, words, map(known.of, words), strict=True):
                 chars = sum(map(len, own))
                 counts = (len(own), chars, sum(map(text.count, SYMBOLS)), repeated_lines(text), repeated_words(own))
                 rows.append((*counts, *token_measures(np.frombuffer(ids, "<u4"), chars, is_byte)))

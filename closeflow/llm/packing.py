@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -106,30 +106,30 @@ class _Stream:
         return pa.RecordBatch.from_arrays(columns, schema=self.schema)
 
 
-def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[Sequence[int]]]:
-    """A function that gives the ids of words as `tokenizer` does.
+def word_ids(tokenizer: Tokenizer) -> WordIds:
+    """The ids that `tokenizer` gives to words.
 
     Most words are letters, maybe with a comma or full stop behind them. Where the tokenizer
-    splits off that sign and encodes letters by its merges alone, its merges are called
-    directly, which takes a third of the time. All others go through the whole tokenizer.
+    splits off that sign, ignores case and encodes letters by its merges alone, its merges are
+    called directly, which takes a third of the time. All others go through the whole tokenizer.
     """
-    whole = lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    whole = lambda word: tokenizer.encode(word, add_special_tokens=False).ids
     letters = "".join(map(chr, [*range(97, 123), *range(0xDF, 0xF7), *range(0xF8, 0x100)]))
     pieces = [tokenizer.pre_tokenizer.pre_tokenize_str(x) if tokenizer.pre_tokenizer else [] for x in letters]
     if not all(len(p) == 1 for p in pieces):
-        return whole
+        return WordIds(whole)
     table = {ord(x): p[0][0] for x, p in zip(letters, pieces, strict=True)}
     merged = lambda word: [token.id for token in tokenizer.model.tokenize(word.translate(table))]
-    if [merged("caf\u00e9s") + whole(["."])[0], merged("words") + whole([","])[0]] != whole(["Caf\u00c9s.", "WORDS,"]):
-        return whole
-    match, signs = re.compile("([a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)").fullmatch, dict(zip(("", ".", ","), ([], *whole([".", ","])), strict=True))
+    if [*merged("caf\u00e9s"), *whole("."), *merged("words"), *whole(",")] != whole("Caf\u00c9s.") + whole("WORDS,"):
+        return WordIds(whole)
+    match = re.compile("([a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)").fullmatch
+    lower = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+").fullmatch
 
-    def encode(words: list[str]) -> list[Sequence[int]]:
-        found = [match(word) for word in words]
-        rest = iter(whole([word for word, m in zip(words, found, strict=True) if not m]))
-        return [merged(m[1].lower()) + signs[m[2]] if m else next(rest) for m in found]
+    def parts(word: str) -> tuple[str, ...]:
+        found = match(word)
+        return (found[1].lower(), found[2])[: 1 + bool(found[2])] if found else (word,)
 
-    return encode
+    return WordIds(lambda word: merged(word) if lower(word) else whole(word), parts)
 
 
 def pack(docs: DataFrame, vocabulary: str, length: int = 4096, end_id: int = 2) -> DataFrame:
@@ -153,17 +153,15 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 4096, end_id: int = 2)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on each core
         tokenizer = Tokenizer.from_file(vocabulary)
-        encode = word_encoder(tokenizer)
-        by_word = encode(["one two.\nthree"])[0] == sum(encode(["one", "two.", "three"]), [])
-        words, end = WordIds(encode), np.array([end_id], "<u4")
+        words, end = word_ids(tokenizer), np.array([end_id], "<u4")
+        by_word = words["one two.\nthree"] == words.of(["one", "two.", "three"])
         sentence_end = np.zeros(max(tokenizer.get_vocab_size(), end_id + 1), bool)
         sentence_end[[i for piece, i in tokenizer.get_vocab().items() if piece.removesuffix("</w>")[-1:] in (".", "!", "?")]] = True
         stream = _Stream(out, length, sentence_end, TaskContext.get().partitionId() << 32)
         for batch in small_batches(batches):
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            ids = words.of([t.replace("\n", " ").split(" ") if by_word else [t] for t in texts])
-            for doc, x in zip(batch["doc_id"].to_pylist(), ids, strict=True):
-                stream.add(doc, np.concatenate([np.frombuffer(x, "<u4"), end]))
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                own = (text or "").replace("\n", " ").split(" ") if by_word else [text or ""]
+                stream.add(doc, np.concatenate([np.frombuffer(words.of(own), "<u4"), end]))
             if stream.waiting >= BLOCK:
                 yield stream.cut(last=False)
         if stream.waiting:

@@ -39,7 +39,9 @@ def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def judge_fertility(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Word, line and token measures of every document, and whether it is kept."""
-    return fertility.quality_rules(read_table(spark, sf_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    judged = fertility.quality_rules(read_table(spark, sf_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def count_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-#: Words a worker remembers at least, words it encodes at once, and characters it splits at once.
-REMEMBERED, ENCODED, AT_ONCE = 150_000, 2_000, 2_000_000
+#: Words a worker remembers at least, and characters it splits at once.
+REMEMBERED, AT_ONCE = 300_000, 2_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -23,31 +22,32 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordIds:
-    """Ids of words as little-endian unsigned 32-bit integers.
+class WordIds(dict):
+    """Ids of words as little-endian unsigned 32-bit integers, by word; new words are encoded when asked for.
 
     Words are kept in two generations. When the young one is full, it becomes the old one, and
-    words that come again move back, so common words stay while rare ones go.
+    words that come again move back, so common words stay while rare ones go. parts: splits a
+    word into words whose ids follow each other, or gives the word alone.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]]):
-        self.encode, self.young, self.old = encode, {}, {}
-
-    def of(self, texts: list[list[str]]) -> list[bytes]:
-        """The ids of each list of words."""
-        if len(self.young) > REMEMBERED:
-            self.old, self.young = self.young, {}
-        missing = set().union(*texts).difference(self.young)
-        again = missing.intersection(self.old)
-        self.young.update((word, self.old[word]) for word in again)
-        new = list(missing - again)
-        for i in range(0, len(new), ENCODED):
-            some = new[i : i + ENCODED]
-            ids = self.encode(some)
-            ends = np.cumsum([4 * len(x) for x in ids]).tolist()
-            data = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1] // 4).tobytes()
-            self.young.update(zip(some, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
-        return [b"".join(map(self.young.__getitem__, words)) for words in texts]
+    def __init__(self, encode: Callable[[str], Sequence[int]], parts: Callable[[str], Sequence[str]] = lambda word: (word,)):
+        super().__init__()
+        self.encode, self.parts, self.old = encode, parts, {}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.old = self.copy()
+            self.clear()
+        ids = self.old.get(word)
+        if ids is None:
+            parts = self.parts(word)
+            ids = self.of(parts) if tuple(parts) != (word,) else np.array(self.encode(word), "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+    def of(self, words: Sequence[str]) -> bytes:
+        """The ids of all words, one after the other."""
+        return b"".join(map(self.__getitem__, words))
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:

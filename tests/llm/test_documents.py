@@ -241,8 +241,9 @@ def test_words_are_encoded_as_the_tokenizer_does():
     signs = "abcxyzABZéÉßÿÀ×÷µªº.,'!?-0123ıİſŁçñ中あ́‍"
     made = ["".join(draw.choices(signs, k=draw.randint(1, 7))) for _ in range(4000)]
     made += ["", ".", "don't", "we'll.", "word,", "WORD.", "word.,", "a..", "straße,", "İx", *words(300, 2).split()]
-    plain = [e.ids for e in tokenizer.encode_batch(made, add_special_tokens=False)]
-    assert [list(x) for x in packing.word_encoder(tokenizer)(made)] == plain
+    known = packing.word_ids(tokenizer)
+    for word in made:
+        assert np.frombuffer(known[word], "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("length", [1, 64, 512])
