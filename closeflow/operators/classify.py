@@ -527,7 +527,7 @@ def isolate_failures(accounts: DataFrame, requests: DataFrame, hold_list: DataFr
 def isolate_against_plan(plan: DataFrame, hold_list: DataFrame) -> DataFrame:
     holds = (
         hold_list.select(norm("acct_number").alias(FAM), norm("fail_on").alias("_on"))
-        .where(F.col(FAM).isNotNull() & F.col("_on").isin("SUB", "MAIN"))
+        .where(F.col(FAM).isNotNull())
         .groupBy(FAM)
         .agg(F.count_if(F.col("_on") == "SUB").alias("_sub_holds"), F.count_if(F.col("_on") == "MAIN").alias("_main_holds"))
     )
@@ -537,7 +537,8 @@ def isolate_against_plan(plan: DataFrame, hold_list: DataFrame) -> DataFrame:
     sub_fires = (F.col("_sub_holds") > 0) & (code == "CLOSE_SUB_THEN_MAIN")
     main_fires = (F.col("_main_holds") > 0) & code.isin("CLOSE_SUB_THEN_MAIN", "CLOSE_MAIN_ONLY")
     fired = F.coalesce(sub_fires | main_fires, F.lit(False))
-    not_in_plan = code.isNull() | (code == "NOT_FOUND")
+    counts = (F.col("_sub_holds") > 0) | (F.col("_main_holds") > 0)  # holds at an unknown fail point never fire
+    not_in_plan = counts & (code.isNull() | (code == "NOT_FOUND"))
     fail_point = F.when(fired & F.coalesce(sub_fires, F.lit(False)), "SUB").when(fired, "MAIN")
     return j.select(
         F.col(FAM).alias("acct_number"),

@@ -7,7 +7,8 @@ all-or-nothing rules of the original workflows become decisions taken before any
 is written: a failed family or a failed run simply contributes no changes.
 
 Only rows with normal status ACTIVE ever change, and every close stamps `closed_dt`
-with the run time.
+with the run time. Where a policy takes `preview`, it is on unless turned off: the audit then
+shows the plan, with nothing marked as changed.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closeflow.context import RunContext
+from closeflow.functions import is_active
 from closeflow.operators import classify as C
 from closeflow.operators.family import FAM, attach, family_stats, prepare_master, requested_numbers, requested_stats
 from closeflow.operators.profile import missing_numbers
@@ -30,11 +32,15 @@ class CloseRun:
     """Audit rows of a run and the changes it applies (empty when the run fails).
 
     `gate` is one row with column `_pass`, for policies that are all-or-nothing for the run.
+    `faults` has a row for everything that breaks the policy's own rules; the run is only applied
+    if there is none. `expected` says per `family` how many rows the plan closes.
     """
 
     audit: DataFrame
     changes: DataFrame
     gate: DataFrame | None = None
+    faults: DataFrame | None = None
+    expected: DataFrame | None = None
 
 
 def _changes(
@@ -154,13 +160,14 @@ def close_with_reasons(accounts: DataFrame, requests: DataFrame, ctx: RunContext
         F.when(eligible, "SUCCESS").otherwise("FAIL").alias("status_flag"),
         F.when(eligible, F.lit("Closed successfully")).otherwise(F.col("eligibility_reason")).alias("status_details"),
     )
-    return CloseRun(audit, _changes(rows, due, ctx, family="acct_number"))
+    known = F.coalesce(F.col("eligibility_reason").isin(list(C.REASON_CODES)), F.lit(False))
+    return CloseRun(audit, _changes(rows, due, ctx, family="acct_number"), faults=audit.where(~known))
 
 
 # ---------------------------------------------------------------- sub-first over the whole master
 
 
-def close_sub_first(accounts: DataFrame, ctx: RunContext = RunContext(), preview: bool = False) -> CloseRun:
+def close_sub_first(accounts: DataFrame, ctx: RunContext = RunContext(), preview: bool = True) -> CloseRun:
     """Close active subs, then mains, of every family per the row-action rules."""
     rows = C.classify_row_actions(accounts)
     due = F.col("action_type").isin("CLOSE_SUB", "CLOSE_MAIN") & F.col("_act")
@@ -177,7 +184,8 @@ def close_sub_first(accounts: DataFrame, ctx: RunContext = RunContext(), preview
         (F.lit(None).cast("string") if preview else F.lit("SUCCESS")).alias("action_status"),
         due.alias("changed"),
     )
-    return CloseRun(audit, _changes(rows, due, ctx, family="acct_number"))
+    left_open = F.col("action_type").isin("CLOSE_SUB", "CLOSE_MAIN") & is_active("new_status")
+    return CloseRun(audit, _changes(rows, due, ctx, family="acct_number"), faults=audit.where(left_open))
 
 
 # ---------------------------------------------------------------- set-based, whole run atomic
@@ -215,7 +223,7 @@ def close_set_based(
     accounts: DataFrame,
     requests: DataFrame | None,
     ctx: RunContext = RunContext(),
-    preview: bool = False,
+    preview: bool = True,
     only: str | None = None,
     also: str | None = None,
 ) -> CloseRun:
@@ -240,11 +248,12 @@ def close_dup_guard(
     requests: DataFrame,
     ctx: RunContext = RunContext(),
     override: bool = False,
-    preview: bool = False,
+    preview: bool = True,
 ) -> CloseRun:
     """Set-based close that holds duplicate families unless overridden; all-or-nothing for the run."""
     rows, facts = C.set_based_rows(accounts, requests, dup_guard=True, override=override)
-    return CloseRun(*_set_based_run(rows, facts, ctx, preview))
+    due = F.when(F.col("eligible_close"), F.col("main_active") + F.col("sub_active")).otherwise(F.lit(0)).cast("bigint")
+    return CloseRun(*_set_based_run(rows, facts, ctx, preview), expected=facts.select(F.col(FAM).alias("family"), due.alias("expected_to_close")))
 
 
 # ---------------------------------------------------------------- cascade with hold list
@@ -300,6 +309,22 @@ def close_cascade(
     return CloseRun(results, _changes(rows, due, ctx))
 
 
+def close_requested(accounts: DataFrame, requests: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
+    """Close all active mains and subs of requested numbers: an audit row for each changed account."""
+    master = prepare_master(accounts).where(F.col("_act") & (F.col("_main") | F.col("_sub")))
+    return master.join(requested_numbers(requests), FAM, "left_semi").select(
+        F.lit(ctx.run_id).alias("run_id"),
+        "acct_id",
+        F.col(FAM).alias("acct_number"),
+        "acct_type",
+        F.col("status").alias("prev_status"),
+        F.lit("CLOSED").alias("new_status"),
+        F.col("closed_dt").alias("prev_closed_dt"),
+        ctx.ts().alias("new_closed_dt"),
+        ctx.ts().alias("change_ts"),
+    )
+
+
 # ---------------------------------------------------------------- typed quarantine
 
 

@@ -52,7 +52,17 @@ def reconcile_families(
     accounts: DataFrame, requests: DataFrame | None, ctx: RunContext = RunContext()
 ) -> DataFrame:
     """Per in-scope family of the set-based close: seven expected counts beside three actual ones."""
-    return reconcile_from_audit(K.close_set_based(accounts, requests, ctx).audit, ctx)
+    return reconcile_from_audit(K.close_set_based(accounts, requests, ctx, preview=False).audit, ctx)
+
+
+def compare_counts(expected: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per family and, with a null number, for the whole run: rows the plan closes against rows changed."""
+    actual = changes.groupBy("family").agg(F.count(F.lit(1)).alias("_closed"))
+    counts = expected.join(actual, "family", "left").select(F.col("family").alias("acct_number"), "expected_to_close", _z(F.col("_closed")).alias("actual_closed"))
+    total = counts.agg(
+        F.lit(None).cast("string").alias("acct_number"), _z(F.sum("expected_to_close")).alias("expected_to_close"), _z(F.sum("actual_closed")).alias("actual_closed")
+    )
+    return counts.unionByName(total).withColumn("matched", F.col("expected_to_close") == F.col("actual_closed"))
 
 
 def expected_vs_actual(
@@ -60,24 +70,8 @@ def expected_vs_actual(
 ) -> DataFrame:
     """Per family and for the whole run, rows the duplicate-guarded close expected to close
     against rows it changed."""
-    _, facts = C.set_based_rows(accounts, requests, dup_guard=True, override=override)
-    run = K.close_dup_guard(accounts, requests, ctx, override=override)
-    actual = run.changes.groupBy(F.col("family").alias(FAM)).agg(F.count(F.lit(1)).alias("_act_n"))
-    j = facts.join(actual, FAM, "left").select(
-        F.col(FAM).alias("acct_number"),
-        F.when(F.col("eligible_close"), F.col("main_active") + F.col("sub_active"))
-        .otherwise(F.lit(0))
-        .cast("bigint")
-        .alias("expected_to_close"),
-        _z(F.col("_act_n")).alias("actual_closed"),
-    )
-    fam_rows = j.withColumn("matched", F.col("expected_to_close") == F.col("actual_closed"))
-    run_row = j.agg(
-        F.lit(None).cast("string").alias("acct_number"),
-        _z(F.sum("expected_to_close")).alias("expected_to_close"),
-        _z(F.sum("actual_closed")).alias("actual_closed"),
-    ).withColumn("matched", F.col("expected_to_close") == F.col("actual_closed"))
-    return fam_rows.unionByName(run_row)
+    run = K.close_dup_guard(accounts, requests, ctx, override=override, preview=False)
+    return compare_counts(run.expected, run.changes)
 
 
 def family_metrics(accounts: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
@@ -86,7 +80,7 @@ def family_metrics(accounts: DataFrame, ctx: RunContext = RunContext()) -> DataF
     Rows are eligible when their action starts with CLOSE. Counted on the run's audit,
     whose new_status is each row's status after the run.
     """
-    audit = K.close_sub_first(accounts, ctx).audit
+    audit = K.close_sub_first(accounts, ctx, preview=False).audit
     elig = F.col("action_type").startswith("CLOSE")
     act = is_active("new_status")
     clo = F.coalesce(F.upper(F.rtrim("new_status")) == "CLOSED", F.lit(False))

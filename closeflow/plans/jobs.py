@@ -10,6 +10,7 @@ applied run (preview off) without writing anything; applying a run is done by
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,14 @@ from closeflow.context import RunContext
 from closeflow.operators import audit as A
 from closeflow.operators import classify as C
 from closeflow.operators import close as K
+from closeflow.operators import history as H
 from closeflow.operators import migrate as MG
 from closeflow.operators import prepare as P
 from closeflow.operators import profile as PR
 from closeflow.operators import reconcile as R
 from closeflow.operators import update as U
+from closeflow.plans import versions as V
+from closeflow.plans.store import shared_dir
 from closeflow.sources import TABLES, read_table
 
 CTX = RunContext()
@@ -187,22 +191,22 @@ def close_with_reasons_job(spark: SparkSession, root: str) -> DataFrame:
 
 def close_sub_first_job(spark: SparkSession, root: str) -> DataFrame:
     """Sub-first close of the whole master, one row per account."""
-    return K.close_sub_first(_t(spark, root, "accounts"), CTX).audit
+    return K.close_sub_first(_t(spark, root, "accounts"), CTX, preview=False).audit
 
 
 def close_set_based_job(spark: SparkSession, root: str) -> DataFrame:
     """Set-based close of the requested families, all-or-nothing for the run."""
-    return K.close_set_based(*_acc_req(spark, root), CTX).audit
+    return K.close_set_based(*_acc_req(spark, root), CTX, preview=False).audit
 
 
 def close_set_based_all(spark: SparkSession, root: str) -> DataFrame:
     """Set-based close with no request list: every family in scope."""
-    return K.close_set_based(_t(spark, root, "accounts"), None, CTX).audit
+    return K.close_set_based(_t(spark, root, "accounts"), None, CTX, preview=False).audit
 
 
 def close_dup_guard_job(spark: SparkSession, root: str) -> DataFrame:
     """Duplicate-guarded set-based close, all-or-nothing for the run."""
-    return K.close_dup_guard(*_acc_req(spark, root), CTX).audit
+    return K.close_dup_guard(*_acc_req(spark, root), CTX, preview=False).audit
 
 
 def close_cascade_job(spark: SparkSession, root: str) -> DataFrame:
@@ -243,7 +247,7 @@ def close_one_family(spark: SparkSession, root: str, only: str | None = None, al
     """
     accounts, requests = _acc_req(spark, root)
     if only is not None:
-        return K.close_set_based(accounts, requests, CTX, only=only, also=also).audit
+        return K.close_set_based(accounts, requests, CTX, only=only, also=also, preview=False).audit
     pick = (
         PR.request_coverage(accounts, requests)
         .where(F.col("exists_in_stage") & F.col("exists_in_tmp"))
@@ -252,7 +256,7 @@ def close_one_family(spark: SparkSession, root: str, only: str | None = None, al
         .select(F.col("acct_number").alias("_only"))
     )
     one = requests.join(F.broadcast(pick), F.upper(F.rtrim("acct_number")) == F.col("_only"), "left_semi")
-    return K.close_set_based(accounts, one, CTX).audit
+    return K.close_set_based(accounts, one, CTX, preview=False).audit
 
 
 # ---------------------------------------------------------------- audit and ledger
@@ -519,3 +523,125 @@ def migrated_master(spark: SparkSession, root: str) -> DataFrame:
     plan = MG.migrate_accounts(ca, am, nl, CTX)
     valid = plan["classes"].where(F.col("mapping_class") != "LEGACY_NOT_FOUND")
     return MG.migrated_master(ca, valid, plan["inserts"], CTX)
+
+
+# ---------------------------------------------------------------- consecutive runs on one master
+
+
+def _new_base(spark: SparkSession, job: str) -> str:
+    """A new folder for a job that starts from the given tables, not from what earlier runs left."""
+    return f"{shared_dir(spark)}/closeflow/{job}-{uuid.uuid4().hex}"
+
+
+def close_backlog_job(spark: SparkSession, root: str) -> DataFrame:
+    """Three close runs over the request backlog, oldest requests first, each on the master that the run before left."""
+    accounts, requests = _acc_req(spark, root)
+    base, report = _new_base(spark, "backlog"), None
+    V.first_version(spark, base, accounts)
+    ends = ["2025-01-01", "2026-01-01"]
+    for run, (since, until) in enumerate(zip([None, *ends], [*ends, None], strict=True), 1):
+        loaded = F.col("loaded_at")
+        due = requests.where((loaded >= since if since else F.lit(True)) & (loaded < until if until else F.lit(True)))
+        ctx = RunContext(f"backlog-{run}", CTX.run_ts, CTX.user)
+        before = V.read_version(spark, V.newest(spark, base))
+        version = V.run_on_newest(spark, base, ctx, lambda master, due=due, ctx=ctx: K.close_requested(master, due, ctx))
+        closed = spark.read.parquet(version.audit).groupBy("acct_number").agg(
+            F.count_if(F.col("acct_type") == 1).alias("closed_mains"), F.count_if(F.col("acct_type") == 2).alias("closed_subs")
+        )
+        plan = C.classify_cascade(before, due).select(F.lit(run).alias("run_no"), "acct_number", "action_code")
+        part = plan.join(closed, "acct_number", "left").fillna(0).select("run_no", "acct_number", "action_code", "closed_mains", "closed_subs")
+        report = part if report is None else report.union(part)
+    return report
+
+
+def close_rival_runs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Two runs planned on the same master: the later one is refused, and planned and published again on the newest."""
+    accounts, requests = _acc_req(spark, root)
+    base = _new_base(spark, "rivals")
+    first = V.first_version(spark, base, accounts)
+    early = F.col("loaded_at") < "2025-07-01"
+    report = None
+    for attempt, run in enumerate("ABB", 1):
+        start = first if attempt < 3 else V.newest(spark, base)
+        ctx = RunContext(f"rival-{run}", CTX.run_ts, CTX.user)
+        audit = K.close_requested(V.read_version(spark, start), requests.where(early if run == "A" else ~early), ctx)
+        try:
+            audit, result = spark.read.parquet(V.publish_changes(spark, base, ctx, start, audit).audit), "PUBLISHED"
+        except V.NewerVersion:
+            result = "REFUSED"
+        part = audit.select(
+            F.lit(attempt).alias("attempt"), F.lit(run).alias("run"), F.lit(start.number).alias("started_from"), "acct_id", "acct_number", F.lit(result).alias("result")
+        )
+        report = part if report is None else report.union(part)
+    return report
+
+
+def close_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whole master after closing what the newest day's files request; only the parts with closed accounts are rewritten."""
+    accounts, requests = _acc_req(spark, root)
+    base = _new_base(spark, "daily")
+    V.first_version(spark, base, accounts)
+    day = requests.agg(F.max("loaded_at").cast("date").alias("day")).first()["day"]
+    due = requests.where(F.col("loaded_at") >= F.lit(day).cast("timestamp_ntz"))
+    version = V.run_on_newest(spark, base, CTX, lambda master: K.close_requested(master, due, CTX))
+    closed = spark.read.parquet(version.audit).select("acct_id", F.lit(True).alias("closed"))
+    return V.read_version(spark, version).join(closed, "acct_id", "left").select(*accounts.columns, F.coalesce("closed", F.lit(False)).alias("closed"))
+
+
+def undo_close_runs_job(spark: SparkSession, root: str, since: str = "2024-04-01", until: str = "2025-04-01") -> DataFrame:
+    """Undo all successful runs started in a period, as a run of its own; accounts changed again since are left alone."""
+    accounts, log, events = _t(spark, root, "accounts"), _t(spark, root, "change_log"), _t(spark, root, "run_events")
+    base = _new_base(spark, "undo")
+    V.first_version(spark, base, accounts)
+    path = f"{base}/undone"
+    H.undone_closes(accounts, log, events, since, until).write.parquet(path)
+    undone = spark.read.parquet(path)
+    ctx = RunContext("undo-1", CTX.run_ts, CTX.user)
+
+    def plan(master: DataFrame) -> DataFrame:
+        now = master.select("acct_id", "acct_type", F.col("status").alias("prev_status"), F.col("closed_dt").alias("prev_closed_dt"))
+        return undone.where("result = 'RESTORED'").join(now, "acct_id").select(
+            F.lit(ctx.run_id).alias("run_id"), "acct_id", "acct_number", "acct_type", "prev_status", F.col("restored_status").alias("new_status"),
+            "prev_closed_dt", F.col("restored_closed_dt").alias("new_closed_dt"), ctx.ts().alias("change_ts"),
+        )
+
+    V.run_on_newest(spark, base, ctx, plan)
+    return undone
+
+
+# ---------------------------------------------------------------- what earlier runs left
+
+
+def audit_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts whose master row disagrees with the last change that a successful run audited."""
+    return H.audit_drift(_t(spark, root, "accounts"), _t(spark, root, "change_log"), _t(spark, root, "run_events"))
+
+
+def requests_vs_closes(spark: SparkSession, root: str) -> DataFrame:
+    """Per number, its requests beside the closes that successful runs audited."""
+    return H.requests_vs_closes(_t(spark, root, "close_requests"), _t(spark, root, "change_log"), _t(spark, root, "run_events"))
+
+
+def trace_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Per request line, the runs that took it up and what they closed."""
+    return H.trace_requests(*[_t(spark, root, name) for name in ("close_requests", "run_requests", "run_events", "change_log")])
+
+
+def month_end_status(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts by type and status at each month end from 2024 to 2026."""
+    return H.month_end_status(_t(spark, root, "accounts"), _t(spark, root, "change_log"), _t(spark, root, "run_events"), "2024-01-01", 36)
+
+
+def stale_holds(spark: SparkSession, root: str) -> DataFrame:
+    """Holds that cannot work as meant."""
+    return H.stale_holds(_t(spark, root, "hold_list"), *_acc_req(spark, root))
+
+
+def close_dup_guard_override(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate-guarded close with duplicates overridden."""
+    return K.close_dup_guard(*_acc_req(spark, root), CTX, override=True, preview=False).audit
+
+
+def close_quarantine_blocking(spark: SparkSession, root: str) -> DataFrame:
+    """Typed close in which an active quarantined sub keeps its family from closing."""
+    return K.close_quarantine(*_acc_req(spark, root), CTX, dup_subs_block_main=True).audit

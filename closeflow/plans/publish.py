@@ -70,7 +70,7 @@ def publish_close_run(
     folder = attempt_dir(base, "runs", ctx.run_id)
     datasets: dict[str, tuple[str, int]] = {}
     try:
-        run = K.close_set_based(accounts, requests, ctx)
+        run = K.close_set_based(accounts, requests, ctx, preview=False)
         audit_path = f"{folder}/audit"
         guards = input_guards(accounts, requests, ctx) if requests is not None else None
         if guards is not None and not guards.isEmpty():  # nothing to close: say why, and leave the master as it is
@@ -114,8 +114,8 @@ def apply_close_run(
     """Apply any policy's run: write its audit and the new master (changed rows replaced by
     acct_id), with ledger events around the writes. A preview writes nothing and returns {}.
 
-    The master is only written if the run passes its gate and `faults` has no row (for example
-    rows that `rule_coverage` or `residual_active` report). Otherwise the audit is written and
+    The master is only written if the run passes its gate, and neither the run's own `faults` nor
+    those given here have a row (for example rows that `residual_active` reports). Otherwise the audit is written and
     the run is recorded as FAILED. The audit follows the master, so it tells of no close that
     did not happen.
 
@@ -136,7 +136,7 @@ def apply_close_run(
         if stage is not None:
             paths["stage"] = f"{folder}/stage"
             counts["stage"] = _write(stage, paths["stage"])
-        passed = (run.gate is None or run.gate.first()["_pass"]) and (faults is None or faults.isEmpty())
+        passed = (run.gate is None or run.gate.first()["_pass"]) and all(f is None or f.isEmpty() for f in (run.faults, faults))
         if not passed:
             paths = {k: v for k, v in paths.items() if k in ("audit", "stage")}
             counts["audit"] = _write(run.audit, paths["audit"])
@@ -146,6 +146,9 @@ def apply_close_run(
         changes = spark.read.parquet(paths["changes"]).drop("family", "acct_type")
         counts["accounts"] = _write(R.apply_changes(accounts, changes), paths["accounts"])
         counts["audit"] = _write(run.audit, paths["audit"])
+        if run.expected is not None:
+            paths["expected_vs_actual"] = f"{folder}/expected_vs_actual"
+            counts["expected_vs_actual"] = _write(R.compare_counts(run.expected, spark.read.parquet(paths["changes"])), paths["expected_vs_actual"])
     except Exception as e:
         append_event(spark, base, ctx, "FAILED", {"error": str(e)})
         raise

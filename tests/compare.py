@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+from datetime import date
 
 import duckdb
 import pandas as pd
@@ -27,6 +28,8 @@ def _cell(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None).isoformat()
+    if type(v) is date:  # DuckDB gives dates as timestamps
+        return f"{v.isoformat()}T00:00:00"
     if hasattr(v, "isoformat"):
         return v.isoformat()
     if isinstance(v, (list, tuple)):

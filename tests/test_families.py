@@ -64,7 +64,7 @@ def test_reason_codes(spark):
 
 def test_set_based_gate_fails_on_active_unknown_type(spark):
     acc, req = accounts(spark), requests(spark)
-    run = K.close_set_based(acc, req, RunContext())
+    run = K.close_set_based(acc, req, RunContext(), preview=False)
     rows = run.audit.collect()
     assert all(r.fail_reason == K.GATE_FAIL for r in rows)  # E6 keeps an active type-3 row
     assert not any(r.change_flag for r in rows)
@@ -74,7 +74,7 @@ def test_set_based_gate_fails_on_active_unknown_type(spark):
 def test_set_based_passes_without_blocker(spark):
     acc = accounts(spark)
     req = requests(spark, ["G1", "G3", "G4", "E3"])
-    audit = K.close_set_based(acc, req, RunContext()).audit
+    audit = K.close_set_based(acc, req, RunContext(), preview=False).audit
     flagged = {r.acct_id for r in audit.where("change_flag").collect()}
     active_due = {r.acct_id for r in audit.collect() if r.action_type.startswith("CLOSE") and r.prev_status.strip().upper() == "ACTIVE"}
     assert flagged == active_due and flagged
@@ -85,7 +85,7 @@ def test_closing_keeps_rows_and_is_idempotent(spark):
     acc = accounts(spark)
     req = requests(spark, ["G1", "G3", "E3"])
     ctx = RunContext()
-    run = K.close_set_based(acc, req, ctx)
+    run = K.close_set_based(acc, req, ctx, preview=False)
     after = R.apply_changes(acc, run.changes.drop("family", "acct_type"))
     assert after.count() == acc.count()
     again = R.apply_changes(after, K.close_set_based(after, req, ctx).changes.drop("family", "acct_type"))

@@ -78,7 +78,7 @@ def test_set_based_gate_matches_rules(spark, rows, requested):
                     due.add(i)
                 elif s == "ACTIVE":
                     blocked = True
-    run = K.close_set_based(acc, req, RunContext())
+    run = K.close_set_based(acc, req, RunContext(), preview=False)
     flagged = {r.acct_id for r in run.audit.collect() if r.change_flag}
     assert flagged == (set() if blocked else due)
     assert {r.acct_id for r in run.changes.collect()} == flagged
@@ -329,7 +329,7 @@ def test_dup_guard_matches_rules(spark, rows, requested, override):
                     due.add(i)
                 elif s == "ACTIVE":
                     blocked = True
-    run = K.close_dup_guard(acc, req, RunContext(), override=override)
+    run = K.close_dup_guard(acc, req, RunContext(), override=override, preview=False)
     assert {r.acct_id for r in run.audit.collect() if r.change_flag} == (set() if blocked else due)
 
 

@@ -166,7 +166,7 @@ def test_restarted_run_equals_uninterrupted_run(spark, scratch):
     stopped = os.path.join(scratch, "stopped")
     clean = os.path.join(scratch, "clean")
     ctx = RunContext(run_id="r-7")
-    run = K.close_sub_first(acc, ctx)
+    run = K.close_sub_first(acc, ctx, preview=False)
     # a first attempt that stopped after STARTED, leaving a partial audit behind
     append_event(spark, stopped, ctx, "STARTED", {"mode": "apply"})
     run.audit.limit(3).write.parquet(os.path.join(stopped, "runs", "run_id=r-7", "attempt=partial", "audit"))
@@ -198,7 +198,7 @@ def test_strict_groups_apply_stamps_closed_rows(spark, scratch):
 def test_failed_duplicate_guard_writes_no_master(spark, scratch):
     acc, req = accounts(spark), requests(spark, ["G1", "E6"])
     ctx = RunContext(run_id="guard-1")
-    paths = apply_close_run(spark, acc, K.close_dup_guard(acc, req, ctx), scratch, ctx, preview=False)
+    paths = apply_close_run(spark, acc, K.close_dup_guard(acc, req, ctx, preview=False), scratch, ctx, preview=False)
     assert set(paths) == {"audit"}
     assert run_ledger(read_ledger(spark, scratch)).first().status == "FAILED"
 
