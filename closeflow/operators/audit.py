@@ -143,7 +143,7 @@ def error_records(family_failures: DataFrame, run_gate: DataFrame, ctx: RunConte
 
 # ---------------------------------------------------------------- run ledger
 
-def _rank(event: Column) -> Column:
+def event_rank(event: Column) -> Column:
     return (
         F.when(event == "SUCCESS", F.lit(2))
         .when(event == "FAILED", F.lit(1))
@@ -162,7 +162,7 @@ def run_ledger(events: DataFrame) -> DataFrame:
     e = events.select("run_id", "event", "event_ts", "comments")
     per_event = e.groupBy("run_id", "event_ts", "event").agg(F.min("comments").alias("comments"))
     chosen = per_event.groupBy("run_id").agg(
-        F.max(F.struct("event_ts", _rank(F.col("event")).alias("rank"), "event", "comments")).alias("c"),
+        F.max(F.struct("event_ts", event_rank(F.col("event")).alias("rank"), "event", "comments")).alias("c"),
         F.min(F.when(F.col("event") == "STARTED", F.col("event_ts"))).alias("started_at"),
         F.max(F.when(F.col("event") == "STARTED", F.col("event_ts"))).alias("last_started_at"),
         F.count_if(F.col("event") == "STARTED").alias("starts"),

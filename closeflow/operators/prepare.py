@@ -134,51 +134,34 @@ def repeated_requests(requests: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- column profile
 
 
+#: Standard error of a distinct count by sketch. A column with this share less of distinct values than rows repeats.
+SKETCH_ERROR, CLEARLY_LESS = 0.01, 0.1
+
+
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per column of each table: type, nulls, longest text and uniqueness, measured.
 
-    Each table is scanned once by one aggregate holding every column's counts; the
-    aggregate row is then unpivoted into one row per column.
+    One scan of a table measures all its columns. Distinct values are estimated by sketches,
+    which rule out most columns as unique. Only columns without nulls that have about as many
+    values as rows are then searched for a repeated value.
     """
-    out = None
+    found = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
+        measures = [F.count("*").alias("rows")]
         for i, field in enumerate(df.schema.fields):
-            c = F.col(f"`{field.name}`")
-            aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
-            aggs.append(F.count_distinct(c).alias(f"_d{i}"))
-            if isinstance(field.dataType, StringType):
-                aggs.append(F.max(F.char_length(c)).alias(f"_l{i}"))
-            else:
-                aggs.append(F.lit(None).cast("int").alias(f"_l{i}"))
-        a = df.agg(*aggs)
-        rows = F.array(
-            *[
-                F.struct(
-                    F.lit(field.name).alias("column_name"),
-                    F.lit(i + 1).alias("ordinal"),
-                    F.lit(field.dataType.simpleString()).alias("data_type"),
-                    F.col(f"_n{i}").alias("null_count"),
-                    F.col(f"_d{i}").alias("distinct_count"),
-                    F.col(f"_l{i}").cast("int").alias("max_length"),
-                )
-                for i, field in enumerate(df.schema.fields)
-            ]
-        )
-        part = a.select(F.lit(name).alias("table_name"), F.col("_rows").alias("row_count"), F.explode(rows).alias("c")).select(
-            "table_name",
-            "c.column_name",
-            F.col("c.ordinal").cast("int").alias("ordinal"),
-            "c.data_type",
-            "row_count",
-            F.col("c.null_count").cast("bigint").alias("null_count"),
-            (F.col("c.null_count") > 0).alias("is_nullable"),
-            "c.max_length",
-            ((F.col("c.null_count") == 0) & (F.col("c.distinct_count") == F.col("row_count"))).alias("is_unique"),
-            F.lit(False).alias("is_identity"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+            column = F.col(f"`{field.name}`")
+            length = F.max(F.char_length(column)) if isinstance(field.dataType, StringType) else F.lit(None).cast("int")
+            measures += [F.count_if(column.isNull()).alias(f"nulls{i}"), F.approx_count_distinct(column, SKETCH_ERROR).alias(f"distinct{i}"), length.alias(f"length{i}")]
+        measured = df.agg(*measures).first()
+        rows = measured["rows"]
+        for i, field in enumerate(df.schema.fields):
+            nulls = measured[f"nulls{i}"]
+            is_unique = nulls == 0 and measured[f"distinct{i}"] >= (1 - CLEARLY_LESS) * rows
+            if is_unique and rows:
+                is_unique = df.groupBy(F.col(f"`{field.name}`")).agg(F.count("*").alias("_n")).where("_n > 1").isEmpty()
+            found.append((name, field.name, i + 1, field.dataType.simpleString(), rows, nulls, nulls > 0, measured[f"length{i}"], is_unique, False))
+    schema = "table_name string, column_name string, ordinal int, data_type string, row_count long, null_count long, is_nullable boolean, max_length int, is_unique boolean, is_identity boolean"
+    return next(iter(tables.values())).sparkSession.createDataFrame(found, schema)
 
 
 # ---------------------------------------------------------------- masking

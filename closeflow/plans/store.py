@@ -44,6 +44,13 @@ def attempt_dir(base: str, area: str, run_id: str) -> str:
     return f"{base.rstrip('/')}/{area}/run_id={run_id}/attempt={uuid.uuid4().hex}"
 
 
+def found_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a pattern, in the order of their names; none if nothing is there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
 def ledger_path(base: str) -> str:
     return f"{base.rstrip('/')}/ledger"
 

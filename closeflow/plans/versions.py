@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from closeflow.context import RunContext
 from closeflow.functions import norm
 from closeflow.operators.reconcile import apply_changes
-from closeflow.plans.store import append_event, attempt_dir
+from closeflow.plans.store import append_event, attempt_dir, found_paths
 
 #: Parts of a new master. More parts mean less rewriting by small runs and more files.
 PARTS = 32
@@ -56,12 +56,6 @@ def _folder(base: str) -> str:
     return f"{base.rstrip('/')}/master"
 
 
-def _found(spark: SparkSession, pattern: str) -> list[str]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(f.getPath().toString() for f in found or [])
-
-
 def _versions(spark: SparkSession, paths: str | list[str]) -> list[Version]:
     rows = spark.read.schema(FILE_SCHEMA).json(paths).collect() if paths else []
     return [Version(**r.asDict())._replace(parts={int(part): folder for part, folder in r.parts.items()}) for r in rows]
@@ -69,7 +63,7 @@ def _versions(spark: SparkSession, paths: str | list[str]) -> list[Version]:
 
 def newest(spark: SparkSession, base: str) -> Version | None:
     """The newest version of the master, or None before the first."""
-    files = _found(spark, f"{_folder(base)}/version-*.json")
+    files = found_paths(spark, f"{_folder(base)}/version-*.json")
     return _versions(spark, files[-1])[0] if files else None
 
 
@@ -83,7 +77,7 @@ def read_version(spark: SparkSession, version: Version, parts: list[int] | None
 def _write_parts(rows: DataFrame, folder: str, count: int) -> dict[int, str]:
     """Write rows by part and return the folder of each. A part with a very large family is written by several tasks."""
     rows.withColumn("_part", part_of(count)).hint("rebalance", "_part").write.partitionBy("_part").parquet(folder)
-    return {int(path.rpartition("=")[2]): path for path in _found(rows.sparkSession, f"{folder}/_part=*")}
+    return {int(path.rpartition("=")[2]): path for path in found_paths(rows.sparkSession, f"{folder}/_part=*")}
 
 
 def _publish(spark: SparkSession, base: str, version: Version) -> Version:
@@ -120,7 +114,7 @@ def publish_changes(spark: SparkSession, base: str, ctx: RunContext, start: Vers
     accounts are written. Raises NewerVersion, and changes nothing, if another run has
     published since `start`. A run that has published before returns its version again.
     """
-    done = [v for v in _versions(spark, _found(spark, f"{_folder(base)}/version-*.json")) if v.run_id == ctx.run_id]
+    done = [v for v in _versions(spark, found_paths(spark, f"{_folder(base)}/version-*.json")) if v.run_id == ctx.run_id]
     if done:
         return done[0]
     append_event(spark, base, ctx, "STARTED", {"started_from": start.number})

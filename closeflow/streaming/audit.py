@@ -1,8 +1,7 @@
 """Running counts of audit rows per run and action as the audit log streams in.
 
-Two streaming queries share one landing folder. The first drops exact repeated rows
-(state evicted by a watermark on `logged_at`, the arrival time, so rows logged late
-relative to their change are kept) and counts rows, changed rows and the change-time
+Two streaming queries share one landing folder. The first drops exact repeated rows,
+without a time limit, and counts rows, changed rows and the change-time
 span per (run, action). The second keeps the distinct (run, action, account) keys in
 the state store and counts accounts per (run, action). Each writes updated groups per
 micro-batch; :func:`read_audit_counts` joins the newest rows of both.
@@ -23,7 +22,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from closeflow.streaming.requests import _upsert_batches
+from closeflow.streaming.sinks import drop_repeated_rows, newest_by, read_newest
 
 LOG_SCHEMA = StructType(
     [
@@ -59,12 +58,7 @@ def start_audit_counts(
             r = r.option("maxFilesPerTrigger", files_per_batch)
         return r.parquet(landing)
 
-    rows = (
-        source()
-        # no watermark: rows that arrive late still count, as they do in the other query
-        .dropDuplicates(LOG_SCHEMA.fieldNames())
-    )
-    counts = rows.groupBy("run_id", "action_type").agg(
+    counts = drop_repeated_rows(source()).groupBy("run_id", "action_type").agg(
         F.count(F.lit(1)).alias("log_rows"),
         F.count_if(F.coalesce(F.col("change_flag"), F.lit(False))).alias("changed_rows"),
         F.min("change_ts").alias("first_change_ts"),
@@ -79,7 +73,7 @@ def start_audit_counts(
     queries = []
     for name, df in (("rows", counts), ("accounts", accounts)):
         w = df.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/{name}").foreachBatch(
-            _upsert_batches(f"{sink}/{name}")
+            newest_by(f"{sink}/{name}", ["run_id", "action_type"])
         )
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
         queries.append(w.start())
@@ -89,21 +83,10 @@ def start_audit_counts(
 def read_audit_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Current counts per (run_id, action_type)."""
     keys = ["run_id", "action_type"]
-    rows = spark.read.parquet(f"{sink}/rows").groupBy(*keys).agg(
-        F.max(F.struct("batch_id", "log_rows", "changed_rows", "first_change_ts", "last_change_ts")).alias("r")
-    )
-    accts = spark.read.parquet(f"{sink}/accounts").groupBy(*keys).agg(
-        F.max(F.struct("batch_id", "account_count")).alias("a")
-    )
-    j = rows.join(accts, keys, "left")
-    return j.select(
-        *keys,
-        F.col("r.log_rows").alias("log_rows"),
-        F.col("r.changed_rows").alias("changed_rows"),
-        F.coalesce(F.col("a.account_count"), F.lit(0)).cast("bigint").alias("account_count"),
-        F.col("r.first_change_ts").alias("first_change_ts"),
-        F.col("r.last_change_ts").alias("last_change_ts"),
-    )
+    rows = read_newest(spark, f"{sink}/rows", keys).drop("batch_id")
+    accounts = read_newest(spark, f"{sink}/accounts", keys).drop("batch_id")
+    joined = rows.join(accounts, keys, "left").withColumn("account_count", F.coalesce("account_count", F.lit(0)))
+    return joined.select(*keys, "log_rows", "changed_rows", "account_count", "first_change_ts", "last_change_ts")
 
 
 def audit_counts(log: DataFrame) -> DataFrame:

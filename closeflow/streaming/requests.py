@@ -2,25 +2,18 @@
 
 The stream is read from a landing folder of Parquet files. Reloaded lines are exact
 copies (same file, line and load time), so they are dropped by a deduplication keyed on
-(batch_file, line_no, loaded_at) whose state is evicted once the load-time watermark
-passes. Late lines (requested long before they were loaded) are never dropped: lateness
-is measured on the load time, which only grows.
-
-Each micro-batch writes the numbers it updated into its own folder of the sink; the
-current summary is the newest row per number (see :func:`read_request_summary`). A
-replayed micro-batch after a restart writes identical rows, so reading stays exact.
+(batch_file, line_no, loaded_at). It has no time limit, so a file counts whenever it lands.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from closeflow.functions import norm
+from closeflow.streaming.sinks import newest_by, read_newest
 
 REQUEST_SCHEMA = StructType(
     [
@@ -36,14 +29,6 @@ REQUEST_SCHEMA = StructType(
 )
 
 
-def _upsert_batches(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{sink.rstrip('/')}/batch={batch_id:09d}-{uuid.uuid4().hex}"
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(path)
-
-    return write
-
-
 def start_request_summary(
     spark: SparkSession,
     landing: str,
@@ -69,7 +54,7 @@ def start_request_summary(
         F.max("loaded_at").alias("last_loaded_at"),
     )
     writer = summary.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        _upsert_batches(sink)
+        newest_by(sink, ["acct_number"])
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -77,16 +62,4 @@ def start_request_summary(
 
 def read_request_summary(spark: SparkSession, sink: str) -> DataFrame:
     """The current summary: the newest row of every number across the sink's batches."""
-    rows = spark.read.parquet(sink)
-    latest = rows.groupBy("acct_number").agg(
-        F.max(
-            F.struct("batch_id", "request_lines", "typed_lines", "first_requested_at", "last_loaded_at")
-        ).alias("r")
-    )
-    return latest.select(
-        "acct_number",
-        F.col("r.request_lines").alias("request_lines"),
-        F.col("r.typed_lines").alias("typed_lines"),
-        F.col("r.first_requested_at").alias("first_requested_at"),
-        F.col("r.last_loaded_at").alias("last_loaded_at"),
-    )
+    return read_newest(spark, sink, ["acct_number"]).drop("batch_id")

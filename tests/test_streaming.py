@@ -6,7 +6,10 @@ from datetime import datetime, timedelta
 from closeflow.operators.prepare import request_summary
 from closeflow.streaming.audit import audit_counts, read_audit_counts, start_audit_counts
 from closeflow.streaming.requests import REQUEST_SCHEMA, read_request_summary, start_request_summary
+from closeflow.plans.store import LEDGER_SCHEMA
 from closeflow.streaming.audit import LOG_SCHEMA
+from closeflow.streaming.changes import read_confirmed_changes, start_confirmed_changes
+from closeflow.streaming.sinks import current_folders
 
 
 def _sorted(df):
@@ -55,3 +58,39 @@ def test_audit_stream_equals_batch(spark, scratch):
     for q in start_audit_counts(spark, f"{landing}/*", ckpt, sink):
         q.awaitTermination()
     assert _sorted(read_audit_counts(spark, sink)) == _sorted(audit_counts(df))
+
+
+def test_late_files_count_in_all_streams(spark, scratch):
+    # made-up lines: the second file to land is older than the first by months
+    request = lambda day: ("f.csv", day, "AC1", 1, None, datetime(2024, 1, 1), datetime(2024, 1, 1) + timedelta(days=day), "ops")
+    change = lambda day: ("run", 1, "AC1", 1, "CLOSE_MAIN", None, "CLOSED", None, None, True, datetime(2024, 1, 1), datetime(2024, 1, 1) + timedelta(days=day))
+    both = {"requests": (REQUEST_SCHEMA, request), "log": (LOG_SCHEMA, change)}
+    for i, day in enumerate((200, 2)):
+        for name, (schema, row) in both.items():
+            spark.createDataFrame([row(day), row(day)], schema).write.parquet(f"{scratch}/{name}/{i}")
+        queries = [start_request_summary(spark, f"{scratch}/requests/*", f"{scratch}/c1", f"{scratch}/s1"), *start_audit_counts(spark, f"{scratch}/log/*", f"{scratch}/c2", f"{scratch}/s2")]
+        for q in queries:
+            q.awaitTermination()
+    assert read_request_summary(spark, f"{scratch}/s1").first().request_lines == 2
+    assert read_audit_counts(spark, f"{scratch}/s2").first().log_rows == 2
+
+
+def test_changes_count_while_their_run_stands_and_snapshots_replace_batches(spark, scratch):
+    # made-up runs: a change arrives before its run ends, the run starts again, then succeeds again
+    log, events = f"{scratch}/log", f"{scratch}/events"
+    moment = lambda hour: datetime(2024, 1, 1) + timedelta(hours=hour)
+    change = lambda run, acct, hour, old=None, new="CLOSED": (run, acct, "A", 1, "CLOSE_MAIN", old, new, None, None, True, moment(hour), moment(hour))
+    steps = [
+        ([change("r", 1, 1), change("r", 1, 1)], ("r", "STARTED"), {}),
+        ([change("s", 1, 2), change("s", 2, 2, "X", None), change("s", 2, 2, None, "X")], ("r", "SUCCESS"), {1: (1, "r")}),
+        ([change("r", 3, 0)], ("s", "SUCCESS"), {1: (2, "s"), 2: (2, "s"), 3: (1, "r")}),
+        ([change("r", 1, 1)], ("r", "STARTED"), {1: (1, "s"), 2: (2, "s")}),
+        ([change("x", 9, 1)], ("r", "SUCCESS"), {1: (2, "s"), 2: (2, "s"), 3: (1, "r")}),
+    ]
+    for i, (rows, (run, event), want) in enumerate(steps):
+        spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{log}/{i}")
+        spark.createDataFrame([(run, event, moment(10 + i), "ops", None)], LEDGER_SCHEMA).write.parquet(f"{events}/{i}")
+        for q in start_confirmed_changes(spark, f"{log}/*", f"{events}/*", f"{scratch}/c", f"{scratch}/s", snapshot_every=2):
+            q.awaitTermination()
+        assert {r.acct_id: (r.changes, r.run_id) for r in read_confirmed_changes(spark, f"{scratch}/s").collect()} == want
+        assert len(current_folders(spark, f"{scratch}/s/changes")) <= 2
