@@ -23,6 +23,13 @@ def unit_draw(*cols: Column) -> Column:
     return (bits.cast("double") + 0.5) / float(1 << 53)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """A column name that `df` does not have yet."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def slices(df: DataFrame) -> int:
     """How many slices to deal one large group into: as many as the session shuffles to."""
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

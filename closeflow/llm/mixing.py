@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closeflow.llm.common import settled, slices, unit_draw, word_count
+from closeflow.llm.common import settled, slices, unit_draw, unused, word_count
 
 #: A document above this part of its cell counts as large; a cell has fewer than 1/LARGE of them.
 LARGE = 0.01
@@ -53,8 +53,8 @@ def balance(cells: DataFrame, margins: dict[str, str], tolerance: float = 1e-9,
     """Add rate to cells (one row for each combination of constrained values, with its words).
 
     margins: by column, the column with the target of its value. Values are constrained
-    column by column in turn. Ends when every target is met to `tolerance`, or after `rounds`
-    (targets of several columns that contradict each other have no exact answer). A value
+    column by column in turn. Ends when every target is met to `tolerance`. Raises an error
+    if one is still missed after `rounds`, as when targets of several columns contradict each other. A value
     whose target or words are 0 gets rate 0.
     """
     out = F.least(*[F.when(F.col(t) > 0, 1).otherwise(0) for t in margins.values()], F.when(F.col("words") > 0, 1).otherwise(0)) == 0
@@ -71,6 +71,8 @@ def balance(cells: DataFrame, margins: dict[str, str], tolerance: float = 1e-9,
         worst = cells.agg(F.max("_off")).first()[0]
         if worst is None or worst <= tolerance:
             break
+    else:
+        raise ValueError(f"the targets contradict each other: after {rounds} rounds one is still missed by {worst:.1%}")
     return cells.withColumn("rate", F.coalesce(F.exp("_tilt"), F.lit(0.0))).drop("_tilt", "_step", "_off")
 
 
@@ -144,23 +146,24 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), cap: float = 3.0)
     source_size, target (words of its source) and copies. Null texts have no words; null is
     a source of its own. Rows with equal doc_id are taken equally often where they are equally
     large. A document without words adds none, however often it is taken. An empty table
-    gives no rows.
+    gives no rows. Columns with the names used inside are kept.
     """
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     draw = unit_draw(F.col("doc_id"), F.lit("mix"))
     sized = settled(docs.select("source", key.alias("key"), word_count(F.col("text")).alias("size"), draw.alias("draw")))
     sizes = sized.groupBy("source", "key").agg(F.sum("size").alias("words"))
     cells = balance(source_targets(sizes, weights, cap), {"key": "target"})
-    cell = rounding(sized.drop("source"), cells).select(F.col("key").alias("_key"), F.struct("words", "target", "whole", "large", "cut").alias("_cell"))
+    own_key, own_cell = unused(docs, "_key"), unused(docs, "_cell")
+    cell = rounding(sized.drop("source"), cells).select(F.col("key").alias(own_key), F.struct("words", "target", "whole", "large", "cut").alias(own_cell))
     cell = settled(cell)
     if cell.count() <= FEW:
         cell = F.broadcast(cell)
     size = word_count(F.col("text"))
-    large = F.coalesce(F.array_contains("_cell.large", draw), F.lit(False))
-    one_more = F.when(size > F.col("_cell.words") * LARGE, large).otherwise(draw <= F.col("_cell.cut"))
-    copies = F.least(F.col("_cell.whole") + one_more.cast("int"), F.lit(int(cap)))
-    mixed = F.struct(size.alias("size"), F.col("_cell.words").alias("source_size"), F.col("_cell.target").alias("target"), copies.cast("long").alias("copies"))
-    return docs.withColumn("_key", key).join(cell, "_key").withColumn("_mix", mixed).drop("_key", "_cell")
+    large = F.coalesce(F.array_contains(f"{own_cell}.large", draw), F.lit(False))
+    one_more = F.when(size > F.col(f"{own_cell}.words") * LARGE, large).otherwise(draw <= F.col(f"{own_cell}.cut"))
+    copies = F.least(F.col(f"{own_cell}.whole") + one_more.cast("int"), F.lit(int(cap)))
+    mixed = F.struct(size.alias("size"), F.col(f"{own_cell}.words").alias("source_size"), F.col(f"{own_cell}.target").alias("target"), copies.cast("long").alias("copies"))
+    return docs.withColumn(own_key, key).join(cell, own_key).withColumn("_mix", mixed).drop(own_key, own_cell)
 
 
 def repeat(mixed: DataFrame) -> DataFrame:

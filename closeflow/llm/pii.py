@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closeflow.llm.common import unused
+
 _LOCAL = "A-Za-z0-9._%+-"
 #: Countries by the length of their IBANs.
 IBAN_COUNTRIES = {
@@ -143,8 +145,10 @@ def listed(spans: Column) -> Column:
 
 def mask(docs: DataFrame) -> DataFrame:
     """Put the kind of each span, such as <email>, in its place. Of overlapping spans the first stays,
-    and reaches to the end of those that overlap it. Null texts stay null; other columns are kept."""
-    found = find_spans(docs)
+    and reaches to the end of those that overlap it. Null texts stay null, repeated rows are masked each,
+    and all other columns are kept. An empty table gives no rows."""
+    spans = unused(docs, "_spans")
+    found = find_spans(docs, spans)
     text = F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -154,5 +158,5 @@ def mask(docs: DataFrame) -> DataFrame:
         return F.when(s["start"] >= done["at"], new).otherwise(F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["parts"].alias("parts")))
 
     finish = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    masked = F.when(F.size("_spans") > 0, F.aggregate("_spans", start, put, finish)).otherwise(text)
-    return found.withColumn("text", masked).drop("_spans")
+    masked = F.when(F.size(spans) > 0, F.aggregate(spans, start, put, finish)).otherwise(text)
+    return found.withColumn("text", masked).drop(spans)

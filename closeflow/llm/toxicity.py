@@ -1,6 +1,6 @@
 """Toxicity scores by a factorization machine over hashed terms.
 
-A document's terms are its words and word beginnings, lower case, each hashed to a number.
+A document's terms are its words and their beginnings, lower case, each hashed to a number.
 Terms that say something about the label form the model. Each has a weight, and a short
 vector whose product with another term's vector is the weight of the pair, so an insult can
 count more beside the mention of a group than alone.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from closeflow.llm.common import settled, unit_draw
 
-#: Word beginnings that count as terms, in characters; a whole word up to the longest counts too.
+#: Word beginnings that count as terms beside whole words, in characters.
 BEGINNINGS = (4, 5, 6, 8)
 #: Chi-square from which a term tells the labels apart; chance gives none so clear among a million terms.
 CLEAR = 30
@@ -37,37 +37,42 @@ class Machine(NamedTuple):
     vectors: np.ndarray
     bias: float
 
-    def score(self, present: np.ndarray) -> np.ndarray:
-        """Chance of label 1 for rows of 0 and 1 by term."""
-        sums = present @ self.vectors
-        pairs = ((sums**2).sum(1) - present @ (self.vectors**2).sum(1)) / 2
-        return 1 / (1 + np.exp(-np.clip(self.bias + present @ self.weights + pairs, -30, 30)))
+    def score(self, docs: np.ndarray, places: np.ndarray, n: int) -> np.ndarray:
+        """Chance of label 1 for `n` documents, of which document docs[i] has the term at places[i]."""
+        return 1 / (1 + np.exp(-np.clip(self.bias + self.parts(docs, places, n)[0], -30, 30)))
+
+    def parts(self, docs: np.ndarray, places: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of all terms and pairs of each document, and the sum of its terms' vectors."""
+        own = self.vectors[places]
+        sums = np.column_stack([np.bincount(docs, v, n) for v in own.T])
+        single = np.bincount(docs, self.weights[places] - (own**2).sum(1) / 2, n)
+        return single + (sums**2).sum(1) / 2, sums
 
 
 def terms_of(text: str) -> set[int]:
     """Hashed terms of a text."""
-    words = {word[: BEGINNINGS[-1]] for word in _LETTERS.findall(text.lower())}
-    parts = words.union(*({w[:n] for w in words} for n in BEGINNINGS[:-1]))
+    words = set(_LETTERS.findall(text.lower()))
+    parts = words.union(*({w[:n] for w in words} for n in BEGINNINGS))
     return {crc32(p.encode()) >> (32 - BITS) for p in parts}
 
 
-def fit(present: np.ndarray, labels: np.ndarray, terms: np.ndarray, factors: int = 4, steps: int = 300, decay: float = 1e-3) -> Machine:
-    """Fit by gradient steps on the logistic loss over all rows, each label weighing half.
+def fit(docs: np.ndarray, places: np.ndarray, labels: np.ndarray, terms: np.ndarray, factors: int = 4, steps: int = 300, decay: float = 1e-3) -> Machine:
+    """Fit by gradient steps on the logistic loss over all documents, each label weighing half.
 
-    All values have the type of `present`, single precision, so no step has to convert it.
+    Document docs[i] has the term at places[i], so the work follows the terms that documents have.
     """
     draw = np.random.default_rng(7)
-    n, k = present.shape
-    values = [v.astype(present.dtype) for v in (np.zeros(k), draw.normal(0, 0.01, (k, factors)), np.zeros(1))]
+    n, k = len(labels), len(terms)
+    values = [np.zeros(k), draw.normal(0, 0.01, (k, factors)), np.zeros(1)]
     means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    share = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum())).astype(present.dtype)
-    labels = labels.astype(present.dtype)
+    share = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum()))
     for step in range(1, steps + 1):
         weights, vectors, bias = values
-        sums = present @ vectors
-        off = (Machine(terms, weights, vectors, bias[0]).score(present) - labels) * share
-        by_term = off @ present
-        grads = [by_term + decay * weights, present.T @ (off[:, None] * sums) - by_term[:, None] * vectors + decay * vectors, np.array([off.sum()])]
+        total, sums = Machine(terms, weights, vectors, bias[0]).parts(docs, places, n)
+        off = (1 / (1 + np.exp(-np.clip(bias[0] + total, -30, 30))) - labels) * share
+        by_term = np.bincount(places, off[docs], k)
+        by_factor = np.column_stack([np.bincount(places, x, k) for x in (off[:, None] * sums)[docs].T])
+        grads = [by_term + decay * weights, by_factor - by_term[:, None] * vectors + decay * vectors, np.array([off.sum()])]
         for v, g, m, s in zip(values, grads, means, squares, strict=True):
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
@@ -75,12 +80,13 @@ def fit(present: np.ndarray, labels: np.ndarray, terms: np.ndarray, factors: int
     return Machine(terms, values[0], values[1], float(values[2][0]))
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample: int = 20_000, most_terms: int = 400) -> Machine | None:
+def learn(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Machine | None:
     """Learn from about `sample` labelled documents, drawn by a hash of their id.
 
-    labels: doc_id and toxic (0 or 1), rows to learn from. Terms enter the model by how
-    clearly they tell the labels apart in the sample (chi-square), `most_terms` at most.
-    Null if the labels are all alike or there are none.
+    labels: doc_id and toxic (0 or 1), rows to learn from. Every term that clearly tells the
+    labels apart in the sample (by chi-square) enters the model. Rows that repeat a labelled
+    document are learnt each, other columns are ignored. Null if the labels are all alike, if no
+    term tells them apart, or if there are none.
     """
     labels = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = labels.agg(F.count("*")).first()[0]
@@ -100,21 +106,26 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 20_000, most_terms:
     both = F.col("a") + F.col("b")
     due = both * toxic / (toxic + clean)
     clear = (F.col("a") - due) ** 2 / due * (toxic + clean) / clean
-    chosen = seen.where((both >= 3) & (clear > CLEAR)).orderBy(clear.desc(), "term").limit(most_terms).select("term").collect()
+    chosen = seen.where((both >= 3) & (clear > CLEAR)).select("term").collect()
     order = np.array(sorted(r["term"] for r in chosen), np.int64)
     if not len(order):
         return None
-    picked = rows.select("toxic", F.array_intersect("terms", F.array(*map(F.lit, order.tolist())).cast("array<int>")).alias("terms")).toPandas()
-    present = np.zeros((len(picked), len(order)), np.float32)
-    for i, own in enumerate(picked["terms"]):
-        present[i, np.searchsorted(order, own)] = 1
-    return fit(present, picked["toxic"].to_numpy(), order)
+
+    @F.pandas_udf("array<int>")
+    def known_places(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for rows in batches:
+            yield rows.map(lambda own: np.searchsorted(order, own[np.isin(own, order)]))
+
+    picked = rows.select("toxic", known_places("terms").alias("places")).toPandas()
+    sizes = picked["places"].map(len).to_numpy()
+    return fit(np.repeat(np.arange(len(picked)), sizes), np.concatenate(picked["places"]).astype(np.int64), picked["toxic"].to_numpy(), order)
 
 
 def score(docs: DataFrame, machine: Machine | None) -> DataFrame:
     """Score the whole text of every document, adding `_toxic` (0 to 1) to its columns.
 
     Null and empty texts have no terms and get the model's base rate; without a model all get 0.
+    Repeated rows are scored each; a column named `_toxic` is replaced. An empty table gives no rows.
     """
     if machine is None:
         return docs.withColumn("_toxic", F.lit(0.0))
@@ -123,10 +134,9 @@ def score(docs: DataFrame, machine: Machine | None) -> DataFrame:
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         place = {int(t): i for i, t in enumerate(machine.terms)}
         for texts in batches:
-            present = np.zeros((len(texts), len(place)), np.float32)
-            for i, text in enumerate(texts):
-                present[i, [place[t] for t in place.keys() & terms_of(text)]] = 1
-            yield pd.Series(machine.score(present))
+            own = [[place[t] for t in terms_of(text) & place.keys()] for text in texts]
+            docs = np.repeat(np.arange(len(own)), [len(x) for x in own])
+            yield pd.Series(machine.score(docs, np.array([i for x in own for i in x], np.int64), len(own)))
 
     return docs.withColumn("_toxic", scores(F.coalesce("text", F.lit(""))))
 

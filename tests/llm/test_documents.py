@@ -230,9 +230,29 @@ def test_toxicity_learns_terms_and_pairs(spark, odd, empty):
     assert all((got[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400))
     assert toxicity.score(odd, machine).where("_toxic between 0 and 1").count() == len(ODD)
     assert toxicity.learn(empty, labels) is None and toxicity.score(odd, None).count() == len(ODD)
-    both = np.array([[a, b] for a in (0, 1) for b in (0, 1)] * 50, np.float32)
-    pair = toxicity.fit(both, both.prod(1), np.arange(2), steps=600)
-    assert (pair.score(both[:4]) >= 0.5).tolist() == [False, False, False, True]
+
+
+def test_toxicity_scores_equal_a_sum_over_pairs_and_learn_what_weights_cannot():
+    both = np.array([[a, b] for a in (0, 1) for b in (0, 1)] * 50)
+    either = toxicity.fit(*np.nonzero(both), both.sum(1) % 2, np.arange(2), steps=900)  # one of two terms, but not both
+    assert (either.score(*np.nonzero(both[:4]), 4) >= 0.5).tolist() == [False, True, True, False]
+    draw = np.random.default_rng(3)
+    machine = toxicity.Machine(np.arange(6), draw.normal(size=6), draw.normal(size=(6, 4)), 0.3)
+    present = draw.integers(0, 2, (20, 6))
+    for got, row in zip(machine.score(*np.nonzero(present), 20), present, strict=True):
+        own = np.flatnonzero(row)
+        total = 0.3 + machine.weights[own].sum() + sum(machine.vectors[i] @ machine.vectors[j] for i in own for j in own if i < j)
+        assert np.isclose(got, 1 / (1 + np.exp(-total)))
+
+
+def test_a_rare_insult_is_found_among_many_clear_terms(spark):
+    common = [f"vile{''.join(chr(97 + int(d)) for d in str(i))}" for i in range(1000)]
+    rows = [(i, f"{words(20, i)} {' '.join(common) if i % 2 else 'fine'}") for i in range(300)]
+    rows += [(i, f"{words(20, i)} {'magnificentscum' if i % 2 else 'magnificentview'}") for i in range(300, 420)]
+    docs = table(spark, rows)
+    machine = toxicity.learn(docs, spark.createDataFrame([(i, i % 2) for i, _ in rows if i < 400], "doc_id long, toxic int"))
+    got = toxicity.score(docs.where("doc_id >= 400"), machine).select("doc_id", "_toxic").collect()
+    assert len(machine.terms) > 1000 and all((r["_toxic"] >= 0.5) == (r["doc_id"] % 2 == 1) for r in got)
 
 
 def test_words_are_encoded_as_the_tokenizer_does():
@@ -252,3 +272,15 @@ def test_short_sequences_hold_all_tokens(spark, length):
     pieces = packing.pack(docs, tokenizer_path("word_bpe_49k.json"), length).toPandas()
     assert pieces.groupby("sequence_id")["length"].sum().max() <= length
     assert (pieces.groupby("doc_id")["length"].sum() == pieces.groupby("doc_id")["doc_tokens"].first()).all()
+
+
+def test_columns_with_the_names_used_inside_are_kept(odd):
+    docs = odd.selectExpr("*", "doc_id as _key", "doc_id as _cell", "doc_id as _spans", "doc_id as _Key_")
+    assert pii.mask(docs).columns == docs.columns and mixing.mix(docs).columns == [*docs.columns, "_mix"]
+    assert pii.mask(docs).where("_spans <=> doc_id").count() == len(ODD) == mixing.mix(docs).where("_key <=> doc_id").count()
+
+
+def test_targets_that_contradict_each_other_are_an_error(spark):
+    cells = spark.createDataFrame([("a", "x", 10.0, 5.0, 5.0), ("b", "y", 10.0, 5.0, 9.0)], "source string, lang string, words double, by_source double, by_lang double")
+    with pytest.raises(ValueError, match="contradict"):
+        mixing.balance(cells, {"source": "by_source", "lang": "by_lang"}, rounds=3)
