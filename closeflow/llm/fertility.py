@@ -1,6 +1,6 @@
 """Quality rules from tokeniser fertility.
 
-A public vocabulary splits ordinary prose into few long tokens of many kinds. Text in a
+A published vocabulary splits ordinary prose into few long tokens of many kinds. Text in a
 broken encoding, keyboard noise, key material or endless repetition stands out: few
 characters per token, many tokens for single bytes, or few kinds of token. What is usual
 differs by language, so each language gets its own bands, from the quartiles of all its
