@@ -135,7 +135,7 @@ def repeated_requests(requests: DataFrame) -> DataFrame:
 
 
 #: Standard error of a distinct count by sketch. A column with this share less of distinct values than rows repeats.
-SKETCH_ERROR, CLEARLY_LESS = 0.01, 0.1
+SKETCH_ERROR, CLEARLY_LESS = 0.05, 0.4
 
 
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
