@@ -1,8 +1,8 @@
 """Account migration: legacy numbers mapped to new numbers.
 
 A legacy row is active while its close date is null. Mappings are classified once per
-distinct (legacy, new) pair; the close and insert change sets and the diagnostics all
-derive from those classes with joins on the normal legacy or new number.
+distinct (legacy, new) pair, together with the counts of the legacy number's rows. The
+diagnostics read only those; the close and insert change sets join them with the account rows.
 """
 
 from __future__ import annotations
@@ -29,38 +29,51 @@ def mapping_pairs(account_map: DataFrame) -> DataFrame:
     )
 
 
-def _known(customer_accounts: DataFrame) -> DataFrame:
-    return customer_accounts.select(norm("account_number").alias("n")).where(F.col("n").isNotNull()).distinct()
-
-
 def classify_mappings(customer_accounts: DataFrame, account_map: DataFrame, new_account_list: DataFrame) -> DataFrame:
     """Each distinct mapping as LEGACY_NOT_FOUND, ALREADY_IN_CSV, ALREADY_IN_SYSTEM or NEEDS_CREATION."""
-    pairs = mapping_pairs(account_map)
-    known = _known(customer_accounts)
-    listed = new_account_list.select(norm("new_acct").alias("n")).where(_nonempty(F.col("n"))).distinct()
-    j = (
-        pairs.join(known.select(F.col("n").alias("legacy_acct"), F.lit(True).alias("_legacy_known")), "legacy_acct", "left")
-        .join(listed.select(F.col("n").alias("new_acct"), F.lit(True).alias("_new_listed")), "new_acct", "left")
-        .join(known.select(F.col("n").alias("new_acct"), F.lit(True).alias("_new_known")), "new_acct", "left")
+    return mapping_facts(customer_accounts, account_map, new_account_list).select("legacy_acct", "new_acct", "mapping_class")
+
+
+def mapping_facts(customer_accounts: DataFrame, account_map: DataFrame, new_account_list: DataFrame) -> DataFrame:
+    """Each distinct mapping with its class and the rows of its legacy number: closed_mains,
+    open_mains, open_others and open_rows, all null if the number is unknown."""
+    kind, is_open = norm("account_type"), F.col("close_date").isNull()
+    known = (
+        customer_accounts.groupBy(norm("account_number").alias("legacy_acct"))
+        .agg(
+            F.count_if((kind == "MAIN") & ~is_open).alias("closed_mains"),
+            F.count_if((kind == "MAIN") & is_open).alias("open_mains"),
+            F.count_if((kind != "MAIN") & is_open).alias("open_others"),
+            F.count_if(is_open).alias("open_rows"),
+        )
+        .where(F.col("legacy_acct").isNotNull())
     )
+    listed = new_account_list.select(norm("new_acct").alias("new_acct")).where(_nonempty(F.col("new_acct"))).distinct()
     direct = (
-        F.when(F.col("_legacy_known").isNull(), "LEGACY_NOT_FOUND")
-        .when(F.col("_new_listed").isNotNull(), "ALREADY_IN_CSV")
-        .when(F.col("_new_known").isNotNull(), "ALREADY_IN_SYSTEM")
+        F.when(F.col("open_rows").isNull(), "LEGACY_NOT_FOUND")
+        .when(F.col("_listed").isNotNull(), "ALREADY_IN_CSV")
+        .when(F.col("_known").isNotNull(), "ALREADY_IN_SYSTEM")
+    )
+    j = (
+        mapping_pairs(account_map)
+        .join(known, "legacy_acct", "left")
+        .join(listed.withColumn("_listed", F.lit(True)), "new_acct", "left")
+        .join(known.select(F.col("legacy_acct").alias("new_acct"), F.lit(True).alias("_known")), "new_acct", "left")
+        .withColumn("_direct", direct)
     )
-    j = j.withColumn("_direct", direct)
     per_legacy = j.groupBy("legacy_acct").agg(
         F.count_if(F.col("_direct") == "ALREADY_IN_CSV").alias("_csv"),
         F.count_if(F.col("_direct") == "ALREADY_IN_SYSTEM").alias("_sys"),
     )
-    k = j.join(per_legacy, "legacy_acct", "left")
     cls = (
         F.when(F.col("_direct").isNotNull(), F.col("_direct"))
         .when(F.col("_csv") > 0, "ALREADY_IN_CSV")
         .when(F.col("_sys") > 0, "ALREADY_IN_SYSTEM")
         .otherwise("NEEDS_CREATION")
     )
-    return k.select("legacy_acct", "new_acct", cls.alias("mapping_class"))
+    return j.join(per_legacy, "legacy_acct", "left").select(
+        "legacy_acct", "new_acct", cls.alias("mapping_class"), "closed_mains", "open_mains", "open_others", "open_rows"
+    )
 
 
 def _active_legacy(customer_accounts: DataFrame) -> DataFrame:
@@ -88,69 +101,48 @@ def migration_to_insert(classes: DataFrame, customer_accounts: DataFrame, ctx: R
     )
 
 
-def migration_counts(classes: DataFrame, customer_accounts: DataFrame, inserts: DataFrame) -> DataFrame:
+def migration_counts(facts: DataFrame) -> DataFrame:
     """Per valid mapping: active legacy rows against rows to insert under the new number."""
-    valid = classes.where(F.col("mapping_class") != "LEGACY_NOT_FOUND").select("legacy_acct", "new_acct")
-    legacy_counts = (
-        _active_legacy(customer_accounts).groupBy(F.col("_n").alias("legacy_acct")).agg(F.count(F.lit(1)).alias("_la"))
-    )
-    insert_counts = inserts.groupBy(F.col("account_number").alias("new_acct")).agg(F.count(F.lit(1)).alias("_ins"))
-    j = valid.join(legacy_counts, "legacy_acct", "left").join(insert_counts, "new_acct", "left")
-    la = F.coalesce("_la", F.lit(0)).cast("bigint")
-    ins = F.coalesce("_ins", F.lit(0)).cast("bigint")
-    return j.select(
+    return _with_inserts(facts).where(F.col("mapping_class") != "LEGACY_NOT_FOUND").select(
         "legacy_acct",
         "new_acct",
-        la.alias("legacy_active_count"),
-        ins.alias("to_insert_count"),
-        F.when(la == ins, "Counts verified").otherwise("Count mismatch").alias("verdict"),
+        F.col("open_rows").alias("legacy_active_count"),
+        F.col("_inserts").alias("to_insert_count"),
+        F.when(F.col("open_rows") == F.col("_inserts"), "Counts verified").otherwise("Count mismatch").alias("verdict"),
     )
 
 
+def _with_inserts(facts: DataFrame) -> DataFrame:
+    """Add the rows that all mappings together insert under each new number."""
+    inserts = facts.where(F.col("mapping_class") == "NEEDS_CREATION").groupBy("new_acct").agg(F.sum("open_rows").alias("_inserts"))
+    return facts.join(inserts, "new_acct", "left").withColumn("_inserts", F.coalesce("_inserts", F.lit(0)))
+
+
 MSG_NOT_FOUND = "Mapping skipped because legacy acct not found in snapshot"
 MSG_OPEN_SUBS = "Main account closed but one or more SUB accounts are OPEN - manual review required"
 MSG_NOTHING_ACTIVE = "No active legacy rows to migrate (all legacy closed)"
 MSG_MISMATCH = "Active legacy count does not match number of new accounts to be created"
 
 
-def migration_log(classes: DataFrame, counts: DataFrame, customer_accounts: DataFrame) -> DataFrame:
+def migration_log(facts: DataFrame) -> DataFrame:
     """Diagnostics: unknown legacy numbers, closed mains with open subs, nothing active, count mismatches."""
-    t = norm("account_type")
-    is_main = F.coalesce(t == "MAIN", F.lit(False))
-    is_other = t.isNotNull() & ~is_main
-    active = F.col("close_date").isNull()
-    legacy = customer_accounts.groupBy(norm("account_number").alias("legacy_acct")).agg(
-        F.count_if(is_main & ~active).alias("_closed_main"),
-        F.count_if(is_main & active).alias("_main_active"),
-        F.count_if(is_other & active).alias("_sub_open"),
-        F.count_if(active).alias("_active"),
-    )
-    needs = classes.where(F.col("mapping_class") == "NEEDS_CREATION").join(legacy, "legacy_acct", "left")
-
-    def row(df: DataFrame, ev: str, msg: str, details: Column) -> DataFrame:
-        return df.select("legacy_acct", "new_acct", F.lit(ev).alias("event_type"), F.lit(msg).alias("message"), details.alias("details"))
-
-    none = F.lit(None).cast("string")
-    not_found = row(classes.where(F.col("mapping_class") == "LEGACY_NOT_FOUND"), "INFO", MSG_NOT_FOUND, none)
-    open_subs = row(
-        needs.where((F.col("_closed_main") > 0) & (F.col("_sub_open") > 0)),
-        "WARN",
-        MSG_OPEN_SUBS,
-        F.concat(F.lit("MainActive="), F.col("_main_active").cast("string"), F.lit("; SubOpen="), F.col("_sub_open").cast("string")),
-    )
-    nothing = row(needs.where(F.coalesce(F.col("_active"), F.lit(0)) == 0), "INFO", MSG_NOTHING_ACTIVE, none)
-    mismatch = row(
-        counts.where(F.col("verdict") == "Count mismatch"),
-        "WARN",
-        MSG_MISMATCH,
-        F.concat(
-            F.lit("LegacyActive="),
-            F.col("legacy_active_count").cast("string"),
-            F.lit("; NewInserts="),
-            F.col("to_insert_count").cast("string"),
+    c = F.col
+    needs = c("mapping_class") == "NEEDS_CREATION"
+
+    def event(holds: Column, kind: str, message: str, *details: Column | str) -> Column:
+        text = F.concat(*[F.lit(d) if isinstance(d, str) else d.cast("string") for d in details]) if details else F.lit(None).cast("string")
+        return F.when(holds, F.struct(F.lit(kind).alias("event_type"), F.lit(message).alias("message"), text.alias("details")))
+
+    events = F.array(
+        event(c("mapping_class") == "LEGACY_NOT_FOUND", "INFO", MSG_NOT_FOUND),
+        event(
+            needs & (c("closed_mains") > 0) & (c("open_others") > 0),
+            "WARN", MSG_OPEN_SUBS, "MainActive=", c("open_mains"), "; SubOpen=", c("open_others"),
         ),
+        event(needs & (c("open_rows") == 0), "INFO", MSG_NOTHING_ACTIVE),
+        event(c("open_rows") != c("_inserts"), "WARN", MSG_MISMATCH, "LegacyActive=", c("open_rows"), "; NewInserts=", c("_inserts")),
     )
-    return not_found.unionByName(open_subs).unionByName(nothing).unionByName(mismatch)
+    return _with_inserts(facts).select("legacy_acct", "new_acct", F.inline(F.array_compact(events)))
 
 
 def _state_json(number: Column, typ: Column, name: Column, addr: Column, opened: Column, closed: Column, status: Column) -> Column:
@@ -196,17 +188,19 @@ def migration_audit(to_close: DataFrame, inserts: DataFrame, ctx: RunContext = R
 def migrate_accounts(
     customer_accounts: DataFrame, account_map: DataFrame, new_account_list: DataFrame, ctx: RunContext = RunContext()
 ) -> dict[str, DataFrame]:
-    """The whole migration plan: classes, closes, inserts, counts, log and audit."""
-    classes = classify_mappings(customer_accounts, account_map, new_account_list)
-    to_close = migration_to_close(classes, customer_accounts)
-    inserts = migration_to_insert(classes, customer_accounts, ctx)
-    counts = migration_counts(classes, customer_accounts, inserts)
+    """The whole migration plan: classes, closes, inserts, counts, log and audit.
+
+    Mappings are classified once, into the session's checkpoint folder.
+    """
+    facts = mapping_facts(customer_accounts, account_map, new_account_list).checkpoint()
+    to_close = migration_to_close(facts, customer_accounts)
+    inserts = migration_to_insert(facts, customer_accounts, ctx)
     return {
-        "classes": classes,
+        "classes": facts.select("legacy_acct", "new_acct", "mapping_class"),
         "to_close": to_close,
         "inserts": inserts,
-        "counts": counts,
-        "log": migration_log(classes, counts, customer_accounts),
+        "counts": migration_counts(facts),
+        "log": migration_log(facts),
         "audit": migration_audit(to_close, inserts, ctx),
     }
 
@@ -230,6 +224,37 @@ def migrated_master(customer_accounts: DataFrame, to_close_numbers: DataFrame, i
     return closed.unionByName(inserts.select(*LEGACY_COLUMNS))
 
 
+def wave_audit(facts: DataFrame, customer_accounts: DataFrame, ctx: RunContext) -> DataFrame:
+    """What one wave of a migration changes: a row for each account it closes or appends.
+
+    legacy_acct is the number that a row belonged to, new_acct the number it is appended under
+    (null for a close). The columns of the account table show the row after the wave, prev_close_date
+    and prev_status what a close replaces.
+    """
+    ts, no_text = ctx.ts(), F.lit(None).cast("string")
+    to_close = migration_to_close(facts, customer_accounts)
+    closes = to_close.select(
+        norm("account_number").alias("legacy_acct"), no_text.alias("new_acct"),
+        *LEGACY_COLUMNS[:5], ts.alias("close_date"), F.lit("CLOSED").alias("status"),
+        F.col("close_date").alias("prev_close_date"), F.col("status").alias("prev_status"),
+    )
+    needs = facts.where(F.col("mapping_class") == "NEEDS_CREATION").select("legacy_acct", F.col("new_acct").alias("_new"))
+    opens = closes.join(needs, "legacy_acct").select(
+        "legacy_acct", F.col("_new").alias("new_acct"), F.col("_new").alias("account_number"), *LEGACY_COLUMNS[1:4],
+        ts.alias("open_date"), F.lit(None).cast("timestamp_ntz").alias("close_date"), F.lit("OPEN").alias("status"),
+        F.lit(None).cast("timestamp_ntz").alias("prev_close_date"), no_text.alias("prev_status"),
+    )
+    return closes.unionByName(opens)
+
+
+def wave_report(facts: DataFrame, audit: DataFrame) -> DataFrame:
+    """Each mapping of a wave with the rows closed of its legacy number and the rows appended for it."""
+    closed = audit.where(F.col("new_acct").isNull()).groupBy("legacy_acct").agg(F.count("*").alias("closed_rows"))
+    inserted = audit.where(F.col("new_acct").isNotNull()).groupBy("legacy_acct", "new_acct").agg(F.count("*").alias("inserted_rows"))
+    pairs = facts.select("legacy_acct", "new_acct", "mapping_class")
+    return pairs.join(closed, "legacy_acct", "left").join(inserted, ["legacy_acct", "new_acct"], "left").fillna(0, ["closed_rows", "inserted_rows"])
+
+
 # ---------------------------------------------------------------- close old, open new
 
 

@@ -25,6 +25,7 @@ from closeflow.operators import prepare as P
 from closeflow.operators import profile as PR
 from closeflow.operators import reconcile as R
 from closeflow.operators import update as U
+from closeflow.plans import migrations as MI
 from closeflow.plans import versions as V
 from closeflow.plans.store import shared_dir
 from closeflow.sources import TABLES, read_table
@@ -609,6 +610,12 @@ def undo_close_runs_job(spark: SparkSession, root: str, since: str = "2024-04-01
     return undone
 
 
+def migrate_in_waves_job(spark: SparkSession, root: str) -> DataFrame:
+    """Three waves of mapping files, oldest first, each migrating the legacy table that the wave before left."""
+    accounts, mappings, listed = _migration_inputs(spark, root)
+    return MI.migrate_in_waves(spark, _new_base(spark, "waves"), accounts, mappings, listed, ["2025-01-01", "2026-01-01"], CTX)
+
+
 # ---------------------------------------------------------------- what earlier runs left
 
 

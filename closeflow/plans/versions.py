@@ -47,9 +47,14 @@ class Version(NamedTuple):
     parts: dict[int, str]
 
 
-def part_of(count: int, number: str = "acct_number") -> Column:
-    """The part of an account row: by its family, or by its id if it has no number."""
-    return F.pmod(F.xxhash64(F.coalesce(norm(number), F.col("acct_id").cast("string"))), F.lit(count)).cast("int")
+#: Columns that decide the part of a row: its family's number, and another for rows without a number.
+FAMILY = ("acct_number", "acct_id")
+
+
+def part_of(count: int, by: tuple[str, str] = FAMILY) -> Column:
+    """The part of an account row: by its family, or by another column that never changes if it has no number."""
+    number, other = by
+    return F.pmod(F.xxhash64(F.coalesce(norm(number), F.col(other).cast("string"))), F.lit(count)).cast("int")
 
 
 def _folder(base: str) -> str:
@@ -67,6 +72,17 @@ def newest(spark: SparkSession, base: str) -> Version | None:
     return _versions(spark, files[-1])[0] if files else None
 
 
+def version(spark: SparkSession, base: str, number: int) -> Version:
+    """The version with a number."""
+    return _versions(spark, f"{_folder(base)}/version-{number:09d}.json")[0]
+
+
+def published(spark: SparkSession, base: str, run_id: str) -> Version | None:
+    """The version that a run has left, if it has published one."""
+    files = found_paths(spark, f"{_folder(base)}/version-*.json")
+    return next((v for v in _versions(spark, files) if v.run_id == run_id), None)
+
+
 def read_version(spark: SparkSession, version: Version, parts: list[int] | None = None) -> DataFrame:
     """The master as a version has it, or only some of its parts."""
     schema = StructType.fromJson(json.loads(version.columns))
@@ -74,9 +90,9 @@ def read_version(spark: SparkSession, version: Version, parts: list[int] | None
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def _write_parts(rows: DataFrame, folder: str, count: int) -> dict[int, str]:
+def _write_parts(rows: DataFrame, folder: str, count: int, by: tuple[str, str]) -> dict[int, str]:
     """Write rows by part and return the folder of each. A part with a very large family is written by several tasks."""
-    rows.withColumn("_part", part_of(count)).hint("rebalance", "_part").write.partitionBy("_part").parquet(folder)
+    rows.withColumn("_part", part_of(count, by)).hint("rebalance", "_part").write.partitionBy("_part").parquet(folder)
     return {int(path.rpartition("=")[2]): path for path in found_paths(rows.sparkSession, f"{folder}/_part=*")}
 
 
@@ -97,26 +113,40 @@ def _publish(spark: SparkSession, base: str, version: Version) -> Version:
     return version
 
 
-def first_version(spark: SparkSession, base: str, accounts: DataFrame, parts: int = PARTS) -> Version:
+def first_version(spark: SparkSession, base: str, accounts: DataFrame, parts: int = PARTS, by: tuple[str, str] = FAMILY) -> Version:
     """Version 0: a copy of `accounts` in parts. If `base` has a master already, its newest version is returned."""
     found = newest(spark, base)
     if found:
         return found
-    folders = _write_parts(accounts, attempt_dir(base, "runs", "first"), parts)
+    folders = _write_parts(accounts, attempt_dir(base, "runs", "first"), parts, by)
     return _publish(spark, base, Version(0, None, "first", None, parts, accounts.schema.json(), folders))
 
 
-def publish_changes(spark: SparkSession, base: str, ctx: RunContext, start: Version, audit: DataFrame) -> Version:
+def with_closes(accounts: DataFrame, audit: DataFrame) -> DataFrame:
+    """Accounts with the status and close date that an audit gives them."""
+    return apply_changes(accounts, audit.select("acct_id", F.col("new_status").alias("status"), F.col("new_closed_dt").alias("closed_dt")))
+
+
+def publish_changes(
+    spark: SparkSession,
+    base: str,
+    ctx: RunContext,
+    start: Version,
+    audit: DataFrame,
+    change: Callable[[DataFrame, DataFrame], DataFrame] = with_closes,
+    by: tuple[str, str] = FAMILY,
+) -> Version:
     """Apply a run's changes to the version it started from, and publish the result.
 
-    audit: a row for each changed account, with acct_id, acct_number, new_status and
-    new_closed_dt; all its columns are kept as the run's audit. Only the parts that hold these
-    accounts are written. Raises NewerVersion, and changes nothing, if another run has
+    audit: a row for each changed account, with the columns in `by` and those that `change`
+    reads (for closes: acct_id, new_status and new_closed_dt); all its columns are kept as the
+    run's audit. change: gives the new rows for the old ones and the audit. Only the parts that
+    hold audited accounts are read and written. by: as for the first version. Raises NewerVersion, and changes nothing, if another run has
     published since `start`. A run that has published before returns its version again.
     """
-    done = [v for v in _versions(spark, found_paths(spark, f"{_folder(base)}/version-*.json")) if v.run_id == ctx.run_id]
+    done = published(spark, base, ctx.run_id)
     if done:
-        return done[0]
+        return done
     append_event(spark, base, ctx, "STARTED", {"started_from": start.number})
     folder = attempt_dir(base, "runs", ctx.run_id)
     try:
@@ -125,9 +155,8 @@ def publish_changes(spark: SparkSession, base: str, ctx: RunContext, start: Vers
             raise NewerVersion(f"version {start.number} is no longer the newest")
         audit.write.parquet(f"{folder}/audit")
         changes = spark.read.parquet(f"{folder}/audit")
-        parts = [r[0] for r in changes.select(part_of(start.count)).distinct().collect()]
-        new = changes.select("acct_id", F.col("new_status").alias("status"), F.col("new_closed_dt").alias("closed_dt"))
-        written = _write_parts(apply_changes(read_version(spark, start, parts), new), f"{folder}/accounts", start.count) if parts else {}
+        parts = [r[0] for r in changes.select(part_of(start.count, by)).distinct().collect()]
+        written = _write_parts(change(read_version(spark, start, parts), changes), f"{folder}/accounts", start.count, by) if parts else {}
         version = _publish(spark, base, Version(start.number + 1, start.number, ctx.run_id, f"{folder}/audit", start.count, start.columns, start.parts | written))
     except Exception as error:
         append_event(spark, base, ctx, "FAILED", {"error": str(error), "started_from": start.number})
