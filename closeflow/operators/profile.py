@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closeflow.functions import norm, row_key, ts_key
@@ -113,42 +113,32 @@ def family_summary(accounts: DataFrame) -> DataFrame:
 
     The id list is built in two levels: ids are first sorted and joined within
     (family, type, id-range bucket) groups of bounded size, then the pieces are joined in
-    bucket order per (family, type).
+    bucket order per family. Accounts of other types only show that their family exists.
     """
-    master = prepare_master(accounts).where(F.col(FAM).isNotNull() & F.col("acct_type").isin(1, 2))
-    bucket = F.floor(F.col("acct_id") / F.lit(ID_BUCKET))
-    pieces = (
-        master.groupBy(FAM, "acct_type", bucket.alias("_b"))
-        .agg(
-            F.array_join(F.transform(F.array_sort(F.collect_list("acct_id")), lambda x: x.cast("string")), ",").alias(
-                "_ids"
-            ),
-            F.count(F.lit(1)).alias("_n"),
-            F.count_if("_act").alias("_a"),
-            F.count_if("_clo").alias("_c"),
-        )
-    )
-    per_type = pieces.groupBy(FAM, "acct_type").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("_b", "_ids"))), lambda p: p["_ids"]), ","
-        ).alias("acct_ids"),
-        F.sum("_n").alias("row_count"),
-        F.sum("_a").alias("active_count"),
-        F.sum("_c").alias("closed_count"),
-    )
-    families = prepare_master(accounts).where(F.col(FAM).isNotNull()).select(FAM).distinct()
-    grid = families.select(FAM, F.explode(F.array(F.lit(1), F.lit(2))).alias("acct_type"))
-    out = grid.join(per_type, [FAM, "acct_type"], "left")
-    return out.select(
-        F.col(FAM).alias("acct_number"),
-        F.col("acct_type").cast("int"),
-        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-        (F.coalesce("row_count", F.lit(0)) > 0).alias("type_exists"),
-        F.col("acct_ids"),
-        F.coalesce("active_count", F.lit(0)).cast("bigint").alias("active_count"),
-        F.coalesce("closed_count", F.lit(0)).cast("bigint").alias("closed_count"),
+    master = prepare_master(accounts).where(F.col(FAM).isNotNull())
+    kind = F.when(F.col("acct_type").isin(1, 2), F.col("acct_type"))
+    bucket = F.when(kind.isNotNull(), F.floor(F.col("acct_id") / F.lit(ID_BUCKET)))
+    pieces = master.groupBy(FAM, kind.alias("_kind"), bucket.alias("_b")).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.when(kind.isNotNull(), F.col("acct_id")))), lambda x: x.cast("string")), ",").alias("_ids"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if("_act").alias("_a"),
+        F.count_if("_clo").alias("_c"),
     )
 
+    def of_type(code: int) -> Column:
+        def total(name: str) -> Column:
+            return F.coalesce(F.sum(F.when(F.col("_kind") == code, F.col(name))), F.lit(0))
+
+        parts = F.array_sort(F.collect_list(F.when(F.col("_kind") == code, F.struct("_b", "_ids"))))
+        ids = F.when(F.size(parts) > 0, F.array_join(F.transform(parts, lambda p: p["_ids"]), ","))
+        return F.struct(
+            F.lit(code).alias("acct_type"), total("_n").alias("row_count"), (total("_n") > 0).alias("type_exists"), ids.alias("acct_ids"),
+            total("_a").alias("active_count"), total("_c").alias("closed_count"),
+        )
+
+    families = pieces.groupBy(FAM).agg(F.array(of_type(1), of_type(2)).alias("_types"))
+    return families.select(F.col(FAM).alias("acct_number"), F.inline("_types"))
+
 
 def request_coverage(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """Numbers on either side (requests, master) with presence flags and master row counts."""

@@ -1,7 +1,7 @@
 """Job entry points: each takes a SparkSession and the folder holding the tables.
 
 These functions read the Parquet tables they need and return the report DataFrame of
-one job with its default parameters. Closing jobs return the rows they report for an
+one job. Parameters after the folder are optional, and options of the command line. Closing jobs return the rows they report for an
 applied run (preview off) without writing anything; applying a run is done by
 :mod:`closeflow.plans.publish`. The few jobs whose report is about written data
 (`publish_close_run`, `export_audit_csv`) write under the session's shared folder.
@@ -190,24 +190,24 @@ def close_with_reasons_job(spark: SparkSession, root: str) -> DataFrame:
     return K.close_with_reasons(*_acc_req(spark, root), CTX).audit
 
 
-def close_sub_first_job(spark: SparkSession, root: str) -> DataFrame:
+def close_sub_first_job(spark: SparkSession, root: str, preview: bool = False) -> DataFrame:
     """Sub-first close of the whole master, one row per account."""
-    return K.close_sub_first(_t(spark, root, "accounts"), CTX, preview=False).audit
+    return K.close_sub_first(_t(spark, root, "accounts"), CTX, preview=preview).audit
 
 
-def close_set_based_job(spark: SparkSession, root: str) -> DataFrame:
+def close_set_based_job(spark: SparkSession, root: str, preview: bool = False) -> DataFrame:
     """Set-based close of the requested families, all-or-nothing for the run."""
-    return K.close_set_based(*_acc_req(spark, root), CTX, preview=False).audit
+    return K.close_set_based(*_acc_req(spark, root), CTX, preview=preview).audit
 
 
-def close_set_based_all(spark: SparkSession, root: str) -> DataFrame:
+def close_set_based_all(spark: SparkSession, root: str, preview: bool = False) -> DataFrame:
     """Set-based close with no request list: every family in scope."""
-    return K.close_set_based(_t(spark, root, "accounts"), None, CTX, preview=False).audit
+    return K.close_set_based(_t(spark, root, "accounts"), None, CTX, preview=preview).audit
 
 
-def close_dup_guard_job(spark: SparkSession, root: str) -> DataFrame:
+def close_dup_guard_job(spark: SparkSession, root: str, preview: bool = False, override: bool = False) -> DataFrame:
     """Duplicate-guarded set-based close, all-or-nothing for the run."""
-    return K.close_dup_guard(*_acc_req(spark, root), CTX, preview=False).audit
+    return K.close_dup_guard(*_acc_req(spark, root), CTX, override=override, preview=preview).audit
 
 
 def close_cascade_job(spark: SparkSession, root: str) -> DataFrame:
@@ -230,9 +230,9 @@ def close_row_flags_job(spark: SparkSession, root: str) -> DataFrame:
     return K.close_row_flags(*_acc_req(spark, root), CTX).audit
 
 
-def close_strict_groups_job(spark: SparkSession, root: str) -> DataFrame:
+def close_strict_groups_job(spark: SparkSession, root: str, override: bool = False) -> DataFrame:
     """Strict group close: per-group log of rejected, missing, closed and already-closed rows."""
-    return K.close_strict_groups(*_acc_req(spark, root), CTX).audit
+    return K.close_strict_groups(*_acc_req(spark, root), CTX, override=override).audit
 
 
 def close_strict_batch_job(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +240,9 @@ def close_strict_batch_job(spark: SparkSession, root: str) -> DataFrame:
     return K.close_strict_batch(*_acc_req(spark, root), CTX).audit
 
 
-def close_one_family(spark: SparkSession, root: str, only: str | None = None, also: str | None = None) -> DataFrame:
+def close_one_family(
+    spark: SparkSession, root: str, only: str | None = None, also: str | None = None, preview: bool = False
+) -> DataFrame:
     """Set-based close of one requested number (and optionally one more).
 
     Without `only`, the number is taken from the data: the requested number with the most
@@ -248,7 +250,7 @@ def close_one_family(spark: SparkSession, root: str, only: str | None = None, al
     """
     accounts, requests = _acc_req(spark, root)
     if only is not None:
-        return K.close_set_based(accounts, requests, CTX, only=only, also=also, preview=False).audit
+        return K.close_set_based(accounts, requests, CTX, only=only, also=also, preview=preview).audit
     pick = (
         PR.request_coverage(accounts, requests)
         .where(F.col("exists_in_stage") & F.col("exists_in_tmp"))
@@ -257,7 +259,7 @@ def close_one_family(spark: SparkSession, root: str, only: str | None = None, al
         .select(F.col("acct_number").alias("_only"))
     )
     one = requests.join(F.broadcast(pick), F.upper(F.rtrim("acct_number")) == F.col("_only"), "left_semi")
-    return K.close_set_based(accounts, one, CTX, preview=False).audit
+    return K.close_set_based(accounts, one, CTX, preview=preview).audit
 
 
 # ---------------------------------------------------------------- audit and ledger
@@ -297,12 +299,12 @@ def run_ledger(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def recent_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Audit rows of the five minutes up to the latest change in the log."""
+def recent_audit(spark: SparkSession, root: str, as_of: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Audit rows of the five minutes up to a time (the latest change in the log, if none is given), or of one run."""
     log = _t(spark, root, "change_log")
-    latest = log.agg(F.max("change_ts").alias("_as_of"))
-    j = log.crossJoin(F.broadcast(latest))
-    return A.recent_audit(j, as_of=F.col("_as_of"))
+    if as_of is None and run_id is None:  # one value, read first so that the time filter reaches the scan
+        as_of = log.agg(F.max("change_ts").cast("string")).first()[0]
+    return A.recent_audit(log, as_of=F.lit(as_of).cast("timestamp_ntz"), run_id=run_id)
 
 
 def account_history(spark: SparkSession, root: str) -> DataFrame:
@@ -646,7 +648,7 @@ def stale_holds(spark: SparkSession, root: str) -> DataFrame:
 
 def close_dup_guard_override(spark: SparkSession, root: str) -> DataFrame:
     """Duplicate-guarded close with duplicates overridden."""
-    return K.close_dup_guard(*_acc_req(spark, root), CTX, override=True, preview=False).audit
+    return close_dup_guard_job(spark, root, override=True)
 
 
 def close_quarantine_blocking(spark: SparkSession, root: str) -> DataFrame:
