@@ -83,3 +83,13 @@ def written(df: DataFrame) -> DataFrame:
     path = f"{shared_folder(df.sparkSession)}/table-{uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame, most: int = 10_000) -> DataFrame:
+    """The same rows, computed once and sent to all tasks of a join if there are at most `most`.
+
+    So the other side stays where it is, however many of its rows share a key. More rows are
+    joined by shuffle.
+    """
+    df = settled(df)
+    return F.broadcast(df) if df.count() <= most else df

@@ -34,6 +34,8 @@ from closeflow.llm.components import components
 SHINGLE, BANDS, ROWS = 5, 32, 6
 #: Bits of a sketch, and by how many standard deviations a pair may agree less than expected; one in 30,000 is further off.
 SKETCH, DEVIATIONS = 2048, 4
+#: Regions whose darts are in memory together.
+AT_ONCE = 1 << 15
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -63,20 +65,31 @@ def regions(text: str) -> np.ndarray:
 
 
 def signature(regions: np.ndarray, size: int) -> np.ndarray:
-    """The earliest dart of each of `size` coordinates over the regions, at least one."""
+    """The earliest dart of each of `size` coordinates over the regions, at least one.
+
+    Darts are thrown into AT_ONCE regions at a time, so long texts take no more memory.
+    """
     until = (np.log(size) + 2) / len(regions)
     while True:
         each = until * size  # darts expected in each region
         n = int(each + 5 * np.sqrt(each) + 5)
-        darts = _mixed(regions[:, None] + np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        times = np.cumsum(-np.log(((darts >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53), axis=1) / size
-        thrown = times <= until
-        if not thrown[:, -1].any():
+        numbers = np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        earliest, when = np.zeros(size, np.uint64), np.full(size, np.inf)
+        for start in range(0, len(regions), AT_ONCE):
+            darts = _mixed(regions[start : start + AT_ONCE, None] + numbers)
+            times = np.cumsum(-np.log(((darts >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53), axis=1) / size
+            thrown = times <= until
+            if thrown[:, -1].any():  # a region may have more darts up to this time
+                break
             darts, times = _mixed(darts[thrown]), times[thrown]
             order = np.argsort(-times, kind="stable")
-            darts = darts[order]
-            earliest = np.zeros(size, np.uint64)
-            earliest[darts % np.uint64(size)] = darts | np.uint64(1)  # the last to write is the earliest
+            darts, times = darts[order], times[order]
+            place = darts % np.uint64(size)
+            own, own_when = np.zeros(size, np.uint64), np.full(size, np.inf)
+            own[place], own_when[place] = darts | np.uint64(1), times  # the last to write is the earliest
+            sooner = own_when < when
+            earliest[sooner], when[sooner] = own[sooner], own_when[sooner]
+        else:
             if earliest.all():
                 return earliest
         until *= 2

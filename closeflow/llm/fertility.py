@@ -4,7 +4,7 @@ A published vocabulary splits ordinary prose into few long tokens of many kinds.
 broken encoding, keyboard noise, key material or endless repetition stands out: few
 characters per token, many tokens for single bytes, or few kinds of token. What is usual
 differs by language, so each language gets its own bands, from the quartiles of all its
-documents. A language with few documents gets fixed bands, by the script it is written in.
+documents. The fewer these are, the more its bands lean on fixed ones for the script it is written in.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closeflow.llm.common import settled
+from closeflow.llm.common import settled, spread
 from closeflow.llm.words import WordIds, small_batches
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -28,8 +28,8 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
 SYMBOLS = "#*$%&|<>"
 MEASURES = ("chars_per_token", "byte_share", "entropy")
-#: Documents a language needs for bands of its own; smaller ones use those of their script.
-ENOUGH = 50
+#: The fixed bands of its script count as much for a language as so many of its documents.
+SCRIPT_WEIGHT = 50
 #: By measure, the part of the near quartile that a band always leaves room for.
 ROOM = {"chars_per_token": 0.9, "byte_share": 0.95, "entropy": 0.9}
 #: Fewest characters per token, largest byte share and least entropy of prose by script, wide
@@ -133,9 +133,10 @@ def quality_rules(docs: DataFrame, vocabulary: str, width: float = 3.0) -> DataF
     token are fine, so are few byte tokens and high entropy: each band has the one side that
     noise lies on. It reaches `width` times the distance between the quartiles beyond the near
     one, and at least as far as ROOM says. Distances are ratios, of the share of tokens that are
-    not bytes for the byte share, so no limit leaves the range of its measure. A language with
-    under ENOUGH documents that pass the base rules is judged by the LIMITS of the script that
-    most of these are written in. A null language is a language of its own. An empty table gives
+    not bytes for the byte share, so no limit leaves the range of its measure. Each limit is the
+    mean of this one, weighted by the language's documents that pass the base rules, and of the
+    one in LIMITS for the script that most of these are written in, weighted by SCRIPT_WEIGHT.
+    So no single document changes the verdicts on others by much. A null language is a language of its own. An empty table gives
     no rows.
     """
     measured = settled(measure(docs, vocabulary))
@@ -151,9 +152,10 @@ def quality_rules(docs: DataFrame, vocabulary: str, width: float = 3.0) -> DataF
         own = near * F.least(F.pow(F.try_divide(near, far), F.lit(width)), F.lit(ROOM[measure]))
         place = MEASURES.index(measure)
         fixed = F.coalesce(*[F.when(F.col("_script") == script, limits[place]) for script, limits in LIMITS.items()], F.lit(OTHER_LIMITS[place]))
-        return F.when(F.col("_n") >= ENOUGH, 1 - own if measure == "byte_share" else own).otherwise(fixed).alias(f"_{measure}")
+        own = 1 - own if measure == "byte_share" else own
+        return ((own * F.col("_n") + fixed * SCRIPT_WEIGHT) / (F.col("_n") + SCRIPT_WEIGHT)).alias(f"_{measure}")
 
-    judged = measured.drop("script").join(usual.select("_lang", *map(limit, MEASURES)), F.coalesce("lang", F.lit("")) == F.col("_lang"), "left")
+    judged = measured.drop("script").join(spread(usual.select("_lang", *map(limit, MEASURES))), F.coalesce("lang", F.lit("")) == F.col("_lang"), "left")
     outside = {
         "short_tokens": F.col("chars_per_token") < F.col("_chars_per_token"),
         "byte_tokens": F.col("byte_share") > F.col("_byte_share"),

@@ -17,12 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closeflow.llm.common import settled, slices, unit_draw, unused, word_count
+from closeflow.llm.common import settled, slices, spread, unit_draw, unused, word_count
 
 #: A document above this part of its cell counts as large; a cell has fewer than 1/LARGE of them.
 LARGE = 0.01
-#: So many sources are sent to all tasks, at most 1/LARGE numbers each; more are joined by shuffle.
-FEW = 10_000
 #: A rate this close below a whole number counts as that number.
 ROUNDING = 1e-6
 
@@ -104,7 +102,7 @@ def rounding(sized: DataFrame, cells: DataFrame) -> DataFrame:
     """
     whole = F.floor(F.col("rate") + ROUNDING)
     cells = cells.withColumn("whole", whole).withColumn("_part", F.greatest(F.col("rate") - whole, F.lit(0.0)))
-    rows = sized.join(cells.select("key", "words", "_part"), "key")
+    rows = sized.join(spread(cells.select("key", "words", "_part")), "key")
     is_large = F.col("size") > F.col("words") * LARGE
 
     start = F.struct(F.lit(0.0).alias("due"), F.lit(0.0).alias("taken"), F.array().cast("array<double>").alias("draws"))
@@ -155,15 +153,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), cap: float = 3.0)
     cells = balance(source_targets(sizes, weights, cap), {"key": "target"})
     own_key, own_cell = unused(docs, "_key"), unused(docs, "_cell")
     cell = rounding(sized.drop("source"), cells).select(F.col("key").alias(own_key), F.struct("words", "target", "whole", "large", "cut").alias(own_cell))
-    cell = settled(cell)
-    if cell.count() <= FEW:
-        cell = F.broadcast(cell)
     size = word_count(F.col("text"))
     large = F.coalesce(F.array_contains(f"{own_cell}.large", draw), F.lit(False))
     one_more = F.when(size > F.col(f"{own_cell}.words") * LARGE, large).otherwise(draw <= F.col(f"{own_cell}.cut"))
     copies = F.least(F.col(f"{own_cell}.whole") + one_more.cast("int"), F.lit(int(cap)))
     mixed = F.struct(size.alias("size"), F.col(f"{own_cell}.words").alias("source_size"), F.col(f"{own_cell}.target").alias("target"), copies.cast("long").alias("copies"))
-    return docs.withColumn(own_key, key).join(cell, own_key).withColumn("_mix", mixed).drop(own_key, own_cell)
+    return docs.withColumn(own_key, key).join(spread(cell), own_key).withColumn("_mix", mixed).drop(own_key, own_cell)
 
 
 def repeat(mixed: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 All texts, numbers and addresses are made up for the tests.
 """
 
+import itertools
 import random
 import re
 
@@ -80,6 +81,33 @@ def test_near_copies_are_grouped_and_others_are_not(spark, odd, empty):
     assert dedup.near_duplicates(empty).count() == 0
 
 
+def test_groups_equal_those_of_all_pairs(spark):
+    """Groups by exact similarity over all pairs, on texts made up with 0 to 12 changed words in 200."""
+    draw, texts = random.Random(8), []
+    for family in range(12):
+        base = words(200, family).split()
+        for copy in range(6):
+            own = list(base)
+            for place in draw.sample(range(200), draw.randrange(13)):
+                own[place] = f"new{copy}x{place}"
+            texts.append(" ".join(own))
+    bags = [set(dedup.regions(t).tolist()) for t in texts]
+    root = list(range(len(texts)))
+    for a, b in itertools.combinations(root[:], 2):
+        if len(bags[a] & bags[b]) >= 0.8 * len(bags[a] | bags[b]):
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    assert 12 < len(set(root)) < len(texts)
+    assert {r.doc_id: r.class_id for r in dedup.near_duplicates(table(spark, list(enumerate(texts)))).collect()} == dict(enumerate(root))
+
+
+def test_slices_of_a_long_text_give_its_signature(monkeypatch):
+    own = dedup.regions(words(3000, 1))
+    whole = dedup.signature(own, 192)
+    monkeypatch.setattr(dedup, "AT_ONCE", 70)
+    assert (dedup.signature(own, 192) == whole).all()
+
+
 def test_signature_agrees_as_often_as_texts_are_similar():
     a, b = (dedup.regions(" ".join(f"w{i}" for i in range(k, k + 300))) for k in (0, 60))
     similar = len(np.intersect1d(a, b)) / len(np.union1d(a, b))
@@ -175,6 +203,15 @@ def test_few_documents_of_a_language_are_judged_by_their_script(spark):
     assert got.index[~got["kept"]].tolist() == [999] and got["byte_tokens"][999]
 
 
+def test_one_more_document_changes_no_other_verdict(spark):
+    mixed = [(i, words(60 + i, i) + (" q" * (i // 2)), "en") for i in range(52)]
+    judged = []
+    for n in range(49, 53):
+        docs = spark.createDataFrame(mixed[:n], "doc_id long, text string, lang string")
+        judged.append({r.doc_id: r.kept for r in fertility.quality_rules(docs, tokenizer_path("piece_bpe_32k.model")).collect() if r.doc_id < 49})
+    assert all(j == judged[0] for j in judged)
+
+
 def test_spliced_counts_equal_whole_counts(spark, odd, empty):
     import sentencepiece
 
