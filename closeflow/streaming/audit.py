@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from closeflow.streaming.sinks import drop_repeated_rows, newest_by, read_newest
+from closeflow.streaming.sinks import drop_repeated_rows, read_newest, start_summary
 
 LOG_SCHEMA = StructType(
     [
@@ -70,14 +70,10 @@ def start_audit_counts(
         .groupBy("run_id", "action_type")
         .agg(F.count("acct_id").alias("account_count"))
     )
-    queries = []
-    for name, df in (("rows", counts), ("accounts", accounts)):
-        w = df.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/{name}").foreachBatch(
-            newest_by(f"{sink}/{name}", ["run_id", "action_type"])
-        )
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        queries.append(w.start())
-    return queries
+    return [
+        start_summary(df, ["run_id", "action_type"], f"{checkpoint}/{name}", f"{sink}/{name}", available_now)
+        for name, df in (("rows", counts), ("accounts", accounts))
+    ]
 
 
 def read_audit_counts(spark: SparkSession, sink: str) -> DataFrame:

@@ -15,10 +15,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.streaming import StreamingQuery
+
 from closeflow.plans.store import found_paths
 
 #: A snapshot is written after so many batches.
 SNAPSHOT_EVERY = 20
+#: Keeps the state of a stream on disk and off the heap.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def current_folders(spark: SparkSession, sink: str) -> list[str]:
@@ -49,6 +53,30 @@ def newest_by(sink: str, keys: Sequence[str], every: int = SNAPSHOT_EVERY) -> Ca
     return write
 
 
+def start_summary(
+    rows: DataFrame, keys: Sequence[str], checkpoint: str, sink: str, available_now: bool = True, every: int = SNAPSHOT_EVERY
+) -> StreamingQuery:
+    """Start a running summary that writes the rows updated by each micro-batch to `sink`.
+
+    Each batch commits every state store, however few rows it brings. So the state lies in at most
+    one store for each core of the cluster, and a larger number of shuffle partitions is left to
+    other queries of the session. A summary that goes on from its checkpoint keeps the stores it has.
+    """
+    spark = rows.sparkSession
+    stores = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.shuffle.partitions": str(stores), "spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    before = {name: spark.conf.get(name) for name in settings}
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(newest_by(sink, keys, every))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    try:  # a stream copies the session's settings when it starts
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        return writer.start()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def drop_repeated_rows(rows: DataFrame) -> DataFrame:
     """A stream without exact repeats, however late they come.
 

@@ -1,5 +1,6 @@
 """Streaming summaries equal their batch form, also after a stop and restart from the checkpoint."""
 
+import glob
 import os
 from datetime import datetime, timedelta
 
@@ -9,7 +10,7 @@ from closeflow.streaming.requests import REQUEST_SCHEMA, read_request_summary, s
 from closeflow.plans.store import LEDGER_SCHEMA
 from closeflow.streaming.audit import LOG_SCHEMA
 from closeflow.streaming.changes import read_confirmed_changes, start_confirmed_changes
-from closeflow.streaming.sinks import current_folders
+from closeflow.streaming.sinks import current_folders, start_summary
 
 
 def _sorted(df):
@@ -94,3 +95,17 @@ def test_changes_count_while_their_run_stands_and_snapshots_replace_batches(spar
             q.awaitTermination()
         assert {r.acct_id: (r.changes, r.run_id) for r in read_confirmed_changes(spark, f"{scratch}/s").collect()} == want
         assert len(current_folders(spark, f"{scratch}/s/changes")) <= 2
+
+
+def test_state_lies_in_at_most_one_store_for_each_core(spark, scratch):
+    name, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(name)
+    spark.range(5).write.parquet(f"{scratch}/landing/a")
+    counts = spark.readStream.schema("id long").parquet(f"{scratch}/landing/*").groupBy("id").count()
+    try:
+        spark.conf.set(name, cores + 3)
+        start_summary(counts, ["id"], f"{scratch}/c", f"{scratch}/s").awaitTermination()
+        assert spark.conf.get(name) == str(cores + 3)
+    finally:
+        spark.conf.set(name, before)
+    assert len(glob.glob(f"{scratch}/c/state/0/[0-9]*")) == cores
