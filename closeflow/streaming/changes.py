@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from closeflow.operators.audit import event_rank
 from closeflow.plans.store import LEDGER_SCHEMA
 from closeflow.streaming.audit import LOG_SCHEMA
-from closeflow.streaming.sinks import SNAPSHOT_EVERY, drop_repeated_rows, newest_by, read_newest
+from closeflow.streaming.sinks import SNAPSHOT_EVERY, drop_repeated_rows, read_newest, start_summary
 
 
 def start_confirmed_changes(
@@ -28,11 +28,10 @@ def start_confirmed_changes(
         F.count("*").alias("changes"), F.max(F.struct("change_ts", "logged_at", "new_status", "new_closed_dt")).alias("last")
     )
     runs = source(LEDGER_SCHEMA, events).groupBy("run_id").agg(F.max(F.struct("event_ts", event_rank(F.col("event")).alias("rank"), "event")).alias("last"))
-    queries = []
-    for name, rows, keys in (("changes", changes, ["acct_id", "run_id"]), ("runs", runs, ["run_id"])):
-        writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/{name}").foreachBatch(newest_by(f"{sink}/{name}", keys, snapshot_every))
-        queries.append((writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start())
-    return queries
+    return [
+        start_summary(rows, keys, f"{checkpoint}/{name}", f"{sink}/{name}", available_now, snapshot_every)
+        for name, rows, keys in (("changes", changes, ["acct_id", "run_id"]), ("runs", runs, ["run_id"]))
+    ]
 
 
 def read_confirmed_changes(spark: SparkSession, sink: str) -> DataFrame:
