@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from closeflow.functions import norm
-from closeflow.streaming.sinks import newest_by, read_newest
+from closeflow.streaming.sinks import read_newest, start_summary
 
 REQUEST_SCHEMA = StructType(
     [
@@ -53,11 +53,7 @@ def start_request_summary(
         F.min("requested_at").alias("first_requested_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    writer = summary.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        newest_by(sink, ["acct_number"])
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_summary(summary, ["acct_number"], checkpoint, sink, available_now)
 
 
 def read_request_summary(spark: SparkSession, sink: str) -> DataFrame:
