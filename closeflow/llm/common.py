@@ -85,6 +85,32 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+class Steps:
+    """Tables written to the shared folder in steps, where each step needs only the last ones."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._made = spark, []
+
+    def written(self, df: DataFrame) -> DataFrame:
+        """The same rows, written to a new table and read again. What was shuffled for it does not stay on disk."""
+        path = f"{shared_folder(self._spark)}/table-{uuid4().hex}"
+        name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+        before = self._spark.conf.get(name)
+        self._spark.conf.set(name, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self._spark.conf.set(name, before)
+        self._made.append(path)
+        return self._spark.read.parquet(path)
+
+    def keep_last(self, tables: int) -> None:
+        """Remove the tables written here except for the last ones."""
+        while len(self._made) > tables:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._made.pop(0))
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def spread(df: DataFrame, most: int = 10_000) -> DataFrame:
     """The same rows, computed once and sent to all tasks of a join if there are at most `most`.
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from closeflow.llm.common import written
+from closeflow.llm.common import Steps
 
 #: Keys of the end of a text and of all rare words, and what tells a context's evidence from its count.
 END, RARE, EVIDENCE = 0, 1, 0x5DEECE66D
@@ -49,8 +49,8 @@ class Rules(NamedTuple):
     """
 
     depth: int = 3
-    seen: int = 1000
-    strength: float = 200
+    seen: int = 10
+    strength: float = 10
     block: int = 2_000_000
 
 
@@ -80,7 +80,7 @@ def _thaw(data: bytes) -> dict[str, np.ndarray]:
     return {name: _unpack(x, kind) for name, (kind, x) in pickle.loads(data).items()}
 
 
-def _numbered(docs: DataFrame, learn: Column, most: int) -> DataFrame:
+def _numbered(docs: DataFrame, learn: Column, most: int, steps: Steps) -> DataFrame:
     """Documents in blocks, with the words of their texts numbered in each."""
     rows = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"), learn.alias("learn"))
 
@@ -112,29 +112,32 @@ def _numbered(docs: DataFrame, learn: Column, most: int) -> DataFrame:
             yield block()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return written(rows.mapInArrow(cut, f"block long, docs array<{kind}>, state binary, keys binary, seen binary"))
+    return steps.written(rows.mapInArrow(cut, f"block long, docs array<{kind}>, state binary, keys binary, seen binary"))
 
 
-def _order(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Places of keys in the order in which they are asked and answered: by bucket."""
-    return np.argsort(keys.view(np.uint64) % np.uint64(buckets), kind="stable")
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Places of keys in the order in which they are asked and answered. A bucket is a range of keys."""
+    return np.argsort(keys.view(np.uint64), kind="stable")
 
 
 def _questions(kind: int, keys: np.ndarray, values: np.ndarray, buckets: int) -> list[dict]:
-    """Rows that ask for the sums of `values` by key over all blocks, one for each bucket. Keys come in order."""
-    of = (keys.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+    """Rows that ask for the sums of `values` by key over all blocks, one for each bucket.
+
+    Keys come in order, and only the steps between them are kept, which are shorter.
+    """
+    of = ((keys.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     edges = np.flatnonzero(np.diff(of, prepend=-1, append=-1))
-    return [{"kind": kind, "bucket": int(of[i]), "keys": _pack(keys[i:j]), "values": _pack(values[i:j])} for i, j in zip(edges[:-1], edges[1:], strict=True)]
+    return [{"kind": kind, "bucket": int(of[i]), "keys": _pack(np.diff(keys[i:j], prepend=0)), "values": _pack(values[i:j])} for i, j in zip(edges[:-1], edges[1:], strict=True)]
 
 
-def _answered(asked: DataFrame, seen: int) -> DataFrame:
+def _answered(asked: DataFrame, seen: int, steps: Steps) -> DataFrame:
     """The sum of each key over all blocks, for each row of questions, and whether it is the first to ask it.
 
     tokens, distinct and often sum up a bucket, in one of its rows.
     """
 
     def answer(rows: pa.Table) -> pa.Table:
-        keys = [_unpack(x, "<i8") for x in rows["keys"].to_pylist()]
+        keys = [np.cumsum(_unpack(x, "<i8")) for x in rows["keys"].to_pylist()]
         index, names = pd.factorize(np.concatenate(keys))
         sums = np.bincount(index, np.concatenate([_unpack(x, "<f8") for x in rows["values"].to_pylist()]), len(names))
         asks, first = np.arange(len(index))[::-1], np.empty(len(names), np.int64)
@@ -147,7 +150,7 @@ def _answered(asked: DataFrame, seen: int) -> DataFrame:
         packed = {"sums": [_pack(x) for x in np.split(sums[index], ends)], "first": [_pack(x) for x in np.split(is_first, ends)]}
         return pa.table({c: rows[c] for c in ("block", "kind", "bucket")} | packed | dict(zip(("tokens", "distinct", "often"), once, strict=True)))
 
-    return written(asked.groupBy("bucket").applyInArrow(answer, "block long, kind long, bucket long, sums binary, first binary, tokens long, distinct long, often long"))
+    return steps.written(asked.groupBy("bucket").applyInArrow(answer, "block long, kind long, bucket long, sums binary, first binary, tokens long, distinct long, often long"))
 
 
 def _joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -186,7 +189,7 @@ def _grow(state: dict, rules: Rules, buckets: int) -> tuple[np.ndarray, list[dic
         places = np.flatnonzero(contexts[:-1] >= 0) + 1
         index, pairs = pd.factorize(contexts[places - 1] * len(names) + symbols[places])
         joined = _joined(keys[pairs // len(names)], names[pairs % len(names)])
-        order = _order(joined, buckets)
+        order = _order(joined)
         rank = np.empty_like(order)
         rank[order] = np.arange(len(order))
         index, pairs, joined = rank[index], pairs[order], joined[order]
@@ -195,7 +198,7 @@ def _grow(state: dict, rules: Rules, buckets: int) -> tuple[np.ndarray, list[dic
         if f"sums-{depth}" not in state:
             return chance, asked + _questions(0, joined, seen, buckets)
         followed, used = state[f"sums-{depth}"], np.unique(before)
-        used = used[_order(keys[used] ^ EVIDENCE, buckets)]
+        used = used[_order(keys[used] ^ EVIDENCE)]
         if f"evidence-{depth}" in state:
             is_state = np.zeros(len(keys), bool)
             is_state[used] = state[f"evidence-{depth}"] > totals[used] * np.log(totals[used])
@@ -228,17 +231,18 @@ def score(docs: DataFrame, learn: Column, rules: Rules = Rules()) -> DataFrame:
     probability by the tree). Only A to Z are lower-cased. Null, empty and blank texts are an end alone.
     Repeated rows count and are scored each. An empty table gives no rows.
     """
-    blocks = _numbered(docs, learn, rules.block)
+    steps = Steps(docs.sparkSession)
+    blocks = _numbered(docs, learn, rules.block, steps)
     buckets = max(1, blocks.count())
 
     def first_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 keys, seen = _unpack(row["keys"], "<i8"), _unpack(row["seen"], "<f8")
-                order = _order(keys, buckets)
+                order = _order(keys)
                 yield pa.RecordBatch.from_pylist([{"block": row["block"]} | q for q in _questions(0, keys[order], seen[order], buckets)])
 
-    answers = _answered(blocks.select("block", "keys", "seen").mapInArrow(first_questions, f"block long, {QUESTIONS}"), rules.seen)
+    answers = _answered(blocks.select("block", "keys", "seen").mapInArrow(first_questions, f"block long, {QUESTIONS}"), rules.seen, steps)
     tokens, distinct, often = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct", "often")]).first()
     corpus = Corpus(tokens, distinct, 1 - often / (tokens + distinct + 1))
 
@@ -248,7 +252,7 @@ def score(docs: DataFrame, learn: Column, rules: Rules = Rules()) -> DataFrame:
         if depth == 0:
             sums, _ = _answers(found, 0)
             totals = np.empty(len(sums))
-            totals[_order(state["keys"], buckets)] = sums
+            totals[_order(state["keys"])] = sums
             return _by_frequency(state, totals, corpus, rules)
         counts, evidence = _answers(found, 0), _answers(found, 1)
         none = np.zeros(0), np.zeros(0, bool)
@@ -277,7 +281,8 @@ def score(docs: DataFrame, learn: Column, rules: Rules = Rules()) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     together = lambda: blocks.select("block", "docs", "state").groupBy("block").cogroup(answers.drop("tokens", "distinct", "often").groupBy("block"))
     for depth in range(rules.depth + 1):
-        blocks = written(together().applyInArrow(ask(depth), f"block long, docs array<{kind}>, state binary, asked array<struct<{QUESTIONS.replace(' ', ':').replace(',:', ',')}>>"))
-        answers = _answered(blocks.select("block", F.inline("asked")), rules.seen)
+        blocks = steps.written(together().applyInArrow(ask(depth), f"block long, docs array<{kind}>, state binary, asked array<struct<{QUESTIONS.replace(' ', ':').replace(',:', ',')}>>"))
+        answers = _answered(blocks.select("block", F.inline("asked")), rules.seen, steps)
+        steps.keep_last(2)
     scored = together().applyInArrow(finish, f"doc_id {kind}, learnt boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(corpus.tokens).cast("long"))

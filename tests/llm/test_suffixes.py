@@ -83,3 +83,10 @@ def test_odd_tables(spark):
     rows = spark.createDataFrame([(None, "x y", False, ""), (1, None, False, ""), (1, None, False, "")], SCHEMA)
     assert sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens) for r in score(rows, F.col("learn")).collect()) == [(0, 3, 0, 0), (1, 1, 0, 0), (1, 1, 0, 0)]
     assert score(rows.limit(0), F.col("learn")).count() == 0
+
+
+def test_words_of_middling_frequency_have_states(spark):
+    # made-up texts: each word is seen 40 times and always follows the same word
+    texts = [f"a{i % 30} b{i % 30} c{i % 30}" for i in range(1200)]
+    docs = spark.createDataFrame([(i, t, True, "") for i, t in enumerate(texts)], SCHEMA)
+    assert all(r.score > 0.6 * r.base_score for r in score(docs, F.col("learn")).collect())
