@@ -1,5 +1,6 @@
 """The suffix tree's scores against a plain version. All texts are made up for the tests."""
 
+import os
 import random
 import re
 from collections import Counter
@@ -8,6 +9,7 @@ from math import log, log10
 import pytest
 from pyspark.sql import functions as F
 
+from closeflow.llm import suffixes
 from closeflow.llm.suffixes import Rules, score
 
 SCHEMA = "doc_id long, text string, learn boolean, learnt string"
@@ -55,7 +57,7 @@ def plain(texts, learn, rules):
     return out, sum(count.values()), states
 
 
-@pytest.mark.parametrize("block", [60, 10**6])
+@pytest.mark.parametrize("block", [20, 60, 10**6])
 def test_scores_equal_plain_ones(spark, block):
     draw = random.Random(4)
     follows = {w: draw.choices("abcdefgh", k=3) for w in "abcdefgh"}  # words follow each other by habit
@@ -90,3 +92,23 @@ def test_words_of_middling_frequency_have_states(spark):
     texts = [f"a{i % 30} b{i % 30} c{i % 30}" for i in range(1200)]
     docs = spark.createDataFrame([(i, t, True, "") for i, t in enumerate(texts)], SCHEMA)
     assert all(r.score > 0.6 * r.base_score for r in score(docs, F.col("learn")).collect())
+
+
+def test_deeper_trees_write_no_more(spark, monkeypatch):
+    written = []
+
+    class Measured(suffixes.Steps):
+        def written(self, df):
+            table = super().written(df)
+            written.append(sum(os.path.getsize(f.removeprefix("file://")) for f in table.inputFiles()))
+            return table
+
+    monkeypatch.setattr(suffixes, "Steps", Measured)
+    draw = random.Random(2)  # made-up texts: pairs of words come often, longer runs of words hardly ever again
+    docs = spark.createDataFrame([(i, " ".join(draw.choices([f"w{k}" for k in range(50)], k=200)), True, "") for i in range(300)], SCHEMA).coalesce(1)
+    size = {}
+    for depth in (1, 3):
+        written.clear()
+        assert score(docs, F.col("learn"), Rules(depth=depth)).count() == 300
+        size[depth] = sum(written)
+    assert size[3] < 1.2 * size[1]
